@@ -48,6 +48,12 @@ def whole_hour(moment: datetime) -> datetime:
     return moment.replace(minute=0, second=0, microsecond=0)
 
 
+def months_before(day: date, months: int) -> date:
+    """The first day of the month that lies ``months`` before the month of ``day``."""
+    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
+    return date(year, month + 1, 1)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Wall-clock seconds from ``start`` to ``end``, with their fraction."""
     return (end - start).cast("decimal(18, 6)").cast("double")

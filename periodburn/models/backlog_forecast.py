@@ -28,10 +28,16 @@ SERIES = ["product_group", "channel"]
 POOLING_VOLUME = 200
 
 # The bands are meant to hold four of five outcomes.
-BAND_QUANTILES = [0.1, 0.9]
+BAND_COVERAGE = 0.8
 
-# A snapshot is faulty if its totals are off the median of its neighbours by more than this factor.
-FAULT_RATIO = 1.25
+# Errors are pooled relative to this power of a series' backlog: chance alone would give one half,
+# and a closing that runs faster or slower as a whole would give one.
+ERROR_GROWTH = 0.75
+
+# A snapshot is faulty if a total is off the median of its neighbours by more than the first share.
+# Small backlogs swing by more than that, so the gap must also exceed a share of the closing's volume.
+FAULT_SHARE = 0.2
+NEGLIGIBLE_SHARE = 0.03
 NEIGHBOURS_EACH_SIDE = 2
 
 
@@ -65,27 +71,25 @@ def forecast_backlog(history: DataFrame, calendar: ClosingCalendar, run_time: da
     curves = _curves_from(points, origin).withColumn("is_current", is_current)
     predicted = materialize(_predict_from_other_closings(materialize(curves)))
 
-    # Errors grow with the square root of a count, so they are pooled on that scale.
-    expected, spread = F.col("expected_backlog"), F.sqrt(F.col("latest_backlog") + 1)
-    errors = F.percentile_approx((F.col("backlog") - expected) / spread, BAND_QUANTILES)
-    bands = predicted.where("NOT is_current").groupBy("hours_left").agg(errors.alias("errors"))
-    lower = F.greatest(expected + F.expr("least(errors[0], 0)") * spread, F.lit(0.0))
-    upper = expected + F.expr("greatest(errors[1], 0)") * spread
+    expected, scale = F.col("expected_backlog"), (F.col("latest_backlog") + 1) ** ERROR_GROWTH
+    error = F.percentile_approx(F.abs(F.col("backlog") - expected) / scale, BAND_COVERAGE)
+    bands = predicted.where("NOT is_current").groupBy("hours_left").agg(error.alias("error"))
+    margin = F.col("error") * scale
     ahead = _with_clock_hour(predicted.where("is_current")).where(F.col("forecast_at") > now)
     return ahead.join(bands, "hours_left", "left").select(
         *SERIES,
         "forecast_at",
         "latest_backlog",
         expected,
-        F.when(F.isnotnull("errors"), lower).alias("lower_backlog"),
-        F.when(F.isnotnull("errors"), upper).alias("upper_backlog"),
+        F.when(margin > expected, 0.0).otherwise(expected - margin).alias("lower_backlog"),
+        (expected + margin).alias("upper_backlog"),
     )
 
 
 def forecast_accuracy(
     history: DataFrame, calendar: ClosingCalendar, forecast_time: datetime
 ) -> DataFrame:
-    """Forecast as of an earlier time and judge it, per product, by the snapshots stored since.
+    """Forecast as of an earlier time and compare it, per product, with the snapshots stored since.
 
     ``naive_error`` is the mean absolute error of expecting no change at all.
     """
@@ -107,15 +111,13 @@ def _sound_stamps(figures: DataFrame) -> DataFrame:
     totals = figures.groupBy("cutoff", "snapshot_at").agg(
         F.expr("sum(volume) AS volume"), F.expr("sum(to_burn) AS to_burn")
     )
-    around = (
-        Window.partitionBy("cutoff")
-        .orderBy("snapshot_at")
-        .rowsBetween(-NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE)
-    )
+    closing = Window.partitionBy("cutoff")
+    around = closing.orderBy("snapshot_at").rowsBetween(-NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE)
+    negligible = F.percentile("volume", 0.5).over(closing) * NEGLIGIBLE_SHARE
 
     def in_line(column: str) -> Column:
         usual = F.percentile(column, 0.5).over(around)
-        return F.col(column).between(usual / FAULT_RATIO, usual * FAULT_RATIO)
+        return F.abs(F.col(column) - usual) <= F.greatest(usual * FAULT_SHARE, negligible)
 
     return totals.withColumn("sound", in_line("volume") & in_line("to_burn")).where("sound")
 

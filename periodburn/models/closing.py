@@ -22,7 +22,7 @@ from periodburn.operators.proposals import fold_labels, with_periods
 from periodburn.sources.folders import materialize
 
 HASHED_FEATURES = 1 << 14
-MAX_ITERATIONS = 25
+MAX_ITERATIONS = 15
 
 # Every effect is pulled towards zero with about the weight of this many proposals.
 RIDGE_WEIGHT = 3.0

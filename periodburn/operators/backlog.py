@@ -83,15 +83,19 @@ def period_roll_forward(proposals: DataFrame, calendar: ClosingCalendar) -> Data
 
     A proposal cannot leave before the period in which it arrived.
     """
-    dated = with_channel(with_periods(proposals, calendar))
-    pairs = dated.groupBy("channel", "arrival_period", "closing_period").count()
-    leaves_in = "CASE WHEN closing_period IS NOT NULL THEN greatest(arrival_period, closing_period) END"
-    every_period = pairs.where("arrival_period IS NOT NULL").select(
-        "*", F.expr(leaves_in).alias("leaves_in"), F.explode(_days(calendar.periods)).alias("period")
-    )
+    events = with_channel(with_periods(proposals, calendar)).selectExpr(
+        "channel",
+        """stack(2,
+            arrival_period, true,
+            CASE WHEN closing_period >= arrival_period THEN closing_period
+                 WHEN closing_period < arrival_period THEN arrival_period END, false
+        ) AS (event_period, is_arrival)""",
+    )
+    counted = events.where("event_period IS NOT NULL").groupBy(events.columns).count()
+    every_period = counted.withColumn("period", F.explode(_days(calendar.periods)))
     flows = every_period.groupBy("period", "channel").agg(
-        F.expr("sum(if(arrival_period = period, count, 0)) AS arrived_count"),
-        F.expr("sum(if(leaves_in = period, count, 0)) AS closed_count"),
+        F.expr("sum(if(event_period = period AND is_arrival, count, 0)) AS arrived_count"),
+        F.expr("sum(if(event_period = period AND NOT is_arrival, count, 0)) AS closed_count"),
     )
     growth = F.expr("arrived_count - closed_count")
     carried_out = F.sum(growth).over(Window.partitionBy("channel").orderBy("period"))

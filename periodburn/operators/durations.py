@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from periodburn.functions.labels import is_processed
 from periodburn.functions.numbers import total_where
 from periodburn.functions.times import wall_clock
 from periodburn.operators.extracts import first_bookings
@@ -60,3 +61,18 @@ def closing_survival(proposals: DataFrame, run_time: datetime) -> DataFrame:
     return steps.select(
         "product_group", "age_days", "at_risk", "closed_count", still_open.alias("still_open")
     )
+
+
+def status_dwell_times(spells: DataFrame) -> DataFrame:
+    """Per unprocessed status: how many ``status_spells`` have ended, and after how many days.
+
+    Durations are as coarse as the polls, and a spell that began before the first poll counts from there.
+    """
+    days = F.datediff("valid_to", "valid_from").alias("days")
+    histogram = spells.where(~is_processed()).groupBy("status_group", "status", days).count()
+    return histogram.groupBy("status_group", "status").agg(
+        total_where(F.isnotnull("days"), "count").alias("ended_count"),
+        total_where(F.isnull("days"), "count").alias("ongoing_count"),
+        F.expr("percentile(days, 0.5, count) AS median_days"),
+        F.expr("percentile(days, 0.9, count) AS p90_days"),
+    )

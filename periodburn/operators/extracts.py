@@ -57,7 +57,7 @@ def closing_rows(
 def polled_closing_rows(
     polled: DataFrame, premiums: DataFrame, calendar: ClosingCalendar
 ) -> DataFrame:
-    """``closing_rows`` for many polls at once, each judged as of its own ``snapshot_at``.
+    """``closing_rows`` for many polls at once, each taken as of its own ``snapshot_at``.
 
     Rows equal in all columns, ``poll_row_id`` included, stem from replayed files and count once.
     """

@@ -18,7 +18,7 @@ from periodburn.functions.times import (
     office_hour_start,
     wall_clock,
 )
-from periodburn.sources.schemas import HISTORY_KEYS, HISTORY_MEASURES
+from periodburn.sources.schemas import HISTORY_KEYS
 
 USUAL_VOLUME_STAMPS = 5
 LOW_VOLUME_RATIO = 0.5
@@ -63,8 +63,14 @@ def last_snapshot_per_day(history: DataFrame) -> DataFrame:
 
 def drop_repeated_runs(history: DataFrame) -> DataFrame:
     """Of rows equal in all keys keep the one with the largest count, then the largest mean."""
-    largest = history.groupBy(HISTORY_KEYS).agg(F.max(F.struct(HISTORY_MEASURES)).alias("kept"))
-    return largest.select(*HISTORY_KEYS, "kept.*")
+    # Two hash aggregates beat one over a struct, which would sort every row by all nine keys.
+    by_count = history.groupBy(*HISTORY_KEYS, "proposal_count").agg(
+        F.max("avg_turnaround_days").alias("mean")
+    )
+    return by_count.groupBy(HISTORY_KEYS).agg(
+        F.max("proposal_count").alias("proposal_count"),
+        F.max_by("mean", "proposal_count").alias("avg_turnaround_days"),
+    )
 
 
 def snapshot_gaps(history: DataFrame) -> DataFrame:

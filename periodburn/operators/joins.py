@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 1000
 SAMPLED_ROWS_PER_HOT_KEY = 50
 SALTS_PER_PARTITION = 4
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether everything the frame reads is known to be small. Unknown sizes count as large."""
@@ -34,6 +36,11 @@ def is_small(frame: DataFrame) -> bool:
     return sum(sizes) < limit
 
 
+def compute_once(frame: DataFrame) -> DataFrame:
+    """Materialize a frame that is about to be read twice, unless computing it twice is cheaper."""
+    return frame if is_small(frame) else materialize(frame)
+
+
 def hot_keys(frame: DataFrame, key: str) -> list | None:
     """The non-null keys worth salting, or None if the input is too small for skew to matter."""
     if is_small(frame):
@@ -84,15 +91,20 @@ def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, *salts]).drop(*salts)
 
 
-def restrict_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among ``keys``, for picking a day's changes out of a large table.
+def restrict_to(
+    rows: DataFrame, keys: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows whose key is among ``keys``, for picking one load's changes out of a large table.
 
-    The keys are written down first, so that Spark knows their size before it plans the join and
-    can spare ``rows`` the shuffle when they are few.
+    The keys are counted first. Few are broadcast, which spares ``rows`` the shuffle; many are
+    joined like any other lookup.
     """
     wanted = keys.select(key).distinct()
-    if not is_small(rows):
-        wanted = materialize(wanted)
+    if is_small(rows):
+        return rows.join(wanted, key, "left_semi")
+    wanted = materialize(wanted)
+    if wanted.count() <= max_broadcast_keys:
+        return rows.join(F.broadcast(wanted), key, "left_semi")
     return join_lookup(rows, wanted, key, "left_semi")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from periodburn import rules
 from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import is_life
-from periodburn.operators.joins import join_lookup, join_many
+from periodburn.operators.joins import compute_once, join_lookup, join_many
 from periodburn.operators.proposals import with_current_period, within_lookback
 from periodburn.sources.inputs import Ledgers
 from periodburn.sources.schemas import LIFE_PAYMENTS
@@ -47,7 +47,7 @@ def eligible_life_payments(allocations: DataFrame, payments: DataFrame) -> DataF
     allocated = allocations.where(is_premium_allocation())
     pairs = join_many(
         allocated.select("payment_id", "proposal_id", "booked_at"),
-        distinct_payments(payments.where(is_premium_payment())),
+        compute_once(distinct_payments(payments.where(is_premium_payment()))),
         "payment_id",
     )
     return pairs.select("payment_id", "proposal_id", *LIFE_PAYMENTS.names[1:], "booked_at")
@@ -116,15 +116,19 @@ def attach_contract(proposals: DataFrame, links: DataFrame, unique_ids: bool = F
     return _fail_where(linked, F.expr("link_count > 1"), message).drop("link_count")
 
 
-def premiums_by_proposal(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
-    """Per proposal with a premium: ``contract_id`` and the ``life`` and ``nonlife`` first dates.
+def ledger_matches(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """``ledger_routes`` with ``contract_id`` and what both ledgers hold, whichever is asked for.
 
     Life premiums are allocated to the proposal itself and so need no contract.
     """
     routes = attach_contract(ledger_routes(proposals), links, unique_ids=True)
     with_life = routes.join(life_dates(ledgers), "proposal_id", "left")
-    with_both = join_lookup(with_life, nonlife_dates(ledgers), "contract_id", keys_from=links)
-    routed = with_both.selectExpr(
+    return join_lookup(with_life, nonlife_dates(ledgers), "contract_id", keys_from=links)
+
+
+def premiums_by_proposal(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """Per proposal with a premium: ``contract_id`` and the ``life`` and ``nonlife`` first dates."""
+    routed = ledger_matches(proposals, links, ledgers).selectExpr(
         "proposal_id",
         "contract_id",
         "CASE WHEN is_life THEN life END AS life",
@@ -144,6 +148,26 @@ def first_premiums(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) ->
     return by_proposal.select("proposal_id", "contract_id", F.inline(date_sets()))
 
 
+def unbooked_reasons(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """The proposals without a booked premium, each with the first ``reason`` that explains it.
+
+    Only ``not_paid`` is for the client to settle. The others point to the booking or the records.
+    """
+    booked = (
+        "(is_life AND life.first_booked_at IS NOT NULL)"
+        " OR (is_nonlife AND nonlife.first_booked_at IS NOT NULL)"
+    )
+    reason = """
+        CASE WHEN is_life IS NULL THEN 'no_product'
+             WHEN (is_life AND life IS NOT NULL) OR (is_nonlife AND nonlife IS NOT NULL) THEN 'not_booked'
+             WHEN life IS NOT NULL OR nonlife IS NOT NULL THEN 'other_ledger'
+             WHEN is_nonlife AND contract_id IS NULL THEN 'no_contract'
+             ELSE 'not_paid' END AS reason
+    """
+    waiting = ledger_matches(proposals, links, ledgers).where(f"({booked}) IS NOT TRUE")
+    return waiting.selectExpr("proposal_id", "contract_id", reason)
+
+
 def premiums_by_contract(routes: DataFrame, ledgers: Ledgers) -> DataFrame:
     """Per contract of some linked ``ledger_routes``, its ``life`` and ``nonlife`` first dates.
 

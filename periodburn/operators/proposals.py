@@ -94,8 +94,8 @@ def scope_reasons(
         .otherwise("in_scope")
     )
     dated = with_current_period(with_periods(proposals, calendar), calendar, run_day)
-    judged = with_channel(dated).withColumn("reason", reason)
-    return count_by_labels(judged, "product_group", "channel", "reason")
+    explained = with_channel(dated).withColumn("reason", reason)
+    return count_by_labels(explained, "product_group", "channel", "reason")
 
 
 def period_changes(

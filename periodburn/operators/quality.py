@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodburn.functions.calendar import ClosingCalendar
-from periodburn.functions.labels import is_processed
+from periodburn.functions.labels import fold_ascii, is_processed
 from periodburn.operators.joins import join_lookup
 from periodburn.operators.premiums import is_premium_payment
-from periodburn.operators.proposals import with_periods
+from periodburn.operators.proposals import LABEL_COLUMNS, with_periods
 from periodburn.rules import ALLOCATION_RULES
 from periodburn.sources.folders import materialize
 from periodburn.sources.inputs import Ledgers
@@ -52,6 +52,27 @@ def with_problems(proposals: DataFrame, calendar: ClosingCalendar) -> DataFrame:
     return checked.select(*proposals.columns, problems.alias("problems"))
 
 
+def label_variants(proposals: DataFrame) -> DataFrame:
+    """Labels that differ from a commoner one only in case, outer white space or combining accents.
+
+    Folding does not repair these. Each is a category of its own in the reports: a variant of the life
+    product is looked up in the wrong ledger, and one of the processed group counts as pending.
+    """
+    written = (
+        proposals.unpivot([], list(LABEL_COLUMNS), "column_name", "text")
+        .where("text IS NOT NULL")
+        .groupBy("column_name", "text")
+        .count()
+        .withColumn("bare", F.regexp_replace("text", r"\p{M}|\A\s+|\s+\z", ""))
+    )
+    labels = written.groupBy(
+        "column_name", F.lower(fold_ascii("bare")).alias("gist"), fold_ascii("text").alias("label")
+    ).agg(F.sum("count").alias("proposal_count"))
+    commonest_first = Window.partitionBy("column_name", "gist").orderBy(F.desc("proposal_count"), "label")
+    usual = F.first("label").over(commonest_first).alias("usual_label")
+    return labels.select("column_name", "label", usual, "proposal_count").where("label <> usual_label")
+
+
 def calendar_audit(calendar_rows: DataFrame, proposals: DataFrame) -> DataFrame:
     """Each period's faults in the calendar, and how many arrivals and closings it receives.
 
@@ -119,7 +140,7 @@ def allocation_rejections(allocations: DataFrame, payments: DataFrame) -> DataFr
         F.when(~F.col(column).eqNullSafe(value), name)
         for name, (column, value) in ALLOCATION_RULES.items()
     ]
-    judged = allocations.select(
+    checked = allocations.select(
         "payment_id",
         F.trunc("booked_at", "month").alias("booked_month"),
         F.coalesce(*failed_rules).alias("failed_rule"),
@@ -129,7 +150,7 @@ def allocation_rejections(allocations: DataFrame, payments: DataFrame) -> DataFr
         " ELSE 'no_payment' END"
     )
     return (
-        join_lookup(judged, known_payments, "payment_id")
+        join_lookup(checked, known_payments, "payment_id")
         .groupBy("booked_month", F.coalesce("failed_rule", payment_outcome).alias("outcome"))
         .agg(F.count("*").alias("allocation_count"))
     )

@@ -1,6 +1,6 @@
 """Jobs that import, export, merge and thin the snapshot history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodburn.operators.history import drop_repeated_runs, last_snapshot_per_day
@@ -9,7 +9,12 @@ from periodburn.sources.folders import materialize, scratch_space
 from periodburn.sources.history_csv import parse_lines
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.schemas import HISTORY
-from periodburn.sources.tables import replace_table
+from periodburn.sources.tables import read_table, replace_table
+
+
+def import_history(history: DataFrame, history_path: str) -> None:
+    """Start the stored history, which is partitioned by day, from snapshots kept elsewhere."""
+    HistoryStore(history.sparkSession, history_path).overwrite(history)
 
 
 def accept_lines(lines: DataFrame, quarantine: str, keep_incomplete: bool = False) -> DataFrame:
@@ -23,13 +28,13 @@ def accept_lines(lines: DataFrame, quarantine: str, keep_incomplete: bool = Fals
         problem = problem.when(F.isnull("snapshot_at"), "no_stamp")
         problem = problem.when(F.isnull("proposal_count"), "no_count")
     rejected = f"CASE WHEN problem IS NOT NULL THEN struct({', '.join(lines.columns)}, problem) END"
-    judged = materialize(
+    sorted_out = materialize(
         parse_lines(lines)
         .withColumn("problem", problem)
         .selectExpr(*HISTORY.names, f"{rejected} AS rejected")
     )
-    replace_table(judged.where("rejected.problem IS NOT NULL").select("rejected.*"), quarantine)
-    return judged.where("rejected.problem IS NULL").drop("rejected")
+    replace_table(sorted_out.where("rejected.problem IS NOT NULL").select("rejected.*"), quarantine)
+    return sorted_out.where("rejected.problem IS NULL").drop("rejected")
 
 
 def merge_archive(lines: DataFrame, history_path: str, quarantine: str) -> DataFrame:
@@ -48,13 +53,14 @@ def merge_archive(lines: DataFrame, history_path: str, quarantine: str) -> DataF
     return history.read()
 
 
-def compact_history(history: DataFrame, target_path: str) -> DataFrame:
+def compact_history(spark: SparkSession, history_location: str, target_path: str) -> DataFrame:
     """Store each day's last snapshot, without the rows of repeated runs, and return the result.
 
-    ``target_path`` may be where ``history`` was read from. Days are replaced one by one after all
-    have been written, so a stop leaves each day either as it was or compacted.
+    The target may be the history itself. Days are replaced one by one after all have been written,
+    so a stop leaves each day either as it was or compacted.
     """
-    target = HistoryStore(history.sparkSession, target_path)
+    target = HistoryStore(spark, target_path)
     target.recover()
+    history = read_table(spark, history_location, HISTORY)
     target.replace_partitions(drop_repeated_runs(last_snapshot_per_day(history)))
     return target.read()

@@ -68,8 +68,8 @@ def merge_first_premiums(
     """Merge new postings and allocations into the table at ``path``, creating it if need be.
 
     ``new_rows.payments`` must hold every payment that the new allocations may point to. A date is
-    only ever filled or moved earlier, so a load can be repeated. The table keeps proposals that
-    have left the lookback; start a new one when the period changes.
+    only ever filled or moved earlier, so a load can be repeated. Nothing is ever taken out:
+    start a new table when the period changes, or when links or products are corrected.
 
     Returns the table's first-premium rows, each with the ``merge_action`` of this load.
     """

@@ -14,7 +14,7 @@ from periodburn.sources.folders import scratch_space
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
 from periodburn.sources.schemas import FIRST_PREMIUMS
-from periodburn.sources.tables import read_table
+from periodburn.sources.tables import read_checked
 
 
 class NoCurrentPeriod(ValueError):
@@ -36,7 +36,7 @@ def closing_rows(
 ) -> DataFrame:
     """The current closing with the daily job's dates; without its table they are derived anew."""
     if premium_table:
-        premiums = read_table(sources.spark, premium_table, FIRST_PREMIUMS)
+        premiums = read_checked(sources.spark, premium_table, FIRST_PREMIUMS)
     else:
         premiums = first_premium_rows(sources, run_time.date())
     return extracts.closing_rows(sources.proposals, premiums, sources.calendar, run_time)

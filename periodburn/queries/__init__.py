@@ -1,6 +1,7 @@
 """Ready-made runs of every job and report over one folder of Parquet tables.
 
-Each is a function of ``(spark, data_dir)`` that uses the settings in ``standard_run`` and stores
-whatever it must in a new place under the session's shared folder. Where DuckDB's SQL can state a
-result, a ``*_SQL`` constant beside the function does so in the plainest way, for the tests.
+Each is a function of ``(spark, data_dir)``. Most reports also take a run time ``at`` or a ``selection``,
+with the defaults in ``standard_run``. Whatever must be stored goes to a new place under the session's
+shared folder. Where DuckDB's SQL can state the default result, a ``*_SQL`` constant beside the function
+does so in the plainest way, for the tests.
 """

@@ -1,22 +1,22 @@
 """The backlog over days and periods, from the proposals' own dates."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import backlog
 from periodburn.plans.reports import backfill_backlog
 from periodburn.queries import sql_parts as sql
-from periodburn.queries.standard_run import RUN_DAY, YEAR_START
+from periodburn.queries.standard_run import RUN_TIME, year_start
 from periodburn.sources.folders import new_folder
 from periodburn.sources.inputs import Sources
 
 
-def backlog_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_backfill(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Store the closing's volume for every day of the year up to yesterday."""
     sources = Sources.in_folder(spark, data_dir)
-    yesterday = RUN_DAY - timedelta(days=1)
-    return backfill_backlog(sources, YEAR_START, yesterday, new_folder(spark, "daily-backlog"))
+    yesterday = at.date() - timedelta(days=1)
+    return backfill_backlog(sources, year_start(at), yesterday, new_folder(spark, "daily-backlog"))
 
 
 BACKLOG_BACKFILL_SQL = f"""
@@ -78,9 +78,9 @@ ARRIVAL_CLOSING_MATRIX_SQL = f"""
 """
 
 
-def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_aging(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """All open proposals, however old, by product, status group and age band."""
-    return backlog.backlog_aging(Sources.in_folder(spark, data_dir).proposals, RUN_DAY)
+    return backlog.backlog_aging(Sources.in_folder(spark, data_dir).proposals, at.date())
 
 
 BACKLOG_AGING_SQL = f"""
@@ -93,10 +93,10 @@ BACKLOG_AGING_SQL = f"""
 """
 
 
-def oldest_pending_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def oldest_pending_top(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """The twenty longest-waiting unprocessed proposals of the closing, per product and channel."""
     sources = Sources.in_folder(spark, data_dir)
-    return backlog.oldest_pending(sources.proposals, sources.calendar, RUN_DAY)
+    return backlog.oldest_pending(sources.proposals, sources.calendar, at.date())
 
 
 OLDEST_PENDING_TOP_SQL = f"""

@@ -1,5 +1,7 @@
 """The proposals of the current closing: labels, periods, extracts and the hourly snapshot."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import extracts, proposals
@@ -11,7 +13,7 @@ from periodburn.queries.premiums import (
     contract_dates_sql,
     daily_premium_table,
 )
-from periodburn.queries.standard_run import RUN_DAY, RUN_TIME, YEAR_START
+from periodburn.queries.standard_run import RUN_TIME, year_start
 from periodburn.sources.folders import new_folder
 from periodburn.sources.inputs import Sources
 
@@ -30,12 +32,12 @@ PROPOSAL_LABELS_SQL = f"""
 """
 
 
-def proposal_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_periods(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Every proposal's arrival and closing period, next to the current period."""
     sources = Sources.in_folder(spark, data_dir)
     times = sources.proposals.select("proposal_id", "arrived_at", "closed_at")
     dated = proposals.with_periods(times, sources.calendar)
-    return proposals.with_current_period(dated, sources.calendar, RUN_DAY)
+    return proposals.with_current_period(dated, sources.calendar, at.date())
 
 
 PROPOSAL_PERIODS_SQL = f"""
@@ -44,10 +46,10 @@ PROPOSAL_PERIODS_SQL = f"""
 """
 
 
-def closing_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_scope(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Why proposals are in or out of the current closing, counted per product and channel."""
     sources = Sources.in_folder(spark, data_dir)
-    return proposals.scope_reasons(sources.proposals, sources.calendar, RUN_DAY)
+    return proposals.scope_reasons(sources.proposals, sources.calendar, at.date())
 
 
 CLOSING_SCOPE_SQL = f"""
@@ -63,10 +65,10 @@ CLOSING_SCOPE_SQL = f"""
 """
 
 
-def status_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_extract(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """The current closing's proposals with labels, periods and first premium dates."""
     sources = Sources.in_folder(spark, data_dir)
-    return snapshot_run.extract_status(sources, RUN_TIME, daily_premium_table(sources))
+    return snapshot_run.extract_status(sources, at, daily_premium_table(sources, at.date()))
 
 
 def extract_sql(run_time: str, premiums: str) -> str:
@@ -82,10 +84,10 @@ def extract_sql(run_time: str, premiums: str) -> str:
 STATUS_EXTRACT_SQL = extract_sql(sql.RUN_TIME, FIRST_PAID_PREMIUM_SQL)
 
 
-def snapshot_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_aggregate(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """The status extract summed up into one hourly snapshot."""
     sources = Sources.in_folder(spark, data_dir)
-    return snapshot_run.take_snapshot(sources, RUN_TIME)
+    return snapshot_run.take_snapshot(sources, at)
 
 
 def snapshot_sql(extract: str) -> str:
@@ -104,10 +106,10 @@ def snapshot_sql(extract: str) -> str:
 SNAPSHOT_AGGREGATE_SQL = snapshot_sql(STATUS_EXTRACT_SQL)
 
 
-def commission_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def commission_readiness(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """What in the current closing still waits for processing, for its premium or for both."""
     sources = Sources.in_folder(spark, data_dir)
-    return extracts.commission_readiness(snapshot_run.closing_rows(sources, RUN_TIME))
+    return extracts.commission_readiness(snapshot_run.closing_rows(sources, at))
 
 
 COMMISSION_READINESS_SQL = f"""
@@ -122,10 +124,10 @@ COMMISSION_READINESS_SQL = f"""
 """
 
 
-def proposal_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def proposal_detail(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """The detail report: this year's arrivals in the current closing, with premiums by contract."""
     sources = Sources.in_folder(spark, data_dir)
-    return reports.build_detail_report(sources, RUN_DAY, YEAR_START, new_folder(spark, "detail"))
+    return reports.build_detail_report(sources, at.date(), year_start(at), new_folder(spark, "detail"))
 
 
 PROPOSAL_DETAIL_SQL = f"""
@@ -139,11 +141,11 @@ PROPOSAL_DETAIL_SQL = f"""
 """
 
 
-def premium_grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_grain_reconciliation(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Proposals whose first booking differs between the detail report and the daily table."""
     sources = Sources.in_folder(spark, data_dir)
-    detail = reports.detail_rows(sources, RUN_DAY, YEAR_START)
-    return extracts.booking_differences(detail, first_premium_rows(sources, RUN_DAY))
+    detail = reports.detail_rows(sources, at.date(), year_start(at))
+    return extracts.booking_differences(detail, first_premium_rows(sources, at.date()))
 
 
 PREMIUM_GRAIN_RECONCILIATION_SQL = f"""

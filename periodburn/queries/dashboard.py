@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import dashboard, trends
+from periodburn.operators.dashboard import Selection
 from periodburn.plans import dashboard_refresh
 from periodburn.queries import sql_parts as sql
 from periodburn.queries.exchange import COMPLETE_ARCHIVE_SQL
@@ -50,14 +51,16 @@ def _panels_sql(shown: str) -> str:
 DASHBOARD_TABLES_SQL = _panels_sql(sql.SHOWN_HISTORY)
 
 
-def dashboard_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the panels of the main business from the archived comma-separated files."""
+def dashboard_from_csv(
+    spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
+) -> DataFrame:
+    """Publish the panels of the selected business from the archived comma-separated files."""
     folder = new_folder(spark, "dashboard")
     with scratch_space(spark) as scratch:
         files = f"{scratch}/files"
         restore_files(Sources.in_folder(spark, data_dir).stored("history_lines"), files)
         tables = dashboard_refresh.refresh_dashboard_from_csv(
-            spark, files, f"{folder}/panels", f"{folder}/quarantine", MAIN_BUSINESS
+            spark, files, f"{folder}/panels", f"{folder}/quarantine", selection
         )
     return dashboard.stack_panels(tables)
 
@@ -80,9 +83,11 @@ DIMENSION_VALUES_SQL = """
 """
 
 
-def latest_snapshot_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest snapshot's rows of the main business that have no booked premium."""
-    unbooked = replace(MAIN_BUSINESS, premium_flags=("N",))
+def latest_snapshot_slice(
+    spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
+) -> DataFrame:
+    """The newest snapshot's rows of the selected business that have no booked premium."""
+    unbooked = replace(selection, premium_flags=("N",))
     return dashboard.latest_slice(_history(spark, data_dir), unbooked)
 
 
@@ -90,9 +95,9 @@ _LATEST_SQL = f"{sql.MAIN_BUSINESS_HISTORY} AND {sql.IS_LATEST}"
 LATEST_SNAPSHOT_SLICE_SQL = f"{_LATEST_SQL} AND premium_flag = 'N'"
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, processed percentage and last refresh of the main business."""
-    return dashboard.kpis(dashboard.latest_slice(_history(spark, data_dir), MAIN_BUSINESS))
+def dashboard_kpis(spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS) -> DataFrame:
+    """Volume, processed percentage and last refresh of the selected business."""
+    return dashboard.kpis(dashboard.latest_slice(_history(spark, data_dir), selection))
 
 
 DASHBOARD_KPIS_SQL = f"""
@@ -103,9 +108,11 @@ DASHBOARD_KPIS_SQL = f"""
 """
 
 
-def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main business per status group in the newest snapshot."""
-    latest = dashboard.latest_slice(_history(spark, data_dir), MAIN_BUSINESS)
+def status_breakdown(
+    spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
+) -> DataFrame:
+    """The selected business per status group in the newest snapshot."""
+    latest = dashboard.latest_slice(_history(spark, data_dir), selection)
     return dashboard.status_breakdown(latest)
 
 
@@ -114,9 +121,11 @@ STATUS_BREAKDOWN_SQL = f"""
 """
 
 
-def pending_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unprocessed main business per detailed status in the newest snapshot."""
-    latest = dashboard.latest_slice(_history(spark, data_dir), MAIN_BUSINESS)
+def pending_breakdown(
+    spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
+) -> DataFrame:
+    """The unprocessed selected business per detailed status in the newest snapshot."""
+    latest = dashboard.latest_slice(_history(spark, data_dir), selection)
     return dashboard.pending_breakdown(latest)
 
 
@@ -126,9 +135,9 @@ PENDING_BREAKDOWN_SQL = f"""
 """
 
 
-def volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume of the main business in every snapshot."""
-    return dashboard.volume_series(dashboard.slice_history(_history(spark, data_dir), MAIN_BUSINESS))
+def volume_series(spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS) -> DataFrame:
+    """The volume of the selected business in every snapshot."""
+    return dashboard.volume_series(dashboard.slice_history(_history(spark, data_dir), selection))
 
 
 VOLUME_SERIES_SQL = f"""
@@ -137,9 +146,9 @@ VOLUME_SERIES_SQL = f"""
 """
 
 
-def burn_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unprocessed share of the main business in every snapshot."""
-    return dashboard.burn_series(dashboard.slice_history(_history(spark, data_dir), MAIN_BUSINESS))
+def burn_series(spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS) -> DataFrame:
+    """The unprocessed share of the selected business in every snapshot."""
+    return dashboard.burn_series(dashboard.slice_history(_history(spark, data_dir), selection))
 
 
 BURN_SERIES_SQL = f"""

@@ -1,12 +1,16 @@
 """Sketches, distributions and linked groups."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import durations, linking, sketches
+from periodburn.operators.polls import status_spells
 from periodburn.plans.premium_refresh import first_premium_rows
 from periodburn.queries import sql_parts as sql
+from periodburn.queries.polls import STATUS_SPELLS_SQL
 from periodburn.queries.premiums import FIRST_PAID_PREMIUM_SQL
-from periodburn.queries.standard_run import RUN_DAY, RUN_TIME
+from periodburn.queries.standard_run import RUN_TIME
 from periodburn.sources.inputs import Sources
 
 
@@ -31,10 +35,10 @@ APPROX_HEAVY_CONTRACTS_SQL = """
 """
 
 
-def premium_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_lag_percentiles(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """How long after arrival the first premium gets booked, per product and channel."""
     sources = Sources.in_folder(spark, data_dir)
-    premiums = first_premium_rows(sources, RUN_DAY)
+    premiums = first_premium_rows(sources, at.date())
     return durations.premium_lag_percentiles(sources.proposals, premiums)
 
 
@@ -49,9 +53,9 @@ PREMIUM_LAG_PERCENTILES_SQL = f"""
 """
 
 
-def closing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_survival(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """The share of each product's proposals still open after a given number of days."""
-    return durations.closing_survival(Sources.in_folder(spark, data_dir).proposals, RUN_TIME)
+    return durations.closing_survival(Sources.in_folder(spark, data_dir).proposals, at)
 
 
 CLOSING_SURVIVAL_SQL = f"""
@@ -78,6 +82,19 @@ CLOSING_SURVIVAL_SQL = f"""
 """
 
 
+def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long proposals stay in each unprocessed status, which shows where the closing gets stuck."""
+    return durations.status_dwell_times(status_spells(Sources.in_folder(spark, data_dir).polls))
+
+
+STATUS_DWELL_TIMES_SQL = f"""
+    SELECT status_group, status, count(valid_to) AS ended_count, count(*) - count(valid_to) AS ongoing_count,
+           quantile_cont(valid_to::DATE - valid_from::DATE, 0.5) AS median_days,
+           quantile_cont(valid_to::DATE - valid_from::DATE, 0.9) AS p90_days
+    FROM ({STATUS_SPELLS_SQL}) WHERE status_group <> 'Feldolgozott' GROUP BY ALL
+"""
+
+
 def linked_proposal_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposals tied by shared contracts or life payments, where one premium may count for several."""
     sources = Sources.in_folder(spark, data_dir)

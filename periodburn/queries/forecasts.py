@@ -1,9 +1,10 @@
 """Models and forecasts of the closing work."""
 
-from datetime import date, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from periodburn.functions.times import months_before
 from periodburn.models import backlog_forecast as backlog
 from periodburn.models import processing_chance as chain
 from periodburn.models import turnaround_factors
@@ -12,15 +13,15 @@ from periodburn.operators.trends import burn_trend
 from periodburn.plans import model_training
 from periodburn.queries import sql_parts as sql
 from periodburn.queries.polls import STATUS_TRANSITIONS_SQL
-from periodburn.queries.standard_run import RUN_DAY, RUN_TIME
+from periodburn.queries.standard_run import RUN_TIME
 from periodburn.sources.folders import new_folder
 from periodburn.sources.inputs import Sources
 
-# Each model learns from what came before its date and scores what came after.
-MISS_SCORED_FROM = date(2018, 4, 1)
-DAYS_SCORED_FROM = date(2018, 3, 1)
+# Months before the current one that each model is tested on; it learns from all earlier ones.
+MISS_HELD_OUT_MONTHS = 2
+DAYS_HELD_OUT_MONTHS = 3
 
-# How long before the run time the backlog forecast is replayed to be judged.
+# How long before the run time the backlog forecast is replayed to measure its accuracy.
 BACKTEST_LEAD = timedelta(days=7)
 
 
@@ -52,10 +53,10 @@ def expected_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     return turnaround_factors.expected_turnaround(Sources.in_folder(spark, data_dir).proposals)
 
 
-def burn_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def burn_trend_forecast(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Each product's burn-down trend in the current closing, projected to the cut-off."""
     sources = Sources.in_folder(spark, data_dir)
-    return burn_trend(sources.history, sources.calendar, RUN_DAY)
+    return burn_trend(sources.history, sources.calendar, at.date())
 
 
 BURN_TREND_FORECAST_SQL = f"""
@@ -74,25 +75,26 @@ BURN_TREND_FORECAST_SQL = f"""
 """
 
 
-def miss_cutoff_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def miss_cutoff_model(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Train and save the model of missing one's commission period; returns the recent scores."""
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "miss-model")
-    return model_training.train_miss_model(sources, MISS_SCORED_FROM, RUN_DAY.replace(day=1), folder)
+    first_scored = months_before(at, MISS_HELD_OUT_MONTHS)
+    return model_training.train_miss_model(sources, first_scored, at.date().replace(day=1), folder)
 
 
-def days_to_close_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_to_close_model(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Train and save the model of days to close; returns its predictions for recent proposals."""
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "days-model")
-    return model_training.train_days_model(sources, DAYS_SCORED_FROM, RUN_TIME, folder)
+    return model_training.train_days_model(sources, months_before(at, DAYS_HELD_OUT_MONTHS), at, folder)
 
 
-def backlog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_forecast(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Each product and channel's backlog for every office hour left, with an 80% band."""
     sources = Sources.in_folder(spark, data_dir)
-    return backlog.forecast_backlog(sources.history, sources.calendar, RUN_TIME)
+    return backlog.forecast_backlog(sources.history, sources.calendar, at)
 
 
-def backlog_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_forecast_accuracy(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """How last week's backlog forecast has held up per product, against expecting no change."""
     sources = Sources.in_folder(spark, data_dir)
-    return backlog.forecast_accuracy(sources.history, sources.calendar, RUN_TIME - BACKTEST_LEAD)
+    return backlog.forecast_accuracy(sources.history, sources.calendar, at - BACKTEST_LEAD)

@@ -4,7 +4,7 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodburn.operators import history as upkeep
+from periodburn.operators import history as history_checks
 from periodburn.operators.dashboard import stack_panels
 from periodburn.plans import closing_day, history_upkeep, snapshot_run
 from periodburn.queries import sql_parts as sql
@@ -20,7 +20,6 @@ from periodburn.queries.standard_run import (
 )
 from periodburn.sources.folders import new_folder
 from periodburn.sources.history_csv import split_lines
-from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
 
 # Before the newest stamp, mid-period, either side of a period change and past the calendar.
@@ -35,8 +34,8 @@ ROLLOVER_RUN_TIMES = (
 
 def record_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job twice within one hour; the history gains one snapshot."""
-    sources = Sources.in_folder(spark, data_dir)
-    path = _copy_history(sources, new_folder(spark, "history"))
+    sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "history")
+    history_upkeep.import_history(sources.history, path)
     premiums = daily_premium_table(sources)
     snapshot_run.record_snapshot(sources, RUN_TIME.replace(minute=5), path, premiums)
     return snapshot_run.record_snapshot(sources, RUN_TIME, path, premiums)
@@ -55,8 +54,8 @@ RECORD_SNAPSHOT_SQL = f"""
 
 def record_snapshot_new_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job across a period change, starting a fresh history for the new period."""
-    sources = Sources.in_folder(spark, data_dir)
-    path = _copy_history(sources, new_folder(spark, "history"))
+    sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "history")
+    history_upkeep.import_history(sources.history, path)
     runs = [LAST_RUN_OF_PERIOD, FIRST_RUN_OF_NEXT_PERIOD, FIRST_RUN_OF_NEXT_PERIOD + timedelta(hours=1)]
     premiums = {day: daily_premium_table(sources, day) for day in {run.date() for run in runs}}
     for run_time in runs:
@@ -87,7 +86,7 @@ def closing_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole working day, stopped at midday and restarted; returns the dashboard it ends with."""
     sources = Sources.in_folder(spark, data_dir)
     outputs = closing_day.DayOutputs.under(new_folder(spark, "closing-day"))
-    _copy_history(sources, outputs.history)
+    history_upkeep.import_history(sources.history, outputs.history)
     closing_day.run_closing_day(sources, RUN_DAY, outputs, stop_after=time(12, 30))
     return stack_panels(closing_day.run_closing_day(sources, RUN_DAY, outputs))
 
@@ -112,7 +111,7 @@ CLOSING_DAY_RUN_SQL = f"""
 def rollover_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether runs at five telling times would append or start anew, under each policy."""
     sources = Sources.in_folder(spark, data_dir)
-    return upkeep.rollover_decisions(sources.history, sources.calendar, ROLLOVER_RUN_TIMES)
+    return history_checks.rollover_decisions(sources.history, sources.calendar, ROLLOVER_RUN_TIMES)
 
 
 ROLLOVER_DECISION_SQL = f"""
@@ -137,8 +136,8 @@ ROLLOVER_DECISION_SQL = f"""
 
 def history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archived comma-separated snapshots into the stored history."""
-    sources = Sources.in_folder(spark, data_dir)
-    path = _copy_history(sources, new_folder(spark, "history"))
+    sources, path = Sources.in_folder(spark, data_dir), new_folder(spark, "history")
+    history_upkeep.import_history(sources.history, path)
     lines = split_lines(sources.stored("history_lines"))
     return history_upkeep.merge_archive(lines, path, new_folder(spark, "quarantine"))
 
@@ -151,8 +150,8 @@ HISTORY_MERGE_SQL = f"""
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history thinned to one snapshot a day, without the doubling of repeated runs."""
-    history = Sources.in_folder(spark, data_dir).history
-    return history_upkeep.compact_history(history, new_folder(spark, "compacted-history"))
+    history = f"{data_dir}/snapshot_history.parquet"
+    return history_upkeep.compact_history(spark, history, new_folder(spark, "compacted-history"))
 
 
 _KEYS_SQL = """
@@ -168,7 +167,7 @@ HISTORY_COMPACTION_SQL = f"""
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of office hours in which the hourly job left no snapshot."""
-    return upkeep.snapshot_gaps(Sources.in_folder(spark, data_dir).history)
+    return history_checks.snapshot_gaps(Sources.in_folder(spark, data_dir).history)
 
 
 SNAPSHOT_GAPS_SQL = """
@@ -193,7 +192,7 @@ SNAPSHOT_GAPS_SQL = """
 def snapshot_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the snapshots that were stored twice or cut short."""
     sources = Sources.in_folder(spark, data_dir)
-    return upkeep.volume_outliers(sources.history, sources.calendar)
+    return history_checks.volume_outliers(sources.history, sources.calendar)
 
 
 SNAPSHOT_VOLUME_OUTLIERS_SQL = f"""
@@ -208,9 +207,3 @@ SNAPSHOT_VOLUME_OUTLIERS_SQL = f"""
            coalesce(volume > 1.5 * usual_volume OR volume < usual_volume / 2, false) AS outlier
     FROM (SELECT *, {sql.month_of(sql.next_cutoff("snapshot_at"))} AS period FROM stamps)
 """
-
-
-def _copy_history(sources: Sources, path: str) -> str:
-    """Start a stored history from the given one, which is left untouched."""
-    HistoryStore(sources.spark, path).overwrite(sources.history)
-    return path

@@ -1,15 +1,16 @@
 """First premium dates, by proposal and by contract."""
 
 import uuid
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from periodburn.operators import premiums
+from periodburn.operators.proposals import current_closing
 from periodburn.plans import premium_refresh
 from periodburn.queries import sql_parts as sql
-from periodburn.queries.standard_run import FIRST_RUN_OF_NEXT_PERIOD, RUN_DAY
+from periodburn.queries.standard_run import FIRST_RUN_OF_NEXT_PERIOD, RUN_DAY, RUN_TIME
 from periodburn.sources.folders import new_folder
 from periodburn.sources.inputs import Ledgers, Sources
 from periodburn.sources.schemas import FIRST_PREMIUMS
@@ -35,10 +36,10 @@ ELIGIBLE_LIFE_PAYMENTS_SQL = f"""
 """
 
 
-def premium_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def premium_cohort(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Recent proposals with their contract and the ledger that their product routes them to."""
     table = _new_table(spark, "premium_cohort", premium_refresh.COHORT)
-    return premium_refresh.load_premium_cohort(Sources.in_folder(spark, data_dir), RUN_DAY, table)
+    return premium_refresh.load_premium_cohort(Sources.in_folder(spark, data_dir), at.date(), table)
 
 
 def _cohort_sql(run_time: str) -> str:
@@ -54,10 +55,10 @@ def _cohort_sql(run_time: str) -> str:
 PREMIUM_COHORT_SQL = _cohort_sql(sql.RUN_TIME)
 
 
-def first_paid_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_paid_premium(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Rebuild the table of first premium dates for recent proposals."""
     target = new_folder(spark, "first-premiums")
-    return premium_refresh.rebuild_first_premiums(Sources.in_folder(spark, data_dir), RUN_DAY, target)
+    return premium_refresh.rebuild_first_premiums(Sources.in_folder(spark, data_dir), at.date(), target)
 
 
 def daily_premium_table(sources: Sources, run_day: date = RUN_DAY) -> str:
@@ -163,6 +164,36 @@ PREMIUM_LEDGER_CONFLICTS_SQL = f"""
 """
 
 
+def unbooked_premium_reasons(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
+    """Why each proposal of the current closing that lacks a booked premium has none."""
+    sources = Sources.in_folder(spark, data_dir)
+    in_scope = current_closing(sources.proposals, sources.calendar, at.date())
+    return premiums.unbooked_reasons(in_scope, sources.links, sources.ledgers)
+
+
+UNBOOKED_PREMIUM_REASONS_SQL = f"""
+    WITH closing AS (
+        SELECT proposal_id, product_group = 'ELET' AS wants_life, nullif(contract_id, '') AS contract_id
+        FROM ({sql.DATED_PROPOSALS}) LEFT JOIN contract_links USING (proposal_id)
+        WHERE {sql.IN_SCOPE} AND proposal_id IS NOT NULL
+    ),
+    entries AS (
+        SELECT proposal_id, true AS in_life, booked_at IS NOT NULL AS booked
+        FROM ({ELIGIBLE_LIFE_PAYMENTS_SQL})
+        UNION
+        SELECT proposal_id, false, booked_at IS NOT NULL FROM closing JOIN nonlife_ledger USING (contract_id)
+    )
+    SELECT proposal_id, contract_id,
+           CASE WHEN count(wants_life) = 0 THEN 'no_product'
+                WHEN bool_or(in_life = wants_life) THEN 'not_booked'
+                WHEN count(in_life) > 0 THEN 'other_ledger'
+                WHEN contract_id IS NULL AND NOT bool_and(wants_life) THEN 'no_contract'
+                ELSE 'not_paid' END AS reason
+    FROM closing LEFT JOIN entries USING (proposal_id)
+    GROUP BY proposal_id, contract_id HAVING bool_or(in_life = wants_life AND booked) IS NOT TRUE
+"""
+
+
 def _contract_premiums(sources: Sources) -> DataFrame:
     return premiums.contract_premiums(sources.proposals, sources.links, sources.ledgers)
 

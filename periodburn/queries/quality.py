@@ -32,6 +32,29 @@ PROPOSAL_QUARANTINE_SQL = f"""
 """
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt product and status labels that split the reports' categories, with the usual spelling."""
+    return quality.label_variants(Sources.in_folder(spark, data_dir).proposals)
+
+
+LABEL_VARIANTS_SQL = rf"""
+    WITH written AS (
+        SELECT column_name, text, regexp_replace(text, '\pM|^[\s\v]+|[\s\v]+$', '', 'g') AS bare
+        FROM proposals UNPIVOT (text FOR column_name IN (product_group, status_group, status))
+        WHERE text <> ''
+    ),
+    labels AS (
+        SELECT column_name, {sql.folded("text")} AS label, lower({sql.folded("bare")}) AS gist,
+               count(*) AS proposal_count
+        FROM written GROUP BY ALL
+    )
+    SELECT column_name, label,
+           arg_min(label, (-proposal_count, label)) OVER (PARTITION BY column_name, gist) AS usual_label,
+           proposal_count
+    FROM labels QUALIFY label <> usual_label
+"""
+
+
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar period's faults and the proposals it receives."""
     sources = Sources.in_folder(spark, data_dir)

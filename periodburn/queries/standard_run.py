@@ -1,4 +1,4 @@
-"""The settings of the ready-made runs: a Friday morning, five days before a dispatch cut-off."""
+"""The default settings of the ready-made runs: a Friday morning, five days before a dispatch cut-off."""
 
 from datetime import date, datetime
 
@@ -11,10 +11,12 @@ RUN_DAY = RUN_TIME.date()
 LAST_RUN_OF_PERIOD = datetime(2018, 6, 20, 17)
 FIRST_RUN_OF_NEXT_PERIOD = datetime(2018, 6, 21, 7)
 
-# The first day of the detail report and of the rebuilt daily backlog.
-YEAR_START = date(2018, 1, 1)
-
 # The three largest products in the three largest channels.
 MAIN_BUSINESS = Selection(
     products=("ELET", "GEPJARMU", "LAKAS"), channels=("Halozat", "Alkusz", "Direkt")
 )
+
+
+def year_start(at: datetime) -> date:
+    """The first day of the detail report and of the rebuilt daily backlog."""
+    return date(at.year, 1, 1)

@@ -26,30 +26,35 @@ class Sources:
     A table is given as a Parquet path, a catalog name or a DataFrame, such as a JDBC read.
     In the insurer's tables and in polls, empty text reads as null. Rule codes are the exception:
     they stay as stored, which lets the premium filters on them reach the scan.
+
+    ``check_schemas`` spends one footer read per Parquet table to stop on a missing column, which
+    would otherwise read as null.
     """
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame]):
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[str, str | DataFrame], check_schemas: bool = False
+    ):
         unknown = sorted(set(tables) - set(INPUT_TABLES))
         if unknown:
             raise ValueError(f"unknown input table: {', '.join(unknown)}")
         self.spark = spark
-        self._tables = dict(tables)
+        self.tables = dict(tables)
+        self._read = read_checked if check_schemas else read_table
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Sources":
-        """Inputs that lie side by side as ``<folder>/<table>.parquet``."""
-        return cls(spark, {name: f"{folder}/{name}.parquet" for name in INPUT_TABLES})
-
-    def with_tables(self, **tables: str | DataFrame) -> "Sources":
-        """The same inputs with some tables taken from elsewhere."""
-        return Sources(self.spark, {**self._tables, **tables})
-
-    def stored(self, name: str, check_schema: bool = False) -> DataFrame:
+    def in_folder(
+        cls, spark: SparkSession, folder: str, check_schemas: bool = False, **elsewhere: str | DataFrame
+    ) -> "Sources":
+        """Inputs that lie side by side as ``<folder>/<table>.parquet``, but for those named."""
+        tables = {name: f"{folder}/{name}.parquet" for name in INPUT_TABLES}
+        return cls(spark, {**tables, **elsewhere}, check_schemas)
+
+    def stored(self, name: str) -> DataFrame:
         """A table's declared columns with their values exactly as stored."""
-        table, schema = self._tables[name], INPUT_TABLES[name]
+        table, schema = self.tables[name], INPUT_TABLES[name]
         if isinstance(table, DataFrame):
             return conform(table, schema, name)
-        return (read_checked if check_schema else read_table)(self.spark, table, schema)
+        return self._read(self.spark, table, schema)
 
     @cached_property
     def calendar(self) -> ClosingCalendar:

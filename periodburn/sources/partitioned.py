@@ -17,7 +17,10 @@ from periodburn.sources.tables import empty_table
 # From the stored rows of the touched partitions and the changes to those partitions' new rows.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+# What a killed dynamic overwrite and a killed append leave behind in a table's folder.
 _STAGING_PREFIX = ".spark-staging-"
+_UNCOMMITTED_FOLDER = "_temporary"
+
 _BUCKET_PREFIX = "bucket_of_"
 
 
@@ -90,9 +93,13 @@ class PartitionedTable:
         self._writer(rows, "static").parquet(self.path, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching stored files."""
+        """Add rows, as a rule without touching stored files."""
         self.recover()
-        self._writer(rows, "static").parquet(self.path, mode="append")
+        if self._folder.has(_UNCOMMITTED_FOLDER):
+            # A plain append would commit the files of a killed one along with its own.
+            self.merge(rows.select(self.schema.names), DataFrame.unionByName)
+        else:
+            self._writer(rows, "static").parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave the others."""

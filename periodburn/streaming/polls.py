@@ -19,7 +19,7 @@ from periodburn.sources.folders import materialize
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.partitioned import PartitionedTable
 from periodburn.sources.schemas import FIRST_PREMIUMS, PROPOSALS, TEXT, TIME, WHOLE, schema_of
-from periodburn.sources.tables import empty_table, read_table, replace_table, table_exists
+from periodburn.sources.tables import empty_table, read_checked, read_table, replace_table, table_exists
 from periodburn.streaming.job import BatchLog, StreamJob
 
 STALLED_AFTER = timedelta(hours=168)
@@ -70,7 +70,7 @@ class PolledHistory(StreamJob):
         # One row per touched hour.
         last_polls = filed.groupBy("snapshot_at").agg(F.max("polled_at").alias("polled_at"))
         polled = filed.join(F.broadcast(last_polls), ["snapshot_at", "polled_at"], "left_semi")
-        premiums = read_table(self.spark, self.premium_table, FIRST_PREMIUMS)
+        premiums = read_checked(self.spark, self.premium_table, FIRST_PREMIUMS)
         rows = polled_closing_rows(polled, premiums, self.calendar)
         self.history.replace_snapshots(hours, aggregate_snapshots(rows))
 

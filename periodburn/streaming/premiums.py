@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodburn.operators import premiums
-from periodburn.operators.joins import restrict_to
+from periodburn.operators.joins import compute_once, restrict_to
 from periodburn.sources.partitioned import PartitionedTable, replace_by
 from periodburn.sources.schemas import LIFE_PAYMENTS, PREMIUM_DATES, TEXT, TIME, WHOLE, schema_of
 from periodburn.streaming.job import STATE_ON_DISK, BatchLog, StreamJob
@@ -71,7 +71,7 @@ class LifeFirstPremiums(StreamJob):
         entries = log.read()
         allocations = entries.where("proposal_id IS NOT NULL")
         touched = restrict_to(allocations, new, "payment_id")
-        theirs = restrict_to(allocations, touched, "proposal_id")
+        theirs = compute_once(restrict_to(allocations, touched, "proposal_id"))
         payments = restrict_to(entries.where("proposal_id IS NULL"), theirs, "payment_id")
         figures = (
             premiums.with_payment_dates(theirs, payments)
