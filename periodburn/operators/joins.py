@@ -13,11 +13,11 @@ from periodburn.sources.folders import materialize
 
 # Input below this many bytes fits one task whatever its keys, and is joined without a sample.
 SMALL_INPUT_SETTING = "spark.periodburn.skew.smallInputBytes"
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
+SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
 # A key is hot from about this many rows.
 HOT_KEY_SETTING = "spark.periodburn.skew.hotKeyRows"
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 100_000
 
 # Keys beyond the heaviest thousand hold under 0.1% of the rows each. They are joined unsalted,
 # in a plan that adaptive execution is able to split.
@@ -56,7 +56,8 @@ def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list | None
 ) -> DataFrame:
     """Join with the result of ``hot_keys`` in hand. Null keys are spread as well."""
-    if hot is None:
+    keeps_null_keys = how in ("left", "left_anti")
+    if hot is None or not (hot or keeps_null_keys):
         return rows.join(lookup, key, how)
     spread, copied = _salt(rows, lookup, key, hot, "_salt")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

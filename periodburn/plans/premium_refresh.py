@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from periodburn.functions.labels import is_life
 from periodburn.operators import premiums
@@ -16,21 +16,17 @@ from periodburn.operators.proposals import fold_labels
 from periodburn.sources.folders import scratch_space
 from periodburn.sources.inputs import Ledgers, Sources
 from periodburn.sources.partitioned import PartitionedTable
-from periodburn.sources.schemas import PREMIUM_DATES, TEXT, schema_of
+from periodburn.sources.schemas import FIRST_PREMIUMS, PREMIUM_DATES, TEXT, schema_of
 from periodburn.sources.tables import insert_rows, reload_table, replace_table
 
 COHORT = schema_of(proposal_id=TEXT, product_group=TEXT, contract_id=TEXT, ledger=TEXT)
 
-# The merged table keeps the ledgers apart, since each one's dates can move on their own.
-# ``before`` holds the proposal's dates as they were before the load named in ``load_name``.
-MERGED_PREMIUMS = schema_of(
-    proposal_id=TEXT,
-    contract_id=TEXT,
-    life=PREMIUM_DATES,
-    nonlife=PREMIUM_DATES,
-    load_name=TEXT,
-    before=ArrayType(PREMIUM_DATES),
+# What a merged table holds beside the first-premium columns. Each ledger's dates can move on their own,
+# so both are kept; ``before`` has the proposal's dates as they were before the load named in ``load_name``.
+MERGE_STATE = schema_of(
+    life=PREMIUM_DATES, nonlife=PREMIUM_DATES, load_name=TEXT, before=ArrayType(PREMIUM_DATES)
 )
+MERGED_PREMIUMS = StructType([*FIRST_PREMIUMS, *MERGE_STATE])
 
 
 def first_premium_rows(sources: Sources, run_day: date) -> DataFrame:
@@ -71,7 +67,8 @@ def merge_first_premiums(
     only ever filled or moved earlier, so a load can be repeated. Nothing is ever taken out:
     start a new table when the period changes, or when links or products are corrected.
 
-    Returns the table's first-premium rows, each with the ``merge_action`` of this load.
+    The hourly job can read the table like a rebuilt one. Returns its first-premium rows, each with the
+    ``merge_action`` of this load.
     """
     table = PartitionedTable.by_hash(sources.spark, path, MERGED_PREMIUMS, "proposal_id")
     recent = premiums.recent_proposals(sources.proposals, sources.calendar, run_day)
@@ -82,17 +79,18 @@ def merge_first_premiums(
         table.upsert(found.withColumn("load_name", F.lit(load_name)), _keep_earliest)
     untouched = F.col("load_name") != load_name
     action = (
-        F.when(untouched | F.expr("array_contains(before, dates)"), "unchanged")
+        F.when(untouched | F.array_contains("before", F.struct(PREMIUM_DATES.names)), "unchanged")
         .when(F.isnull("before"), "inserted")
         .otherwise("updated")
     )
-    rows = table.read().withColumn("dates", F.explode(premiums.date_sets()))
-    return rows.select("proposal_id", "contract_id", "dates.*", action.alias("merge_action"))
+    return table.read().select(*FIRST_PREMIUMS.names, action.alias("merge_action"))
 
 
 def _keep_earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
-    old = stored.withColumn("dates", premiums.date_sets()).alias("old")
-    return old.join(found.alias("new"), "proposal_id", "full").select(
+    # Where a proposal has two rows, both carry the same state.
+    states = stored.where(F.struct(PREMIUM_DATES.names) == F.coalesce("life", "nonlife"))
+    old = states.withColumn("dates", premiums.date_sets()).alias("old")
+    merged = old.join(found.alias("new"), "proposal_id", "full").select(
         "proposal_id",
         F.expr("coalesce(new.contract_id, old.contract_id) AS contract_id"),
         _earlier_dates("life"),
@@ -100,6 +98,7 @@ def _keep_earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
         F.expr("coalesce(new.load_name, old.load_name) AS load_name"),
         F.expr("if(new.load_name <> old.load_name, old.dates, old.before) AS before"),
     )
+    return merged.select("*", F.inline(premiums.date_sets()))
 
 
 def _earlier_dates(ledger: str) -> Column:

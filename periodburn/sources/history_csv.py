@@ -21,6 +21,7 @@ _EXCHANGE_OPTIONS = {
     "header": True,
     "nullValue": NULL_TEXT,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

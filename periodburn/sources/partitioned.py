@@ -90,20 +90,20 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They must not be read from it."""
-        self._writer(rows, "static").parquet(self.path, mode="overwrite")
+        self._overwrite(rows, self.path, "static")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, as a rule without touching stored files."""
+        """Add rows that fall in few partitions, as a rule without a shuffle or touching stored files."""
         self.recover()
         if self._folder.has(_UNCOMMITTED_FOLDER):
             # A plain append would commit the files of a killed one along with its own.
             self.merge(rows.select(self.schema.names), DataFrame.unionByName)
         else:
-            self._writer(rows, "static").parquet(self.path, mode="append")
+            self._placed(rows).write.partitionBy(self._name).parquet(self.path, mode="append")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` fall and leave the others."""
-        self._writer(rows, "dynamic").parquet(self.path, mode="overwrite")
+        self._overwrite(rows, self.path, "dynamic")
 
     def replace_where(self, outdated: Column, partitions: Sequence[str], rows: DataFrame) -> None:
         """Within some partitions, put ``rows`` in the place of those that are ``outdated``."""
@@ -113,8 +113,7 @@ class PartitionedTable:
         # Spark leaves a partition alone when no row falls in it, so those are emptied here.
         for value, files in old_files.items():
             if files and files == self._files_of(value):
-                nothing = self._writer(empty_table(self.spark, self.schema), "static")
-                nothing.parquet(self._path_of(value), mode="overwrite")
+                self._overwrite(empty_table(self.spark, self.schema), self._path_of(value), "static")
 
     def merge(self, changes: DataFrame, merge: Merge) -> None:
         """Rewrite just the partitions that ``changes`` touch. They are evaluated more than once."""
@@ -147,11 +146,13 @@ class PartitionedTable:
         names = Folder(self.spark, self._path_of(value)).names()
         return [name for name in names if name.endswith(".parquet")]
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).withColumn(self._name, self._value)
+
+    def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
         # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        placed = rows.selectExpr(*self.schema.names).withColumn(self._name, self._value)
-        writer = placed.hint("rebalance", self._name).write.partitionBy(self._name)
-        return writer.option("partitionOverwriteMode", overwrite_mode)
+        writer = self._placed(rows).hint("rebalance", self._name).write.partitionBy(self._name)
+        writer.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
 
 
 def _staged_partitions(spark: SparkSession, path: str) -> list[tuple[str, str]]:

@@ -62,6 +62,14 @@ def test_a_job_stores_what_its_query_returns(small_dir, run, result, command, sq
     assert_matches_sql(result("table").drop(*bookkeeping), sql, small_dir)
 
 
+def test_the_polled_history_can_take_its_premiums_from_a_merged_table(small_dir, tmp_path, run, result):
+    (tmp_path / "proposal_polls").mkdir()
+    shutil.copy(f"{small_dir}/proposal_polls.parquet", tmp_path / "proposal_polls")
+    run("merge-premiums {sources} {at} --target {out}/premiums --load first")
+    run("stream-history {sources} --premiums {out}/premiums --landing {out} --target {out}/job")
+    assert_matches_sql(result("job/table"), streams.STREAM_HISTORY_SQL, small_dir)
+
+
 def test_one_input_can_come_from_the_catalog(spark, small_dir, run, result):
     Sources.in_folder(spark, small_dir).links.createOrReplaceTempView("links_elsewhere")
     run("refresh-premiums {sources} {at} --table contract_links=links_elsewhere --target {out}/table")
@@ -69,9 +77,9 @@ def test_one_input_can_come_from_the_catalog(spark, small_dir, run, result):
 
 
 def test_a_fetch_takes_its_connection_from_a_file(spark, small_dir, tmp_path, run, result):
-    with embedded_database(spark) as database:
-        for table in ("closing_calendar", "proposals"):
-            database.create_table(Sources.in_folder(spark, small_dir).stored(table), table)
+    sources = Sources.in_folder(spark, small_dir)
+    tables = {name: sources.stored(name) for name in ("closing_calendar", "proposals")}
+    with embedded_database(spark, tables) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         run("fetch-proposals --connection {out}/connection.json {at} --target {out}/table")
     assert_matches_sql(result("table"), exchange.READ_PROPOSALS_JDBC_SQL, small_dir)

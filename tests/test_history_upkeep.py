@@ -44,7 +44,7 @@ def test_unusable_lines_reach_the_quarantine_unchanged(spark, tmp_path):
 
 
 def test_any_text_and_time_survives_the_export(spark, tmp_path):
-    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "ő", "🙂", "#", "NA"]
+    pieces = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "ő", "🙂", "#", "NA", "\0", "\ufeff"]
     texts = {"".join(parts) for parts in product(pieces, repeat=3)} - {"", "NA"}
     rows = [history_row("03-25 02:00:00.000001", status=text, mean=0.1 + 0.2) for text in texts]
     rows += [history_row("06-14", mean=mean) for mean in (float("inf"), float("nan"), 1e-300, None)]

@@ -4,7 +4,7 @@ import pytest
 
 from periodburn.plans import premium_refresh, reports
 from periodburn.sources.schemas import FIRST_PREMIUMS, TEXT, TIME, schema_of
-from periodburn.sources.tables import create_table
+from periodburn.sources.tables import create_table, read_checked
 from tests.building import TODAY, allocation, at, day, make_sources, payment, posting, proposal, values
 from tests.comparing import assert_same_rows
 
@@ -138,6 +138,7 @@ def test_merging_moves_dates_earlier_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(merge("two", **news), expected)
     assert_same_rows(merge("two", **news), expected)
     assert_same_rows(merge("three"), [(*row[:-1], "unchanged") for row in expected])
+    assert_same_rows(read_checked(spark, str(tmp_path), FIRST_PREMIUMS), [row[:-1] for row in expected])
 
 
 def test_the_detail_report_takes_dates_by_contract(spark):
