@@ -10,11 +10,13 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from periodburn.operators.dashboard import Selection
+from periodburn.operators.proposals import period_changes
 from periodburn.plans import (
     closing_day,
     dashboard_refresh,
     history_upkeep,
     ingest,
+    model_training,
     premium_refresh,
     reports,
     snapshot_run,
@@ -53,6 +55,8 @@ OPTIONS = {
     "--premiums": dict(required=True, help="the first-premium table of the daily job"),
     "--quarantine": dict(required=True, help="where rejected rows go"),
     "--csv": dict(required=True, help="folder of comma-separated history files"),
+    "--corrected": dict(required=True, help="the corrected calendar table"),
+    "--models": dict(required=True, help="folder of the saved models"),
     "--load": dict(required=True, help="name of this load; use the same one to repeat it"),
     "--keep-schema": dict(action="store_true", help="refill an existing catalog table"),
     "--append": dict(action="store_true", help="add to the files that are there"),
@@ -182,6 +186,29 @@ def backfill_backlog(spark: SparkSession, options: Options) -> None:
     reports.backfill_backlog(_sources(spark, options), options.since, last_day, options.target)
 
 
+@command(*INPUTS, "--corrected", "--target")
+def calendar_impact(spark: SparkSession, options: Options) -> None:
+    """List the proposals that a corrected calendar moves to another period."""
+    sources = _sources(spark, options)
+    corrected = Sources(spark, {"closing_calendar": options.corrected}, check_schemas=True)
+    replace_table(period_changes(sources.proposals, sources.calendar, corrected.calendar), options.target)
+
+
+@command(*INPUTS, "--at", "--models")
+def train_models(spark: SparkSession, options: Options) -> None:
+    """Train, test and save the models of missed periods and of days to close."""
+    sources = _sources(spark, options)
+    model_training.train_miss_model(sources, options.at.date(), f"{options.models}/miss")
+    model_training.train_days_model(sources, options.at, f"{options.models}/days")
+
+
+@command(*INPUTS, "--models", "--target")
+def score_proposals(spark: SparkSession, options: Options) -> None:
+    """Score the open proposals with the saved models."""
+    folders = f"{options.models}/miss", f"{options.models}/days"
+    replace_table(model_training.score_open_proposals(_sources(spark, options), *folders), options.target)
+
+
 @command(*INPUTS, "--history")
 def import_history(spark: SparkSession, options: Options) -> None:
     """Start the stored history from the input table snapshot_history."""

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodburn.functions.calendar import ClosingCalendar
-from periodburn.functions.labels import sales_channel
+from periodburn.functions.labels import fold_ascii, sales_channel
 from periodburn.functions.times import SECONDS_PER_DAY, day_literal, seconds_between, wall_clock
-from periodburn.operators.proposals import fold_labels, with_periods
+from periodburn.operators.proposals import with_periods
 from periodburn.sources.folders import materialize
 
 HASHED_FEATURES = 1 << 14
@@ -36,7 +36,7 @@ FRIDAY = 4
 # Scores are ranked to this many decimals, which bounds the rows of the ROC curve.
 SCORE_DECIMALS = 4
 
-_ARRIVAL_FEATURES = ["product_group", "channel_code", "channel", "before_weekend"]
+_ARRIVAL_FEATURES = ["product", "channel_code", "channel", "before_weekend"]
 
 
 def with_miss_outcome(
@@ -59,7 +59,7 @@ def fit_miss_model(outcomes: DataFrame, calendar: ClosingCalendar) -> PipelineMo
 
 def score_miss(model: PipelineModel, proposals: DataFrame, calendar: ClosingCalendar) -> DataFrame:
     """Add each proposal's ``miss_probability``."""
-    scored = model.transform(fold_labels(_with_time_left(_with_arrival_features(proposals), calendar)))
+    scored = model.transform(_fold_product(_with_time_left(_with_arrival_features(proposals), calendar)))
     probability = vector_to_array(F.col("probability"))[1]
     return scored.select(*proposals.columns, probability.alias("miss_probability"))
 
@@ -108,7 +108,7 @@ def fit_days_model(outcomes: DataFrame) -> PipelineModel:
 
 def score_days(model: PipelineModel, proposals: DataFrame) -> DataFrame:
     """Add each proposal's ``predicted_days``."""
-    scored = model.transform(fold_labels(_with_arrival_features(proposals)))
+    scored = model.transform(_fold_product(_with_arrival_features(proposals)))
     days = F.greatest(F.exp("prediction") - SHORTEST_DAYS, F.lit(0.0))
     return scored.select(*proposals.columns, days.alias("predicted_days"))
 
@@ -125,10 +125,18 @@ def days_model_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
 
 def _with_arrival_features(proposals: DataFrame) -> DataFrame:
     return proposals.withColumns(
-        {"channel": sales_channel(), "before_weekend": F.weekday("arrived_at") >= FRIDAY}
+        {
+            "product": F.col("product_group"),
+            "channel": sales_channel(),
+            "before_weekend": F.weekday("arrived_at") >= FRIDAY,
+        }
     )
 
 
+def _fold_product(features: DataFrame) -> DataFrame:
+    return features.withColumn("product", fold_ascii("product"))
+
+
 def _with_time_left(proposals: DataFrame, calendar: ClosingCalendar) -> DataFrame:
     """Add the logarithm of the days left to close in time, relative to a month."""
     days_left = F.datediff(calendar.closing_deadline().of("arrived_at"), "arrived_at")
@@ -142,7 +150,7 @@ def _fit(
     prior = cells.sparkSession.range(1).select(
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(1).alias("count")
     )
-    weighted = materialize(fold_labels(cells).unionByName(prior, allowMissingColumns=True))
+    weighted = materialize(_fold_product(cells).unionByName(prior, allowMissingColumns=True))
     proposals = weighted.agg(F.sum("count")).first()[0]
     learner.setParams(
         weightCol="count",

@@ -1,27 +1,33 @@
 """Jobs that train a model on earlier proposals, save it and score the later ones.
 
-Each leaves three things in its folder: ``model``, which ``PipelineModel.load`` opens for later
-scoring, the table ``scores`` and the one-row table ``quality`` on the held-out rows.
+Each leaves three things in its folder: ``model``, which ``score_open_proposals`` uses later,
+the table ``scores`` and the one-row table ``quality`` on the held-out rows.
 """
 
 from datetime import date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodburn.functions.times import day_literal, wall_clock
+from periodburn.functions.times import day_literal, months_before, wall_clock
 from periodburn.models import closing
 from periodburn.sources.folders import scratch_space
 from periodburn.sources.inputs import Sources
 from periodburn.sources.tables import replace_table
 
+# Months before the run's own that each model is tested on; it learns from all earlier ones.
+MISS_HELD_OUT_MONTHS = 2
+DAYS_HELD_OUT_MONTHS = 3
+
 
 def train_miss_model(
-    sources: Sources, first_scored_period: date, open_period: date, folder: str
+    sources: Sources, run_day: date, folder: str, held_out_months: int = MISS_HELD_OUT_MONTHS
 ) -> DataFrame:
-    """Learn which proposals miss their period, and score arrivals up to the still open one."""
+    """Learn which proposals miss their period, and score arrivals up to that of the run's month."""
+    open_period = run_day.replace(day=1)
     outcomes = closing.with_miss_outcome(sources.proposals, sources.calendar, open_period)
-    period, first_scored = F.col("arrival_period"), day_literal(first_scored_period)
+    period, first_scored = F.col("arrival_period"), day_literal(months_before(run_day, held_out_months))
     with scratch_space(sources.spark):
         model = closing.fit_miss_model(outcomes.where(period < first_scored), sources.calendar)
     model.write().overwrite().save(f"{folder}/model")
@@ -35,11 +41,11 @@ def train_miss_model(
 
 
 def train_days_model(
-    sources: Sources, first_scored_day: date, run_time: datetime, folder: str
+    sources: Sources, run_time: datetime, folder: str, held_out_months: int = DAYS_HELD_OUT_MONTHS
 ) -> DataFrame:
     """Learn how long proposals take to close, and predict it for all later arrivals."""
     outcomes = closing.with_days_to_close(sources.proposals, run_time)
-    is_earlier = F.col("arrived_at") < wall_clock(first_scored_day)
+    is_earlier = F.col("arrived_at") < wall_clock(months_before(run_time, held_out_months))
     training = outcomes.where(is_earlier)
     with scratch_space(sources.spark):
         model = closing.fit_days_model(training)
@@ -50,3 +56,10 @@ def train_days_model(
     scores = replace_table(scored, f"{folder}/scores")
     replace_table(closing.days_model_quality(scores, training), f"{folder}/quality")
     return scores
+
+
+def score_open_proposals(sources: Sources, miss_folder: str, days_folder: str) -> DataFrame:
+    """The open proposals with the ``miss_probability`` and ``predicted_days`` of the saved models."""
+    miss_model, days_model = (PipelineModel.load(f"{folder}/model") for folder in (miss_folder, days_folder))
+    still_open = sources.proposals.where("closed_at IS NULL")
+    return closing.score_days(days_model, closing.score_miss(miss_model, still_open, sources.calendar))

@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodburn.functions.times import months_before
 from periodburn.models import backlog_forecast as backlog
 from periodburn.models import processing_chance as chain
 from periodburn.models import turnaround_factors
@@ -17,10 +16,6 @@ from periodburn.queries.standard_run import RUN_TIME
 from periodburn.sources.folders import new_folder
 from periodburn.sources.inputs import Sources
 
-# Months before the current one that each model is tested on; it learns from all earlier ones.
-MISS_HELD_OUT_MONTHS = 2
-DAYS_HELD_OUT_MONTHS = 3
-
 # How long before the run time the backlog forecast is replayed to measure its accuracy.
 BACKTEST_LEAD = timedelta(days=7)
 
@@ -78,14 +73,13 @@ BURN_TREND_FORECAST_SQL = f"""
 def miss_cutoff_model(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Train and save the model of missing one's commission period; returns the recent scores."""
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "miss-model")
-    first_scored = months_before(at, MISS_HELD_OUT_MONTHS)
-    return model_training.train_miss_model(sources, first_scored, at.date().replace(day=1), folder)
+    return model_training.train_miss_model(sources, at.date(), folder)
 
 
 def days_to_close_model(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Train and save the model of days to close; returns its predictions for recent proposals."""
     sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "days-model")
-    return model_training.train_days_model(sources, months_before(at, DAYS_HELD_OUT_MONTHS), at, folder)
+    return model_training.train_days_model(sources, at, folder)
 
 
 def backlog_forecast(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:

@@ -7,7 +7,7 @@ plan and a failed job leaves it as it was. Each table has one writer at a time.
 
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 

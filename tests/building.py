@@ -7,9 +7,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from periodburn.operators import joins
 from periodburn.sources.inputs import Sources
 from periodburn.sources.schemas import INPUT_TABLES
 
+# Settings that plan as for large input: nothing is broadcast for its size, and five rows make a key hot.
+AS_IF_LARGE = {
+    joins.SMALL_INPUT_SETTING: "0",
+    joins.HOT_KEY_SETTING: "5",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def at(text: str | None) -> datetime | None:
     return text and datetime.fromisoformat(text if text[:4].isdigit() else f"2018-{text}")

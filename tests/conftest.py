@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from periodburn.operators import joins
 from periodburn.session import open_session
 from tests import odd_tables
-from tests.building import write_tables
+from tests.building import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +12,7 @@ def spark(tmp_path_factory):
     session = open_session(
         "periodburn tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -47,14 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Plan as for large input: nothing is broadcast for its size, and five rows make a key hot."""
-    configure(
-        {
-            joins.SMALL_INPUT_SETTING: "0",
-            joins.HOT_KEY_SETTING: "5",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -70,6 +70,21 @@ def test_the_polled_history_can_take_its_premiums_from_a_merged_table(small_dir,
     assert_matches_sql(result("job/table"), streams.STREAM_HISTORY_SQL, small_dir)
 
 
+def test_saved_models_score_every_open_proposal(spark, small_dir, run, result):
+    run("train-models {sources} {at} --models {out}/models")
+    run("score-proposals {sources} --models {out}/models --target {out}/table")
+    scored = result("table").where("miss_probability BETWEEN 0 AND 1 AND predicted_days >= 0")
+    still_open = Sources.in_folder(spark, small_dir).proposals.where("closed_at IS NULL")
+    assert_same_rows(scored.select(still_open.columns), still_open)
+
+
+def test_only_a_different_calendar_has_an_impact(small_dir, odd_dir, run, result):
+    for folder in (small_dir, odd_dir):
+        corrected = f"--corrected {folder}/closing_calendar.parquet"
+        run("calendar-impact {sources} --target {out}/table " + corrected)
+        assert result("table").isEmpty() == (folder == small_dir)
+
+
 def test_one_input_can_come_from_the_catalog(spark, small_dir, run, result):
     Sources.in_folder(spark, small_dir).links.createOrReplaceTempView("links_elsewhere")
     run("refresh-premiums {sources} {at} --table contract_links=links_elsewhere --target {out}/table")

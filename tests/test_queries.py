@@ -1,39 +1,56 @@
-"""Every ready-made query that SQL can state gives the same columns and rows as that SQL."""
+"""Every ready-made query that SQL can state gives the same columns and rows as that SQL.
+
+The odd tables are planned as if they were large, so their joins are salted. Queries without SQL are
+tested elsewhere and must merely cope with empty tables here.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from periodburn.plans.snapshot_run import NoCurrentPeriod
 from periodburn.queries.catalog import all_queries
-from tests.building import write_tables
+from tests.building import AS_IF_LARGE, write_tables
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
+CASES = [
+    (tables, name)
+    for tables in ("sample", "odd", "empty")
+    for name, query in QUERIES.items()
+    if query.sql or tables == "empty"
+]
 NEED_A_PERIOD = {"record_snapshot", "record_snapshot_new_period", "closing_day_run"}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name].run(spark, small_dir), QUERIES[name].sql, small_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_tables_with_salted_joins(spark, odd_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name].run(spark, odd_dir), QUERIES[name].sql, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def check(spark, data_dir, tables, name):
     run, sql = QUERIES[name]
-    if name in NEED_A_PERIOD:
+    if tables == "empty" and name in NEED_A_PERIOD:
         with pytest.raises(NoCurrentPeriod):
-            run(spark, empty_dir)
+            run(spark, data_dir)
     elif sql:
-        assert_matches_sql(run(spark, empty_dir), sql, empty_dir)
+        assert_matches_sql(run(spark, data_dir), sql, data_dir)
     else:
-        assert run(spark, empty_dir).collect() == []
+        assert run(spark, data_dir).collect() == []
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, small_dir, odd_dir, tmp_path_factory):
+    """The selected cases, run a few at a time because each one mostly waits on tiny jobs."""
+    salting = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        salting.conf.set(setting, value)
+    places = {
+        "sample": (spark, small_dir),
+        "odd": (salting, odd_dir),
+        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"))),
+    }
+    selected = [item.callspec.params["case"] for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(5)
+    yield {case: pool.submit(check, *places[case[0]], *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()
