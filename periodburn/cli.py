@@ -67,6 +67,7 @@ OPTIONS = {
     "--connections": dict(type=int, default=4, help="parallel database connections"),
     "--landing": dict(required=True, help="folder with one subfolder of files per input table"),
     "--every": dict(help="keep running at this interval, such as '5 minutes'; default: run once"),
+    "--files-per-batch": dict(type=int, help="default: all that have landed"),
     "stream": dict(choices=STREAMS),
     "query": dict(choices=all_queries(), metavar="query", help="one of: %(choices)s"),
 }
@@ -235,18 +236,20 @@ def export_history(spark: SparkSession, options: Options) -> None:
     history_csv.write_history_csv(history, options.csv, options.append)
 
 
-@command(*INPUTS, "--premiums", "--landing", "--target", "--every")
+@command(*INPUTS, "--premiums", "--landing", "--target", "--every", "--files-per-batch")
 def stream_history(spark: SparkSession, options: Options) -> None:
     """Keep a snapshot history current as poll files land."""
     calendar = _sources(spark, options).calendar
-    job = PolledHistory(spark, options.landing, options.target, calendar, options.premiums)
+    job = PolledHistory(
+        spark, options.landing, options.target, calendar, options.premiums, options.files_per_batch
+    )
     job.start(options.every).awaitTermination()
 
 
-@command("stream", "--landing", "--target", "--every")
+@command("stream", "--landing", "--target", "--every", "--files-per-batch")
 def stream(spark: SparkSession, options: Options) -> None:
     """Run one of the other streaming jobs."""
-    job = STREAMS[options.stream](spark, options.landing, options.target)
+    job = STREAMS[options.stream](spark, options.landing, options.target, options.files_per_batch)
     job.start(options.every).awaitTermination()
 
 

@@ -2,7 +2,7 @@
 
 Both use only what is known on arrival. Training rows are first counted per combination of
 features, so the optimizer iterates over a table that hardly grows with the number of proposals.
-Labels are hashed: no vocabulary is gathered, and unseen or missing ones simply add no effect.
+Labels are hashed: no vocabulary is gathered, and unseen or missing ones still get a score.
 """
 
 from datetime import date, datetime

@@ -41,10 +41,10 @@ def compute_once(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
-def hot_keys(frame: DataFrame, key: str) -> list | None:
-    """The non-null keys worth salting, or None if the input is too small for skew to matter."""
+def hot_keys(frame: DataFrame, key: str) -> list:
+    """The non-null keys worth salting; none if the input is too small for skew to matter."""
     if is_small(frame):
-        return None
+        return []
     hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = frame.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
@@ -52,12 +52,10 @@ def hot_keys(frame: DataFrame, key: str) -> list | None:
     return [row[key] for row in heaviest.take(MAX_HOT_KEYS)]
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list | None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """Join with the result of ``hot_keys`` in hand. Null keys are spread as well."""
     keeps_null_keys = how in ("left", "left_anti")
-    if hot is None or not (hot or keeps_null_keys):
+    if not (hot or keeps_null_keys) or is_small(rows):
         return rows.join(lookup, key, how)
     spread, copied = _salt(rows, lookup, key, hot, "_salt")
     return spread.join(copied, [key, "_salt"], how).drop("_salt")

@@ -11,19 +11,30 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # These only affect speed; every job gives the same rows in a session without them.
-TUNING = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+STARTUP_TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+JOIN_TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and the shared folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**TUNING, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_TUNING, **(settings or {})})
+    spark = builder.getOrCreate()
+    set_defaults(spark, JOIN_TUNING)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, settings[name])
+    return left_open
 
 
 def run_together(

@@ -5,13 +5,13 @@ again if the job stopped before its progress was saved, so every ``apply`` is sa
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from periodburn.session import set_defaults
 from periodburn.sources.folders import scratch_space
 from periodburn.sources.schemas import INPUT_TABLES
 from periodburn.sources.tables import blank_to_null, empty_table, read_table, table_exists
@@ -66,10 +66,13 @@ class StreamJob(ABC):
         """Go on from the saved progress: at an interval such as ``"5 minutes"``, or just once."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes().writeStream.outputMode("update").trigger(**trigger)
-        with _defaults(self.spark, self.settings):
-            return writer.foreachBatch(self._apply).start(
-                checkpointLocation=f"{self.folder}/progress"
-            )
+        # A stream copies the session's settings as it starts, so they need not outlast this call.
+        applied = set_defaults(self.spark, self.settings)
+        try:
+            return writer.foreachBatch(self._apply).start(checkpointLocation=f"{self.folder}/progress")
+        finally:
+            for name in applied:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> None:
         """Work through all files that have landed, then stop."""
@@ -102,16 +105,3 @@ class BatchLog:
         if not table_exists(self.spark, self.path):
             return empty_table(self.spark, self.schema)
         return read_table(self.spark, self.path, self.schema)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a stream takes to start."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -103,16 +103,20 @@ class StalledProposals(StreamJob):
 
 
 def _advance(stored: DataFrame, new: DataFrame, log: BatchLog) -> DataFrame:
-    """The open spells after some new observations."""
+    """The open spells after some new observations; those of unobserved proposals just pass through."""
+    same_proposal = stored["proposal_id"].eqNullSafe(new["proposal_id"])
     # A spell's two ends stand for all its observations. Having no row id, they yield to logged ones.
-    ends = stored.withColumn("polled_at", F.explode(F.array("unchanged_since", "last_polled_at")))
+    ends = stored.join(new, same_proposal, "left_semi").withColumn(
+        "polled_at", F.explode(F.array("unchanged_since", "last_polled_at"))
+    )
     evidence = new.unionByName(ends, allowMissingColumns=True).select(OBSERVATIONS.names)
     behind = new.join(stored, "proposal_id").where("polled_at <= last_polled_at")
     late = materialize(behind.select("proposal_id"))
     if not late.isEmpty():
         evidence = evidence.unionByName(restrict_to(log.read(), late, "proposal_id"))
     current = spells(observations(evidence)).where("valid_to IS NULL")
-    return current.withColumnRenamed("valid_from", "unchanged_since")
+    advanced = current.withColumnRenamed("valid_from", "unchanged_since").select(stored.columns)
+    return stored.join(new, same_proposal, "left_anti").union(advanced)
 
 
 def _stalled(open_spells: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Salted joins give the rows of plain joins and spread a hot key over the tasks."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def sixteen_tasks(as_if_large, configure):
 
 
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    # All columns are fetched, or the optimizer would drop a left join whose result nobody reads.
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -38,7 +41,7 @@ def test_salting_changes_no_row(as_if_large, skewed, lookup, how):
 
 
 def test_hot_and_null_keys_are_spread(sixteen_tasks, skewed, lookup):
-    assert largest_share(skewed.join(lookup, "key", "left").where("count IS NULL OR count > 0")) > 1 / 3
+    assert largest_share(skewed.join(lookup, "key", "left")) > 1 / 3
     assert largest_share(joins.join_lookup(skewed, lookup, "key")) < 1 / 8
 
 
@@ -59,7 +62,16 @@ def test_a_sample_is_enough_to_find_the_hot_key(as_if_large, configure, skewed):
 
 
 def test_small_input_is_not_sampled(skewed):
-    assert joins.hot_keys(skewed, "key") is None
+    assert joins.hot_keys(skewed, "key") == []
+
+
+def test_null_keys_are_spread_even_if_the_keys_came_from_a_small_table(
+    spark, sixteen_tasks, configure, skewed, lookup
+):
+    configure({joins.SMALL_INPUT_SETTING: "1000"})
+    origin = spark.range(3).toDF("key")
+    joined = joins.join_lookup(skewed.where("value > 0"), lookup, "key", keys_from=origin)
+    assert largest_share(joined) < 1 / 8
 
 
 @pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
