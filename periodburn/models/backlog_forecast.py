@@ -42,7 +42,10 @@ NEIGHBOURS_EACH_SIDE = 2
 
 
 def backlog_points(history: DataFrame, calendar: ClosingCalendar) -> DataFrame:
-    """The ``backlog`` per series, ``cutoff`` and ``hours_left``, from sound snapshots only."""
+    """The ``backlog`` per series, ``cutoff`` and ``hours_left``, from sound snapshots only.
+
+    A series of a closing that is missing from one of its snapshots had no backlog then.
+    """
     once = history.groupBy(HISTORY_KEYS).agg(F.max("proposal_count").alias("proposal_count"))
     figures = materialize(
         burn_figures(slice_history(once), *SERIES).withColumn(
@@ -50,11 +53,13 @@ def backlog_points(history: DataFrame, calendar: ClosingCalendar) -> DataFrame:
         )
     ).where("cutoff IS NOT NULL")
     hours_left = F.greatest(F.col("last_hour") - office_hour_number("snapshot_at"), F.lit(0))
-    sound = figures.join(_sound_stamps(figures), "snapshot_at", "left_semi")
+    # One row per snapshot, however many series there are.
+    stamps = F.broadcast(_sound_stamps(figures))
+    timelines = figures.select(*SERIES, "cutoff").distinct().join(stamps, "cutoff")
     return (
-        _with_last_hour(sound)
+        _with_last_hour(timelines.join(figures, timelines.columns, "left"))
         .groupBy(*SERIES, "cutoff", hours_left.alias("hours_left"))
-        .agg(F.avg("to_burn").alias("backlog"))
+        .agg(F.expr("avg(coalesce(to_burn, 0)) AS backlog"))
     )
 
 
@@ -73,7 +78,9 @@ def forecast_backlog(history: DataFrame, calendar: ClosingCalendar, run_time: da
 
     expected, scale = F.col("expected_backlog"), (F.col("latest_backlog") + 1) ** ERROR_GROWTH
     error = F.percentile_approx(F.abs(F.col("backlog") - expected) / scale, BAND_COVERAGE)
-    bands = predicted.where("NOT is_current").groupBy("hours_left").agg(error.alias("error"))
+    # Series that were already cleared are trivially right and would narrow the others' bands.
+    trials = predicted.where("NOT is_current AND latest_backlog > 0")
+    bands = trials.groupBy("hours_left").agg(error.alias("error"))
     margin = F.col("error") * scale
     ahead = _with_clock_hour(predicted.where("is_current")).where(F.col("forecast_at") > now)
     return ahead.join(bands, "hours_left", "left").select(
@@ -119,7 +126,8 @@ def _sound_stamps(figures: DataFrame) -> DataFrame:
         usual = F.percentile(column, 0.5).over(around)
         return F.abs(F.col(column) - usual) <= F.greatest(usual * FAULT_SHARE, negligible)
 
-    return totals.withColumn("sound", in_line("volume") & in_line("to_burn")).where("sound")
+    checked = totals.withColumn("sound", in_line("volume") & in_line("to_burn"))
+    return checked.where("sound").select("cutoff", "snapshot_at")
 
 
 def _curves_from(points: DataFrame, origin: int) -> DataFrame:

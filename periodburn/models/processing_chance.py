@@ -13,34 +13,33 @@ POLLS_AHEAD = 10
 def processing_chance(transitions: DataFrame, polls_ahead: int = POLLS_AHEAD) -> DataFrame:
     """Per unprocessed state of ``status_transitions``, its chance within 1, 2, ... polls.
 
-    Each step is one join of the moves with the chances so far, so the number of states is not
-    limited. A state carries all its horizons in one array, which keeps the plan a simple chain.
+    Each step joins the moves with their targets' chances so far, so the number of states is not limited.
+    A state's chances for all horizons travel in one array, which keeps the plan a simple chain.
     """
     pending = transitions.where(~F.col("from_group").eqNullSafe(PROCESSED_GROUP))
+    finishes = F.col("to_group").eqNullSafe(PROCESSED_GROUP)
     moves = materialize(
         pending.select(
-            F.col("from_group").alias("status_group"),
-            F.col("from_status").alias("status"),
+            _state_key("from_group", "from_status").alias("state"),
             _state_key("to_group", "to_status").alias("target"),
-            F.col("to_group").eqNullSafe(PROCESSED_GROUP).alias("finishes"),
             "share",
+            # The chances of a target that has no moves here: one if it is processed, else zero.
+            F.array_repeat(finishes.cast("double"), polls_ahead).alias("settled"),
         )
     )
-    # A horizon takes the target's chance for the horizon before; there is none before the first.
-    horizons = ", ".join(
-        f"least(sum(share * if(finishes, 1, coalesce(get(chances, {polls - 1}), 0))), 1)"
-        for polls in range(polls_ahead)
-    )
-    one_step = F.expr(f"array({horizons}) AS chances")
-    as_target = _state_key("status_group", "status").alias("target")
+    # Position k holds the chance within k polls, which follows from the targets' within k - 1.
+    horizons = ", ".join(f"sum(share * chances[{polls}])" for polls in range(polls_ahead))
+    one_step = F.expr(f"array(0D, {horizons}) AS chances")
     hot_targets = hot_keys(moves, "target")
 
-    reached = moves.withColumn("chances", F.lit(None).cast("array<double>"))
-    for _ in range(polls_ahead):
-        states = reached.groupBy("status_group", "status").agg(one_step)
-        reached = salted_join(moves, states.select(as_target, "chances"), "target", "left", hot_targets)
-    return states.select("*", F.posexplode("chances")).selectExpr(
-        "status_group", "status", "pos + 1 AS polls_ahead", "col AS chance"
+    states = moves.withColumnRenamed("settled", "chances").groupBy("state").agg(one_step)
+    for _ in range(polls_ahead - 1):
+        joined = salted_join(moves, states.toDF("target", "chances"), "target", "left", hot_targets)
+        reached = joined.selectExpr("state", "share", "coalesce(chances, settled) AS chances")
+        states = reached.groupBy("state").agg(one_step)
+    by_horizon = states.select(F.from_json("state", "array<string>").alias("labels"), F.posexplode("chances"))
+    return by_horizon.where("pos > 0").selectExpr(
+        "labels[0] AS status_group", "labels[1] AS status", "pos AS polls_ahead", "least(col, 1) AS chance"
     )
 
 

@@ -67,7 +67,10 @@ def slice_history(history: DataFrame, selection: Selection = EVERYTHING) -> Data
 
 
 def latest_slice(history: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """The selected rows of the newest snapshot; never those of an older one in their place."""
+    """The selected rows of the newest snapshot; never those of an older one in their place.
+
+    Of a stored history, pass ``HistoryStore.last_day()`` and no earlier day is read.
+    """
     latest = history.where(F.col("snapshot_at") == wall_clock(newest_stamp(history)))
     return slice_history(latest, selection)
 

@@ -14,6 +14,8 @@ QUANTILE_ACCURACY = 1000
 
 HEAVY_SHARE = 0.001
 
+SKETCHING_TASKS_PER_CORE = 4
+
 
 def paying_contracts(ledger: DataFrame) -> DataFrame:
     """Estimate the different contracts with a booking in each month, and up to each month.
@@ -21,7 +23,7 @@ def paying_contracts(ledger: DataFrame) -> DataFrame:
     The running figure merges one fixed-size sketch per month; no contract is counted twice.
     """
     months = (
-        ledger.where("contract_id IS NOT NULL AND booked_at IS NOT NULL")
+        _in_few_tasks(ledger.where("contract_id IS NOT NULL AND booked_at IS NOT NULL"))
         .groupBy(F.trunc("booked_at", "month").alias("booked_month"))
         .agg(
             F.count("*").alias("posting_count"),
@@ -40,7 +42,7 @@ def paying_contracts(ledger: DataFrame) -> DataFrame:
 def turnaround_quantiles(proposals: DataFrame) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of turnaround per product and channel."""
     measured = fold_labels(with_channel(proposals.where(is_finite("turnaround_days"))))
-    summary = measured.groupBy("product_group", "channel").agg(
+    summary = _in_few_tasks(measured).groupBy("product_group", "channel").agg(
         F.count("*").alias("measured_count"),
         F.percentile_approx("turnaround_days", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("at"),
     )
@@ -56,7 +58,7 @@ def heavy_contracts(ledger: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     pass counts just those, and all other postings as one group.
     """
     postings = ledger.select("contract_id").dropna()
-    sketch = postings.freqItems(["contract_id"], share).toDF("items")
+    sketch = _in_few_tasks(postings).freqItems(["contract_id"], share).toDF("items")
     # The sketch holds at most 1 / share contracts, which bounds the broadcast and the window.
     candidates = sketch.select(F.explode("items").alias("candidate"))
     matched = postings.join(F.broadcast(candidates), F.expr("contract_id = candidate"), "left")
@@ -65,3 +67,14 @@ def heavy_contracts(ledger: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     return shares.where(F.isnotnull("candidate") & (F.col("share") >= share)).selectExpr(
         "candidate AS contract_id", "count AS postings_estimate"
     )
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read several splits of a very large input.
+
+    Every task leaves one sketch per group, and a group's sketches are merged in one place. This ties their
+    number to the size of the cluster instead of the size of the table.
+    """
+    spark = rows.sparkSession
+    cores = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.coalesce(SKETCHING_TASKS_PER_CORE * cores)

@@ -34,7 +34,7 @@ def test_paying_contracts_are_within_five_percent(spark, data_dir):
 
 
 def test_paying_contracts_stay_accurate_once_the_sketches_are_full(spark):
-    ledger = spark.range(600_000).selectExpr(
+    ledger = spark.range(600_000, numPartitions=200).selectExpr(
         "string(id % 400000) AS contract_id",
         "make_timestamp_ntz(2018, 1 + int(id / 300000), 1, 0, 0, 0) AS booked_at",
     )

@@ -45,6 +45,15 @@ def test_hot_and_null_keys_are_spread(sixteen_tasks, skewed, lookup):
     assert largest_share(joins.join_lookup(skewed, lookup, "key")) < 1 / 8
 
 
+def test_a_rerun_task_sends_its_rows_to_the_same_places_in_whatever_order_it_reads_them(
+    sixteen_tasks, skewed, lookup
+):
+    def placed(rows):
+        return joins.join_lookup(rows, lookup, "key").withColumn("task", F.spark_partition_id())
+
+    assert_same_rows(placed(skewed), placed(skewed.sortWithinPartitions(F.rand(seed=1))))
+
+
 def test_a_hot_key_on_the_right_is_spread(sixteen_tasks, skewed, lookup):
     assert largest_share(lookup.join(skewed, "key")) > 2 / 3
     assert largest_share(joins.join_many(lookup, skewed, "key")) < 1 / 5
