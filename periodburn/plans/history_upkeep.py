@@ -13,8 +13,13 @@ from periodburn.sources.tables import read_table, replace_table
 
 
 def import_history(history: DataFrame, history_path: str) -> None:
-    """Start the stored history, which is partitioned by day, from snapshots kept elsewhere."""
-    HistoryStore(history.sparkSession, history_path).overwrite(history)
+    """Start the stored history, which is partitioned by day, from a table of snapshots.
+
+    A history that is already there is given up only once the new rows have been read in full.
+    """
+    store = HistoryStore(history.sparkSession, history_path)
+    with scratch_space(history.sparkSession):
+        store.overwrite(materialize(history) if store.partitions() else history)
 
 
 def accept_lines(lines: DataFrame, quarantine: str, keep_incomplete: bool = False) -> DataFrame:

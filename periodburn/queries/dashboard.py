@@ -54,7 +54,7 @@ DASHBOARD_TABLES_SQL = _panels_sql(sql.SHOWN_HISTORY)
 def dashboard_from_csv(
     spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
 ) -> DataFrame:
-    """Publish the panels of the selected business from the archived comma-separated files."""
+    """Publish the panels of the selection from the archived comma-separated files."""
     folder = new_folder(spark, "dashboard")
     with scratch_space(spark) as scratch:
         files = f"{scratch}/files"
@@ -86,7 +86,7 @@ DIMENSION_VALUES_SQL = """
 def latest_snapshot_slice(
     spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
 ) -> DataFrame:
-    """The newest snapshot's rows of the selected business that have no booked premium."""
+    """The newest snapshot's rows of the selection that have no booked premium."""
     unbooked = replace(selection, premium_flags=("N",))
     return dashboard.latest_slice(_history(spark, data_dir), unbooked)
 
@@ -96,7 +96,7 @@ LATEST_SNAPSHOT_SLICE_SQL = f"{_LATEST_SQL} AND premium_flag = 'N'"
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS) -> DataFrame:
-    """Volume, processed percentage and last refresh of the selected business."""
+    """Volume, processed percentage and last refresh of the selection."""
     return dashboard.kpis(dashboard.latest_slice(_history(spark, data_dir), selection))
 
 
@@ -111,7 +111,7 @@ DASHBOARD_KPIS_SQL = f"""
 def status_breakdown(
     spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
 ) -> DataFrame:
-    """The selected business per status group in the newest snapshot."""
+    """The selection's volume per status group in the newest snapshot."""
     latest = dashboard.latest_slice(_history(spark, data_dir), selection)
     return dashboard.status_breakdown(latest)
 
@@ -124,7 +124,7 @@ STATUS_BREAKDOWN_SQL = f"""
 def pending_breakdown(
     spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS
 ) -> DataFrame:
-    """The unprocessed selected business per detailed status in the newest snapshot."""
+    """The selection's unprocessed volume per detailed status in the newest snapshot."""
     latest = dashboard.latest_slice(_history(spark, data_dir), selection)
     return dashboard.pending_breakdown(latest)
 
@@ -136,7 +136,7 @@ PENDING_BREAKDOWN_SQL = f"""
 
 
 def volume_series(spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS) -> DataFrame:
-    """The volume of the selected business in every snapshot."""
+    """The volume of the selection in every snapshot."""
     return dashboard.volume_series(dashboard.slice_history(_history(spark, data_dir), selection))
 
 
@@ -147,7 +147,7 @@ VOLUME_SERIES_SQL = f"""
 
 
 def burn_series(spark: SparkSession, data_dir: str, *, selection: Selection = MAIN_BUSINESS) -> DataFrame:
-    """The unprocessed share of the selected business in every snapshot."""
+    """The unprocessed share of the selection in every snapshot."""
     return dashboard.burn_series(dashboard.slice_history(_history(spark, data_dir), selection))
 
 

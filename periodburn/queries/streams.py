@@ -20,6 +20,7 @@ from periodburn.streaming.polls import PolledHistory, StalledProposals
 from periodburn.streaming.premiums import DistinctPayments, LifeFirstPremiums, NonlifeFirstPremiums
 from periodburn.streaming.replay import replay, split_by_time
 
+# Rows that became available before this time are the first delivery, and all others the second.
 RESTART_AT = datetime(2018, 5, 29, 10, 30)
 
 # The column that says when a row of each table became available.

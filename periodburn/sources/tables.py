@@ -66,9 +66,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 
 def table_exists(spark: SparkSession, location: str) -> bool:
-    if is_path(location):
-        return bool(Folder(spark, location).names())
-    return spark.catalog.tableExists(location)
+    return Folder(spark, location).exists() if is_path(location) else spark.catalog.tableExists(location)
 
 
 def replace_table(rows: DataFrame, location: str) -> DataFrame:

@@ -38,7 +38,8 @@ class PolledHistory(StreamJob):
     """One snapshot per office hour, from the last poll of that hour.
 
     A snapshot's vintages depend on its whole poll, so it cannot be built up file by file. Rows are
-    filed by hour instead, and each batch recomputes just the hours it touches.
+    filed by hour instead, and each batch recomputes just the hours it touches, with the premium table as
+    it is at that moment.
     """
 
     def __init__(

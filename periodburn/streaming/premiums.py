@@ -68,11 +68,12 @@ class LifeFirstPremiums(StreamJob):
         log = BatchLog(self.spark, f"{self.folder}/entries", LIFE_ENTRIES)
         earliest = [F.min(name).alias(name) for name in premiums.LEDGER_DATES]
         new = log.add(batch.groupBy("payment_id", "proposal_id").agg(*earliest), batch_id)
-        entries = log.read()
-        allocations = entries.where("proposal_id IS NOT NULL")
-        touched = restrict_to(allocations, new, "payment_id")
+        entries, is_payment = log.read(), F.isnull("proposal_id")
+        allocations = entries.where(~is_payment)
+        newly_paid = restrict_to(allocations, new.where(is_payment), "payment_id")
+        touched = newly_paid.union(new.where(~is_payment))
         theirs = compute_once(restrict_to(allocations, touched, "proposal_id"))
-        payments = restrict_to(entries.where("proposal_id IS NULL"), theirs, "payment_id")
+        payments = restrict_to(entries.where(is_payment), theirs, "payment_id")
         figures = (
             premiums.with_payment_dates(theirs, payments)
             .groupBy("proposal_id")

@@ -71,6 +71,14 @@ def test_an_export_starts_anew_and_an_append_leaves_earlier_files(spark, tmp_pat
     assert_same_rows(as_archive.select(HISTORY.names), expected)
 
 
+def test_an_import_may_read_from_the_history_it_replaces(spark, tmp_path):
+    rows = [history_row("06-13 09:00", 1), history_row("06-14 09:00", 2)]
+    history_upkeep.import_history(frame(spark, HISTORY, rows), str(tmp_path))
+    store = HistoryStore(spark, str(tmp_path))
+    history_upkeep.import_history(store.read().where("proposal_count = 2"), str(tmp_path))
+    assert_same_rows(store.read(), rows[1:])
+
+
 def test_a_merge_adds_whole_missing_snapshots_once(spark, tmp_path):
     path, stored = str(tmp_path / "history"), [history_row("06-14 09:00", 5)] * 2
     HistoryStore(spark, path).overwrite(frame(spark, HISTORY, stored))

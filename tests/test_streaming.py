@@ -119,6 +119,7 @@ def test_an_allocation_waits_for_its_payment_and_follows_corrections(spark, tmp_
         after_landing(job, "life_payments", payment(1, "2007-01-01", "06-30")),
         [("A", at("2007-01-01"), at("06-06"), at("06-07"), 1)],
     )
+    assert values(after_landing(job, "life_allocations", allocation(1, "C")), "proposal_id") == ["A", "C"]
 
 
 def test_a_running_job_picks_up_a_file_that_was_written_long_ago(spark, tmp_path):
