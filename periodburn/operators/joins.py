@@ -2,19 +2,17 @@
 
 Adaptive execution cannot split a join whose other side was just aggregated on the same key, which
 is the shape of nearly every join here. So hot keys are found from a sample and salted: their rows
-are spread over many tasks and only their few partners are copied. The sample decides where a row
-goes, never whether it is joined.
+are spread over as many tasks as their number calls for, and only their few partners are copied.
+The sample decides where a row goes, never whether it is joined.
 """
 
-from pyspark.sql import Column, DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodburn.sources.folders import materialize
 
-# Input below this many bytes fits one task whatever its keys, and is joined without a sample.
-SMALL_INPUT_SETTING = "spark.periodburn.skew.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 1024 * 1024
-
 # A key is hot from about this many rows.
 HOT_KEY_SETTING = "spark.periodburn.skew.hotKeyRows"
 HOT_KEY_ROWS = 100_000
@@ -22,43 +20,33 @@ HOT_KEY_ROWS = 100_000
 # Keys beyond the heaviest thousand hold under 0.1% of the rows each. They are joined unsalted,
 # in a plan that adaptive execution is able to split.
 MAX_HOT_KEYS = 1000
+
 SAMPLED_ROWS_PER_HOT_KEY = 50
 SALTS_PER_PARTITION = 4
+MAX_BROADCAST_ROWS = 1_000_000
 
-MAX_BROADCAST_KEYS = 1_000_000
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether everything the frame reads is known to be small. Unknown sizes count as large."""
-    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
-    return sum(sizes) < limit
 
-
-def compute_once(frame: DataFrame) -> DataFrame:
-    """Materialize a frame that is about to be read twice, unless computing it twice is cheaper."""
-    return frame if is_small(frame) else materialize(frame)
-
-
-def hot_keys(frame: DataFrame, key: str) -> list:
-    """The non-null keys worth salting; none if the input is too small for skew to matter."""
-    if is_small(frame):
-        return []
-    hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+def hot_keys(frame: DataFrame, key: str) -> dict:
+    """The non-null keys worth salting, each with the number of salts that its rows need."""
+    settings = frame.sparkSession.conf
+    hot_rows = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    max_salts = SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = frame.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
     heaviest = sampled.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(MAX_HOT_KEYS)]
+    return {
+        value: min(max_salts, ceil(2 * count / fraction / hot_rows))
+        for value, count in heaviest.take(MAX_HOT_KEYS)
+    }
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: dict) -> DataFrame:
     """Join with the result of ``hot_keys`` in hand. Null keys are spread as well."""
     keeps_null_keys = how in ("left", "left_anti")
-    if not (hot or keeps_null_keys) or is_small(rows):
+    if not (hot or keeps_null_keys):
         return rows.join(lookup, key, how)
-    spread, copied = _salt(rows, lookup, key, hot, "_salt")
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    spread, copied, salt = _salt(rows, lookup, key, hot)
+    return spread.join(copied, [key, salt], how).drop(salt)
 
 
 def join_lookup(
@@ -82,44 +70,50 @@ def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
     salts = []
     if hot_left:
-        left, right = _salt(left, right, key, hot_left, "_left_salt")
-        salts.append("_left_salt")
+        left, right, salt = _salt(left, right, key, hot_left)
+        salts.append(salt)
     if hot_right:
-        right, left = _salt(right, left, key, hot_right, "_right_salt")
-        salts.append("_right_salt")
+        right, left, salt = _salt(right, left, key, hot_right)
+        salts.append(salt)
     return left.join(right, [key, *salts]).drop(*salts)
 
 
-def restrict_to(
-    rows: DataFrame, keys: DataFrame, key: str, max_broadcast_keys: int = MAX_BROADCAST_KEYS
+def join_counted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """The rows whose key is among ``keys``, for picking one load's changes out of a large table.
+    """Join to a lookup of narrow rows that is usually small, but need not be.
 
-    The keys are counted first. Few are broadcast, which spares ``rows`` the shuffle; many are
+    The lookup is counted first. Few rows are broadcast, which spares ``rows`` the shuffle; many are
     joined like any other lookup.
     """
-    wanted = keys.select(key).distinct()
-    if is_small(rows):
-        return rows.join(wanted, key, "left_semi")
-    wanted = materialize(wanted)
-    if wanted.count() <= max_broadcast_keys:
-        return rows.join(F.broadcast(wanted), key, "left_semi")
-    return join_lookup(rows, wanted, key, "left_semi")
-
-
-def _salt(
-    rows: DataFrame, partners: DataFrame, key: str, hot: list, salt: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row one salt and each partner of a hot key all of them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = SALTS_PER_PARTITION * partitions
-    is_hot = F.col(key).isin(hot)
-    one = F.when(is_hot | F.isnull(key), _scatter(rows, salts)).otherwise(0)
-    every = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn(salt, one), partners.withColumn(salt, F.explode(every))
-
-
-def _scatter(rows: DataFrame, salts: int) -> Column:
-    # The partition number separates identical rows. Unlike a random number it does not depend on
-    # row order, so a task that is run again after a lost executor salts its rows the same way.
-    return F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
+    stored = materialize(lookup)
+    if stored.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(stored), key, how)
+    return join_lookup(rows, stored, key, how)
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among ``keys``, for picking a few keys' rows out of a large table."""
+    return join_counted(rows, keys.select(key).distinct(), key, "left_semi")
+
+
+def _salt(rows: DataFrame, partners: DataFrame, key: str, hot: dict) -> tuple[DataFrame, DataFrame, str]:
+    """Give each hot row one salt and each partner of a hot key all of them, in a new column.
+
+    The salt comes from the number of the partition that holds the row. That reads no column, so pruning
+    still works, and a task that is run again after a lost executor salts its rows the same way.
+    """
+    salt = "_salt"
+    while salt in map(str.lower, rows.columns + partners.columns):
+        salt += "_"
+    salts = F.lit(1)
+    if hot:
+        by_key = F.create_map(*(F.lit(entry) for pair in hot.items() for entry in pair))
+        salts = F.when(F.col(key).isin(list(hot)), F.element_at(by_key, F.col(key))).otherwise(1)
+    one = F.when(F.isnull(key), F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
+    return rows.withColumn(salt, one), partners.withColumn(salt, every), salt

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from periodburn import rules
 from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import is_life
-from periodburn.operators.joins import compute_once, join_lookup, join_many
+from periodburn.operators.joins import join_lookup, join_many
 from periodburn.operators.proposals import with_current_period, within_lookback
 from periodburn.sources.inputs import Ledgers
 from periodburn.sources.schemas import LIFE_PAYMENTS
 from periodburn.sources.tables import blank_to_null
+from periodburn.sources.folders import materialize
 
 LEDGER_DATES = ("paid_at", "received_at", "booked_at")
 
@@ -47,7 +48,7 @@ def eligible_life_payments(allocations: DataFrame, payments: DataFrame) -> DataF
     allocated = allocations.where(is_premium_allocation())
     pairs = join_many(
         allocated.select("payment_id", "proposal_id", "booked_at"),
-        compute_once(distinct_payments(payments.where(is_premium_payment()))),
+        materialize(distinct_payments(payments.where(is_premium_payment()))),
         "payment_id",
     )
     return pairs.select("payment_id", "proposal_id", *LIFE_PAYMENTS.names[1:], "booked_at")

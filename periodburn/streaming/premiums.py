@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodburn.operators import premiums
-from periodburn.operators.joins import compute_once, restrict_to
+from periodburn.operators.joins import restrict_to
 from periodburn.sources.partitioned import PartitionedTable, replace_by
 from periodburn.sources.schemas import LIFE_PAYMENTS, PREMIUM_DATES, TEXT, TIME, WHOLE, schema_of
 from periodburn.streaming.job import STATE_ON_DISK, BatchLog, StreamJob
+from periodburn.sources.folders import materialize
 
 CONTRACT_DATES = StructType(
     [*schema_of(contract_id=TEXT), *PREMIUM_DATES, *schema_of(posting_count=WHOLE)]
@@ -72,7 +73,7 @@ class LifeFirstPremiums(StreamJob):
         allocations = entries.where(~is_payment)
         newly_paid = restrict_to(allocations, new.where(is_payment), "payment_id")
         touched = newly_paid.union(new.where(~is_payment))
-        theirs = compute_once(restrict_to(allocations, touched, "proposal_id"))
+        theirs = materialize(restrict_to(allocations, touched, "proposal_id"))
         payments = restrict_to(entries.where(is_payment), theirs, "payment_id")
         figures = (
             premiums.with_payment_dates(theirs, payments)

@@ -13,7 +13,6 @@ from periodburn.sources.schemas import INPUT_TABLES
 
 # Settings that plan as for large input: nothing is broadcast for its size, and five rows make a key hot.
 AS_IF_LARGE = {
-    joins.SMALL_INPUT_SETTING: "0",
     joins.HOT_KEY_SETTING: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

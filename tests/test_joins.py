@@ -65,28 +65,26 @@ def test_a_key_that_is_hot_on_both_sides_still_gives_every_pair_once(spark, as_i
     assert_same_rows(joins.join_many(left, right, "key"), left.join(right, "key"))
 
 
-def test_a_sample_is_enough_to_find_the_hot_key(as_if_large, configure, skewed):
+def test_a_sample_finds_the_hot_key_and_sizes_its_salt(sixteen_tasks, configure, skewed):
     configure({joins.HOT_KEY_SETTING: "2000"})
-    assert joins.hot_keys(skewed, "key") == [0]
+    assert joins.hot_keys(skewed, "key") == {0: pytest.approx(2 * ROWS / 3 / 2000, abs=2)}
 
 
-def test_small_input_is_not_sampled(skewed):
-    assert joins.hot_keys(skewed, "key") == []
-
-
-def test_null_keys_are_spread_even_if_the_keys_came_from_a_small_table(
-    spark, sixteen_tasks, configure, skewed, lookup
-):
-    configure({joins.SMALL_INPUT_SETTING: "1000"})
+def test_null_keys_are_spread_even_if_the_keys_came_from_another_table(spark, sixteen_tasks, skewed, lookup):
     origin = spark.range(3).toDF("key")
     joined = joins.join_lookup(skewed.where("value > 0"), lookup, "key", keys_from=origin)
     assert largest_share(joined) < 1 / 8
 
 
+def test_a_column_named_like_the_salt_is_left_alone(as_if_large, skewed, lookup):
+    rows = skewed.withColumn("_salt", F.lit("mine"))
+    assert_same_rows(joins.join_lookup(rows, lookup, "key"), rows.join(lookup, "key", "left"))
+
+
 @pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
-def test_restricting_broadcasts_only_few_keys(spark, as_if_large, skewed, capsys, limit, broadcast):
-    keys = spark.range(100).selectExpr("id % 2 AS key")
-    restricted = joins.restrict_to(skewed, keys, "key", max_broadcast_keys=limit)
+def test_only_a_lookup_counted_as_small_is_broadcast(spark, as_if_large, skewed, capsys, limit, broadcast):
+    keys = spark.range(2).toDF("key")
+    restricted = joins.join_counted(skewed, keys, "key", "left_semi", max_broadcast_rows=limit)
     restricted.explain()
     assert ("Broadcast" in capsys.readouterr().out) == broadcast
     assert_same_rows(restricted, skewed.where("key < 2"))
