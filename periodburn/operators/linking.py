@@ -1,62 +1,27 @@
-"""Groups of proposals tied together by shared contracts or shared life payments.
+"""Groups of proposals tied together by shared contracts or shared life payments."""
 
-Groups are the connected components of a graph, found by repeated contraction: every task merges
-the nodes it can see into one, and the ties between merged nodes form the next, smaller graph. The
-number of passes grows with the logarithm of a group's size, not with the length of its chains.
-"""
-
-from math import ceil
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodburn.operators.components import connected_components
 from periodburn.operators.joins import join_lookup
 from periodburn.sources.folders import materialize
 
-EDGES_PER_TASK = 500_000
-
 
-def linked_groups(
-    links: DataFrame, allocations: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def linked_groups(links: DataFrame, allocations: DataFrame) -> DataFrame:
     """Per known proposal, the smallest id in its group and the group's size."""
     ties = _ties_to_hub(links, "contract_id").unionByName(_ties_to_hub(allocations, "payment_id"))
     ties = materialize(ties.distinct())
-    roots = connected_components(ties.where("node <> other"), edges_per_task)
-    members = materialize(
+    roots = connected_components(ties)
+    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
+    members = (
         ties.select("node")
         .distinct()
         .join(roots, "node", "left")
-        .selectExpr("node AS proposal_id", "coalesce(root, node) AS root")
+        .selectExpr("node AS proposal_id", "coalesce(root, node) AS group_id")
     )
-    groups = members.groupBy("root").agg(
-        F.min("proposal_id").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return join_lookup(members, groups, "root", "inner").drop("root")
-
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """For each end of the ``node``-``other`` edges, a ``root`` shared by its whole component."""
-    merges = []
-    while tasks := ceil(2 * edges.count() / edges_per_task):
-        local = materialize(_merge_within_tasks(edges, tasks, seed=len(merges)))
-        if tasks == 1:
-            merges.append(local)
-            break
-        # A node has at most one row per task, however many edges it has.
-        chosen = local.withColumn("chosen", F.min("root").over(Window.partitionBy("node")))
-        merges.append(local.groupBy("node").agg(F.min("root").alias("root")))
-        remaining = chosen.where("root <> chosen").selectExpr("root AS node", "chosen AS other")
-        edges = materialize(remaining.distinct())
-    if not merges:
-        return edges.selectExpr("node", "node AS root")
-    roots = merges.pop()
-    for merge in reversed(merges):
-        onward = join_lookup(merge, roots.selectExpr("node AS root", "root AS onward"), "root")
-        roots = materialize(onward.selectExpr("node", "coalesce(onward, root) AS root"))
-    return roots
+    sized = join_lookup(members, sizes, "group_id", keys_from=roots.selectExpr("root AS group_id"))
+    return sized.selectExpr("proposal_id", "group_id", "coalesce(group_size, 1) AS group_size")
 
 
 def _ties_to_hub(rows: DataFrame, shared_key: str) -> DataFrame:
@@ -64,33 +29,3 @@ def _ties_to_hub(rows: DataFrame, shared_key: str) -> DataFrame:
     members = rows.where("proposal_id IS NOT NULL").selectExpr("proposal_id AS node", shared_key)
     hubs = members.groupBy(shared_key).agg(F.min("node").alias("other"), F.max("node").alias("last"))
     return join_lookup(members, hubs.where("other <> last"), shared_key).select("node", "other")
-
-
-def _merge_within_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
-    """Per task and ``node`` it sees, the ``root`` of that node among the task's own edges.
-
-    Ranges keep a node with all its neighbours, yet cut a hub's edges into task-sized pieces.
-    The root is the node with the smallest hash, so neighbouring tasks tend to choose the same.
-    """
-
-    # Defined in here so that it travels to the executors by value.
-    def merge(batches):
-        pieces = list(batches)
-        if not pieces:
-            return
-        pairs = pd.concat(pieces)
-        codes, nodes = pd.factorize(np.concatenate([pairs["node"], pairs["other"]]))
-        by_hash = np.argsort(pd.util.hash_array(nodes, hash_key=f"{seed:016d}", categorize=False))
-        left, right = np.argsort(by_hash)[codes].reshape(2, -1)
-        parent = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(grandparent := parent[parent], parent):
-                parent = grandparent
-            apart = parent[left] != parent[right]
-            left, right = parent[left[apart]], parent[right[apart]]
-        yield pd.DataFrame({"node": nodes[by_hash], "root": nodes[by_hash[parent]]})
-
-    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    spread = both_ways.repartitionByRange(tasks, "node", "other")
-    return spread.mapInPandas(merge, "node string, root string")
