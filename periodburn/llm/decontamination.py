@@ -87,6 +87,12 @@ def find_contamination(
     return searched.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, with their own columns only."""
+    packed = docs.select(F.struct("*").alias("row"), "text")
+    return find_contamination(packed, benchmark, window_words).where("n_hit = 0").select("row.*")
+
+
 def _search(items: DataFrame, earlier: Column, window_words: int, shard_bytes: int) -> Column:
     """The finding of each text for one block of items, merged with the ``earlier`` findings."""
     block = items.sparkSession.sparkContext.broadcast(_windows(items.collect(), window_words))

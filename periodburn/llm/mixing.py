@@ -49,8 +49,8 @@ class Mix:
             F.coalesce(taken, F.lit(0)).alias("taken"),
         )
 
-    def draw(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each document once per ``epoch`` that takes it, the one at the cut shortened."""
+    def draw(self, docs: DataFrame, epoch_column: str | None = "epoch") -> DataFrame:
+        """The mixed corpus: each document once per epoch that takes it, the one at the cut shortened."""
         key, held, epoch = (spare_name(docs, stem) for stem in ("source_key", "cut", "pass"))
         cuts = self._cuts(self._sizes(docs)).toDF(key, held)
         worded = docs.where(text_or_empty().rlike(f"[^{BLANKS}]")).withColumn(key, _source_key())
@@ -65,7 +65,8 @@ class Mix:
         )
         is_cut = at_cut & (F.col(epoch) == cut["epochs"])
         text = F.when(is_cut, _first_words(F.col("text"), words_at_cut)).otherwise(F.col("text"))
-        return repeated.withColumns({"text": text, "epoch": F.col(epoch)}).drop(key, held, epoch)
+        numbered = {epoch_column: F.col(epoch)} if epoch_column else {}
+        return repeated.withColumns({"text": text, **numbered}).drop(key, held, epoch)
 
     def _draw(self) -> Column:
         return F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("long"))

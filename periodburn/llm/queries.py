@@ -15,6 +15,7 @@ from periodburn.llm.near_duplicates import find_near_duplicates
 from periodburn.llm.secret_scan import IDENTIFIER_WORDS, KNOWN_FORMS, common_identifier_words, find_secrets
 from periodburn.llm.sharding import assign_shards, document_size
 from periodburn.llm.surrogates import replace_personal_data
+from periodburn.llm.toxicity import TOXIC_FROM, train_toxicity
 
 SHARDS = 16
 SURROGATE_KEY_SETTING = "spark.periodburn.surrogates.secret"
@@ -83,6 +84,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read(spark, data_dir, "documents"), MinHash(shingle_words=2))
 
 
+def is_held_out() -> Column:
+    """A third of the ids, whose labels are kept for measuring the classifier."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that has not seen the held-out labels."""
+    docs = read(spark, data_dir, "documents")
+    model = train_toxicity(docs, read(spark, data_dir, "labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score(docs.text).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with surrogates in place of its personal data.
 
