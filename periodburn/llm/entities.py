@@ -24,13 +24,13 @@ _IDENTIFIERS = {
     "ipv4": (r"\.\d+\.", r"(?<!\w)(?<!\d\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\w|\.\d)"),
     "card": (
         r"\d{4}",
-        r"(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w|\.\d)",
+        r"(?<![\w+])(?<!\d\.)(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{5}))(?!\w|\.\d)",
     ),
     "ssn": (r"-\d\d-", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?!\w|-\d)"),
     "phone": (
         r"\d\d",
         r"(?<![\w+])(?:\+(?:[17]|\d\d)[ .-]?|(?=\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}))"
-        r"(\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}|\(?\d(?:[ .()-]{0,2}\d){6,12})(?!\w)",
+        r"(\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}|\(?\d(?:[ .()-]{0,2}\d){6,11})(?!\w|[.:-]\d)",
     ),
 }
 _ANY_SIGN = re.compile(r"[\d@]")
@@ -45,7 +45,7 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str, given_names: Container[str]) -> list[Mention]:
-    """The mentions in order; of overlapping ones, that of the most specific kind."""
+    """The mentions in order; a name inside an identifier is part of that."""
     taken, mentions = bytearray(len(text)), []
     for mention in [*_identifiers(text), *_names(text, given_names)]:
         if not any(taken[mention.start : mention.end]):
@@ -66,12 +66,29 @@ def iban_remainder(account: str) -> int:
 
 
 def _identifiers(text: str) -> Iterator[Mention]:
+    """From left to right, so that the end of one number is never taken for the start of another."""
     if not _ANY_SIGN.search(text):
         return
-    for kind, (sign, pattern) in _IDENTIFIERS.items():
-        if re.search(sign, text):
-            matches = re.finditer(pattern, text)
-            yield from (Mention(*match.span(1), kind) for match in matches if _is_valid(kind, match[1]))
+    kinds = [kind for kind, (sign, _) in _IDENTIFIERS.items() if re.search(sign, text)]
+    upcoming = [_next_identifier(text, kind, 0) for kind in kinds]
+    while upcoming := [each for each in upcoming if each]:
+        first = min(upcoming, key=lambda each: each.start)
+        yield first
+        upcoming = [
+            each if each.start >= first.end else _next_identifier(text, each.kind, first.end)
+            for each in upcoming
+        ]
+
+
+def _next_identifier(text: str, kind: str, position: int) -> Mention | None:
+    for match in re.compile(_IDENTIFIERS[kind][1]).finditer(text, position):
+        value = match[1]
+        # The last groups of an apparent account number may be words that follow it.
+        while kind == "iban" and value.count(" ") > 3 and not _is_valid(kind, value):
+            value = value.rpartition(" ")[0]
+        if _is_valid(kind, value):
+            return Mention(match.start(1), match.start(1) + len(value), kind)
+    return None
 
 
 def _is_valid(kind: str, value: str) -> bool:
