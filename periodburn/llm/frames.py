@@ -3,13 +3,18 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from periodburn.session import set_defaults
+
 # White space as a character class, for Spark's regular expressions.
 BLANKS = r"\x20\x09-\x0D"
 
+# A batch of texts is held by the JVM, by Arrow and by Python at once, all outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 
 def spare_name(frame: DataFrame, stem: str) -> str:
     """A name for a working column that the frame does not use."""
@@ -37,7 +42,11 @@ def with_fields(frame: DataFrame, result: Column) -> DataFrame:
 
 
 def batch_udf(function: Callable[..., pa.Array], result_type: pa.DataType) -> Callable[..., Column]:
-    """A column function that maps Arrow arrays to one Arrow array of the same length."""
+    """A column function that maps Arrow arrays to one Arrow array of the same length.
+
+    A session that leaves the size of Arrow batches open is given ``SMALL_BATCHES``.
+    """
+    set_defaults(SparkSession.active(), SMALL_BATCHES)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
         return function(*columns)
