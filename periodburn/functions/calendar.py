@@ -12,11 +12,6 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from periodburn.functions.times import day_literal
-
-# Longer CASE chains outgrow what the JVM compiles; beyond this a day is looked up by its offset.
-MAX_CASE_STEPS = 32
-
 
 @dataclass(frozen=True)
 class DaySteps:
@@ -46,10 +41,7 @@ class DaySteps:
 
     def of(self, column: str) -> Column:
         """The value for the day of a time column; the whole cut-off day counts."""
-        if not self.values:
-            return day_literal(None)
-        short = len(self.values) <= MAX_CASE_STEPS
-        return F.expr(self._by_comparison(column) if short else self._by_offset(column))
+        return F.expr(self._search(column, 0, len(self.values)))
 
     def same_as(self, column: str, day: date) -> Column:
         """Whether a time column gets the value of ``day``, as a range that a scan can skip by."""
@@ -61,19 +53,13 @@ class DaySteps:
             bounds.append(f"`{column}` > {_end_of(self.last_days[step - 1])}")
         return F.expr(" AND ".join(bounds))
 
-    def _by_comparison(self, column: str) -> str:
-        branches = (
-            f"WHEN `{column}` <= {_end_of(day)} THEN DATE '{value}'"
-            for day, value in zip(self.last_days, self.values)
-        )
-        return f"CASE {' '.join(branches)} END"
-
-    def _by_offset(self, column: str) -> str:
-        days = self.last_days
-        lengths = [1, *((day - previous).days for previous, day in zip(days, days[1:]))]
-        runs = (f"array_repeat(DATE '{value}', {n})" for value, n in zip(self.values, lengths))
-        offset = f"datediff(`{column}`, DATE '{days[0]}')"
-        return f"get(concat({', '.join(runs)}), if({offset} < 0, 0, {offset}))"
+    def _search(self, column: str, first: int, last: int) -> str:
+        """A balanced tree of comparisons that picks one of these steps. A null ends past the last."""
+        if first == last:
+            return f"DATE '{self.values[first]}'" if first < len(self.values) else "CAST(NULL AS DATE)"
+        middle = (first + last) // 2
+        earlier, later = self._search(column, first, middle), self._search(column, middle + 1, last)
+        return f"if(`{column}` <= {_end_of(self.last_days[middle])}, {earlier}, {later})"
 
 
 @dataclass(frozen=True)

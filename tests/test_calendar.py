@@ -1,13 +1,14 @@
 """Periods and closing scope."""
 
 from datetime import date, datetime, time, timedelta
+from itertools import accumulate
 from random import Random
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from periodburn.functions.calendar import MAX_CASE_STEPS, DaySteps
+from periodburn.functions.calendar import DaySteps
 from periodburn.operators import proposals
 from periodburn.sources.schemas import TIME, schema_of
 from tests.building import CALENDAR, JULY, JUNE, MAY, TODAY, day, frame, make_sources, proposal, values
@@ -31,7 +32,6 @@ def test_rows_get_that_minimum_under_calendars_of_any_length(spark, months):
     periods = [start + timedelta(days=30 * n) for n in range(months)]
     cutoffs = [(period + timedelta(days=random.randrange(50)), period) for period in periods]
     steps = DaySteps.smallest_ahead(cutoffs)
-    assert (len(steps.values) > MAX_CASE_STEPS) == (months == 600)
     days = [cutoff + timedelta(days=n) for cutoff, _ in cutoffs for n in (0, 1)] + [date(1990, 1, 1)]
     moments = [datetime.combine(one, clock) for one in days for clock in (time.min, time.max)]
     rows = frame(spark, schema_of(moment=TIME), [(moment,) for moment in [*moments, None]])
@@ -49,6 +49,16 @@ def test_an_open_ended_last_cutoff_is_accepted(spark):
     assert values(dated, "arrival_period") == [day("08-01")]
 
 
+def test_a_long_calendar_with_an_open_end_costs_a_few_comparisons_per_row(spark):
+    periods = [date(2010 + n // 12, n % 12 + 1, 1) for n in range(120)]
+    cutoffs = [(period.replace(day=20), period) for period in periods[:-1]] + [(date.max, periods[-1])]
+    lookup = DaySteps.smallest_ahead(cutoffs).of("moment")
+    nesting = accumulate({"(": 1, ")": -1}.get(char, 0) for char in str(lookup))
+    assert max(nesting) <= 10 and "array" not in str(lookup)
+    rows = frame(spark, schema_of(moment=TIME), [(datetime(2018, 6, 21),), (datetime(9000, 1, 1),)])
+    assert values(rows.select(lookup.alias("period")), "period") == [JULY, periods[-1]]
+
+
 def test_the_current_period_lasts_through_its_dispatch_cutoff(spark):
     current = make_sources(spark).calendar.current_period
     assert [current.on(day(text)) for text in ("06-20", "06-21", "07-20")] == [JUNE, JULY, None]
