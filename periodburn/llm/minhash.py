@@ -48,10 +48,8 @@ class MinHash:
         differ, n = (1 - self.percent / 100) * (1 - 0.5**self.kept_bits), self.minima
         if not differ:
             return 1.0
-        chances = (
-            exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(1 - differ) + (n - k) * log(differ))
-            for k in range(n + 1)
-        )
+        ways = (lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) for k in range(n + 1))
+        chances = (exp(each + k * log(1 - differ) + (n - k) * log(differ)) for k, each in enumerate(ways))
         return self._corrected(sum(tail <= self.miss_chance for tail in accumulate(chances)))
 
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -96,7 +94,8 @@ class MinHash:
         )
         agreeing = np.full((len(signatures), len(others)), self.minima, np.int32)
         for own, theirs in zip(left, right):
-            agreeing -= np.bitwise_count(np.bitwise_or.reduce(own.copy()[:, :, None] ^ theirs.copy()[:, None]))
+            differing = np.ascontiguousarray(own)[:, :, None] ^ np.ascontiguousarray(theirs)[:, None]
+            agreeing -= np.bitwise_count(np.bitwise_or.reduce(differing))
         return self._corrected(agreeing)
 
     def is_link(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:

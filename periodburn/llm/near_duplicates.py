@@ -108,7 +108,7 @@ def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """Each ``doc_id`` in each ``bucket`` of several, with the bucket's ``size`` and least id as ``anchor``."""
+    """Each ``doc_id`` in each shared ``bucket``, with the bucket's ``size`` and least id as ``anchor``."""
     entries = originals.select("doc_id", "digest", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),

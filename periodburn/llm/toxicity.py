@@ -63,8 +63,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` and from ``labels``, with ``doc_id`` and ``toxic`` as 0 or 1.
 
-    The model is fitted on a hash-random sample of at most ``max_examples_per_class`` documents, whole, in which
-    equal texts count once. Only their ``features`` chosen columns are collected.
+    The model is fitted on a hash-random sample of at most ``max_examples_per_class`` whole documents, in
+    which equal texts count once. Only their ``features`` chosen columns are collected.
 
     Other labels, and rows without an id or a partner, are ignored. An id with both labels is toxic. A null
     text is empty. Without examples of both classes the model scores every text 0.5.

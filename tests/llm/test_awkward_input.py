@@ -60,7 +60,8 @@ def check(spark, data_dir, name):
     clashing = apply(docs.withColumns(dict.fromkeys(WORKING_NAMES + RESULT_NAMES, F.lit("mine"))))
     others = [column for column in clashing.columns if column not in plain.columns]
     assert name in ("allotment", "components") or set(WORKING_NAMES) <= set(others)
-    assert_same_rows(clashing.select(*plain.columns, *others), [(*row, *["mine"] * len(others)) for row in rows])
+    expected = [(*row, *["mine"] * len(others)) for row in rows]
+    assert_same_rows(clashing.select(*plain.columns, *others), expected)
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,7 @@ def test_texts_and_roles_full_of_control_strings_read_back_exactly(spark, templa
         return "".join(random.choices(pieces, k=random.randrange(8)))
 
     turns = {
-        key: [(random.choice(["user", "assistant", hostile()]), hostile()) for _ in range(random.randint(1, 9))]
+        key: [(random.choice(["user", "assistant", hostile()]), hostile()) for _ in range(1 + key % 9)]
         for key in range(150)
     }
     rows = [(key, number, *turn) for key, own in turns.items() for number, turn in enumerate(own)]

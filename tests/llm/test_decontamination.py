@@ -16,6 +16,7 @@ from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, benchmark, documents, in_order, words
 
 SYMBOLS = st.integers(1, 5)
+PHRASES = st.lists(SYMBOLS, min_size=1, max_size=4)
 
 
 def words_of(text):
@@ -30,7 +31,7 @@ def test_words_are_split_as_a_pattern_would(texts):
     assert [found[a:b] for a, b in zip(split.firsts, split.firsts[1:])] == list(map(words_of, texts))
 
 
-@given(st.lists(SYMBOLS, max_size=200), st.lists(st.lists(SYMBOLS, min_size=1, max_size=4)), st.integers(1, 40))
+@given(st.lists(SYMBOLS, max_size=200), st.lists(PHRASES), st.integers(1, 40))
 @settings(deadline=None)
 def test_the_index_locates_every_occurrence(sequence, phrases, sample_every):
     sequence = [*sequence, 5]
@@ -60,10 +61,12 @@ def by_scanning(text, items, width):
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300, "block_bytes": 150}], ids=["whole", "in pieces"])
 def test_findings_equal_a_scan_however_shards_and_blocks_are_cut(spark, sizes):
     random = Random(1)
-    texts = [" ".join(words(random, random.randrange(120), 5)) for _ in range(60)] + ODD_TEXTS + ["w1 " * 5000]
+    texts = [" ".join(words(random, random.randrange(120), 5)) for _ in range(60)]
+    texts += [*ODD_TEXTS, "w1 " * 5000]
     items = [", ".join(words(random, random.randrange(3, 9), 6)) for _ in range(12)] + ODD_TEXTS + ["W1 " * 7]
     found = find_contamination(documents(spark, texts * 2), benchmark(spark, items), window_words=4, **sizes)
-    assert in_order(found, "n_words", "n_hit", "item_ids") == [by_scanning(text, items, 4) for text in texts] * 2
+    expected = [by_scanning(text, items, 4) for text in texts]
+    assert in_order(found, "n_words", "n_hit", "item_ids") == expected * 2
 
 
 def test_spans_are_merged_counted_in_code_points_and_cut(spark):

@@ -11,7 +11,8 @@ FOOTER = "Shared footer é"
 
 
 def test_the_first_document_keeps_a_shared_line_and_the_others_lose_every_copy(spark):
-    texts = [f"{FOOTER}\nshort\n{FOOTER}", f"\tSHARED FOOTER é\r\nshort\n\n{FOOTER}", "SHARED FOOTER É", FOOTER, None]
+    texts = [f"{FOOTER}\nshort\n{FOOTER}", f"\tSHARED FOOTER é\r\nshort\n\n{FOOTER}"]
+    texts += ["SHARED FOOTER É", FOOTER, None]
     assert in_order(drop_shared_lines(documents(spark, texts)), "text", "n_lines", "n_dropped") == [
         (texts[0], 3, 0),
         ("short\n", 4, 2),

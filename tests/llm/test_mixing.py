@@ -45,7 +45,7 @@ def test_each_source_gives_its_target_to_the_word(corpus):
     weights = {"Zed": 1, "big": 2, "small": 3, "wordless": 1, "é": 2, None: 3}
     for source, target in targets_by_resharing(sizes, weights).items():
         own = [row for row in rows if row.source == source]
-        assert [(row.source_size, row.target) for row in own] == [(sizes[source], pytest.approx(target))] * len(own)
+        assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in own)
         assert sum(row.taken for row in own) == round(target)
         epochs = [row.taken / row.size for row in own if row.size]
         assert sum(share % 1 > 0 for share in epochs) <= 1

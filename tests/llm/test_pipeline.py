@@ -15,7 +15,8 @@ def test_planted_cases_go_and_clean_documents_are_mixed_and_sharded(spark, tmp_p
     # Made up for the test: a nonsense word stands in for an insult.
     toxic = [" ".join(words(random, 95, vocabulary=300) + ["grobnik"] * 5) for _ in range(60)]
     question = " ".join(words(random, 15))
-    planted = [clean[0], clean[1] + " appended", f"{' '.join(words(random, 50))} {question.upper()}", None, ""]
+    quoting = " ".join([*words(random, 50), question.upper()])
+    planted = [clean[0], clean[1] + " appended", quoting, None, ""]
     texts = clean + toxic + planted
     docs = documents(spark, texts, sources=["books" if n % 2 else "web" for n in range(len(texts))])
     docs.withColumn("n_chars", F.length("text")).write.parquet(f"{tmp_path}/documents.parquet")

@@ -10,7 +10,12 @@ from periodburn.llm.secret_scan import IDENTIFIER_WORDS, common_identifier_words
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
 
 RANDOM_KEY = "q7Zk2VxP9mLw4RtY8bNc3HsJ"
-CODE = "def connect(settings):\n    client = Client(settings.endpoint)\n    client.authorize({})\n    return client"
+CODE = """
+def connect(settings):
+    client = Client(settings.endpoint)
+    client.authorize({})
+    return client
+"""
 
 
 def known_spans(text):
@@ -28,14 +33,15 @@ def novel_counts(spark, texts, *arguments):
 
 def test_the_report_lists_the_known_forms_as_plain_matching_does(spark, tmp_path):
     random = Random(1)
-    pieces = ["Token", "api_KEY", "ſecret", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "\n", "🙂", "AKIA", "abc"]
-    pieces += ["TESTTEST0000", "0123456789ab", "passwd='"]
+    pieces = ["Token", "api_KEY", "ſecret", "to\N{KELVIN SIGN}en", "=", ": ", '"', " ", "\n", "🙂"]
+    pieces += ["AKIA", "abc", "TESTTEST0000", "0123456789ab", "passwd='"]
     texts = ["".join(random.choices(pieces, k=30)) for _ in range(400)] + ODD_TEXTS
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     columns = ["n_assign", "n_access", "n_hex", "base_sha256", "spans"]
-    for text, (*counts, digest, spans) in zip(texts, in_order(queries.secret_spans(spark, tmp_path), *columns)):
+    report = in_order(queries.secret_spans(spark, tmp_path), *columns)
+    for text, (*counts, digest, spans) in zip(texts, report, strict=True):
         listed = [":".join(map(str, span)) for span in known_spans(text or "")]
-        assert counts == [sum(span.startswith(kind) for span in listed) for kind in ("assign", "access", "hex")]
+        assert counts == [sum(kind in span for span in listed) for kind in ("assign", "access", "hex")]
         assert digest == sha256(",".join(listed).encode()).hexdigest()
         assert [span for span in spans.split(",") if span and not span.startswith("novel")] == listed
 
@@ -74,4 +80,5 @@ def test_a_corpus_teaches_the_dictionary_its_own_names_but_not_an_often_leaked_s
 
 def test_overlapping_secrets_are_masked_once(spark):
     docs = documents(spark, [f"é token='{'ab12' * 8}x', bearer {RANDOM_KEY}.", "clean", None])
-    assert in_order(find_secrets(docs), "redacted_text") == ["é token='[SECRET]', bearer [SECRET].", "clean", None]
+    redacted = in_order(find_secrets(docs), "redacted_text")
+    assert redacted == ["é token='[SECRET]', bearer [SECRET].", "clean", None]

@@ -37,21 +37,28 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_partition_allows(spark,
     texts = [f"{number}" + "é" * int(random.lognormvariate(3, 1.3)) for number in range(count)]
     texts += random.choices(texts, k=count // 3) + ODD_TEXTS
     order = F.expr("xxhash64(0, coalesce(text, '')) AS position")
-    rows = sorted(assign_shards(documents(spark, texts), shards).select(order, "shard", "slot", "text").collect())
+    assigned = assign_shards(documents(spark, texts), shards)
+    rows = sorted(assigned.select(order, "shard", "slot", "text").collect())
 
     groups, slots = Counter(), defaultdict(list)
     for row in rows:
         groups[row.position, row.shard] += len((row.text or "").encode()) + 1
         slots[row.shard].append(row.slot)
     assert len(rows) == len(texts) and len(groups) == len({text or "" for text in texts})
-    assert [row.shard for row in rows] == sorted(row.shard for row in rows) and set(slots) <= set(range(shards))
+    assert [row.shard for row in rows] == sorted(row.shard for row in rows)
+    assert set(slots) <= set(range(shards))
     assert all(sorted(own) == list(range(len(own))) for own in slots.values())
     assert max(shard_sizes(rows).values()) == least_capacity(groups.values(), shards)
 
 
 def test_a_huge_group_fills_one_shard_and_few_groups_are_fetched_to_balance_the_rest(spark, monkeypatch):
     fetched, add = [], sharding._SeenGroups.add
-    monkeypatch.setattr(sharding._SeenGroups, "add", lambda seen, rows: fetched.extend(rows) or add(seen, rows))
+
+    def note_then_add(seen, groups):
+        fetched.extend(groups)
+        add(seen, groups)
+
+    monkeypatch.setattr(sharding._SeenGroups, "add", note_then_add)
     docs = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'same!', string(id)) AS text")
     *others, largest = sorted(shard_sizes(assign_shards(docs, 8).collect()).values())
     assert largest == 20_000 * 6 and len(others) == 7 and others[1] > 0.7 * others[-1]

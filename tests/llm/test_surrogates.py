@@ -4,7 +4,6 @@ import ipaddress
 import re
 import unicodedata
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -56,12 +55,14 @@ def test_identifiers_keep_their_kind_script_and_format(spark):
 def test_identifiers_that_follow_each_other_are_all_replaced(spark):
     pairs = [(one, other) for one in IDENTIFIERS for other in IDENTIFIERS]
     alone = dict(zip(IDENTIFIERS, rewritten(spark, list(IDENTIFIERS))))
-    assert rewritten(spark, [" ".join(pair) for pair in pairs]) == [f"{alone[a]} {alone[b]}" for a, b in pairs]
+    together = rewritten(spark, [" ".join(pair) for pair in pairs])
+    assert together == [f"{alone[one]} {alone[other]}" for one, other in pairs]
 
 
 def test_names_keep_gender_and_script_and_later_mentions_follow(spark):
     english, russian = rewritten(
-        spark, ["Mary Roe met John Roe and Mrs. Zelda Poe. Ms Roe left; Mary stayed.", "Анна Петрова, Иван Петров"]
+        spark,
+        ["Mary Roe met John Roe and Mrs. Zelda Poe. Ms Roe left; Mary stayed.", "Анна Петрова, Иван Петров"],
     )
     pattern = r"(\w+) (\w+) met (\w+) \2 and Mrs\. (\w+) (\w+)\. Ms \2 left; \1 stayed\."
     mary, roe, john, zelda, poe = re.fullmatch(pattern, english).groups()

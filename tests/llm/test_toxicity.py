@@ -81,5 +81,6 @@ def test_held_out_labels_do_not_reach_any_score(spark, small_dir, tmp_path):
     truth = queries.read(spark, small_dir, "labels")
     truth.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     queries.read(spark, small_dir, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    scores, again = (in_order(queries.toxicity_scores(spark, folder), "score") for folder in (small_dir, tmp_path))
+    scores = in_order(queries.toxicity_scores(spark, small_dir), "score")
+    again = in_order(queries.toxicity_scores(spark, str(tmp_path)), "score")
     assert scores == again
