@@ -34,6 +34,7 @@ _FINGERPRINT = pa.struct(
     {"n_chars": pa.int64(), "fingerprint": pa.string(), "comparisons": pa.list_(_COMPARISON)}
 )
 _LOW_31_BITS = (1 << 31) - 1
+_PIECE_CHARS = 1 << 13
 
 
 def fingerprint_documents(docs: DataFrame, *others: str, base: int = DEFAULT_BASE) -> DataFrame:
@@ -90,11 +91,14 @@ class PrefixHashes:
     """Entry i is the sum of (code point + 1) * base^position over the first i code points."""
 
     def __init__(self, text: str, powers: Powers):
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4") + np.uint64(1)
-        terms = _times(powers.first(len(codes)), codes)
         self._powers = powers
-        self._prefixes = np.zeros(len(codes) + 1, np.uint64)
-        self._prefixes[1:] = _fold(_shift_31((terms >> 31).cumsum()) + (terms & _LOW_31_BITS).cumsum())
+        self._prefixes = np.zeros(len(text) + 1, np.uint64)
+        for start in range(0, len(text), _PIECE_CHARS):
+            end = min(start + _PIECE_CHARS, len(text))
+            codes = np.frombuffer(text[start:end].encode("utf-32-le"), "<u4") + np.uint64(1)
+            terms = _times(powers.first(end)[start:], codes)
+            sums = _shift_31((terms >> 31).cumsum()) + (terms & _LOW_31_BITS).cumsum()
+            self._prefixes[start + 1 : end + 1] = _fold(sums + self._prefixes[start])
 
     def __len__(self) -> int:
         return len(self._prefixes) - 1

@@ -23,6 +23,7 @@ from periodburn.sources.folders import materialize, scratch_space
 TOXIC_FROM = 0.7
 SHORTEST_GRAM, LONGEST_GRAM = 3, 7
 HASH_BITS = 22
+PIECE_CHARS = 1 << 16
 
 # Counts are divided by ((letters + padding) / unit) ** damping: nearly a rate, yet long texts weigh more.
 _LENGTH_PADDING, _LENGTH_UNIT, _LENGTH_DAMPING = 200, 1000, 0.75
@@ -47,8 +48,8 @@ class ToxicityModel:
         table = _spread_once(self.grams, self.weights.astype(np.float32))
 
         def on_text(whole: str) -> float:
-            grams, scale = _hashed_grams(whole)
-            return _sigmoid(table().take(grams).sum(dtype=np.float64) * scale + self.bias)
+            sums, scale = _reduce_grams(whole, lambda grams: table().take(grams).sum(dtype=np.float64))
+            return _sigmoid(sum(sums) * scale + self.bias)
 
         return each_text(on_text, pa.float64())(text.cast("string"))
 
@@ -91,21 +92,27 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
     return docs.where(model.score(F.col("text")) < threshold)
 
 
-def _hashed_grams(text: str) -> tuple[np.ndarray, float]:
-    """The hash of every n-gram that has no blank inside, and what one occurrence counts for."""
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4")
-    in_word = ~_SEPARATES.take(codes, mode="clip")
-    codes = np.where(in_word, codes, _BLANK)
-    multiplier = np.uint32(0x9E37_79B1)
-    hashes, unbroken, found = codes * multiplier, np.ones(len(codes) - 1, bool), []
-    for length in range(2, LONGEST_GRAM + 1):
-        hashes = ((hashes ^ hashes >> 15)[:-1] + codes[length - 1 :]) * multiplier
-        if length > 2:
-            unbroken = unbroken[:-1] & in_word[length - 2 : -1]
-        if length >= SHORTEST_GRAM:
-            found.append(hashes.compress(unbroken))
-    scale = ((np.count_nonzero(in_word) + _LENGTH_PADDING) / _LENGTH_UNIT) ** -_LENGTH_DAMPING
-    return np.concatenate(found) >> (32 - HASH_BITS), scale
+def _reduce_grams(text: str, reduce: Callable[[np.ndarray], object]) -> tuple[list, float]:
+    """``reduce`` of the hashed n-grams of each piece of a text, and what one occurrence counts for.
+
+    An n-gram belongs to the piece in which it starts. Those with a blank inside are left out.
+    """
+    padded, multiplier = f" {text.lower()} ", np.uint32(0x9E37_79B1)
+    reduced, letters = [], 0
+    for start in range(0, len(padded), PIECE_CHARS):
+        codes = np.frombuffer(padded[start : start + PIECE_CHARS + LONGEST_GRAM].encode("utf-32-le"), "<u4")
+        in_word = ~_SEPARATES.take(codes, mode="clip")
+        codes = np.where(in_word, codes, _BLANK)
+        hashes, unbroken, found = codes * multiplier, np.ones(len(codes) - 1, bool), []
+        for length in range(2, LONGEST_GRAM + 1):
+            hashes = ((hashes ^ hashes >> 15)[:-1] + codes[length - 1 :]) * multiplier
+            if length > 2:
+                unbroken = unbroken[:-1] & in_word[length - 2 : -1]
+            if length >= SHORTEST_GRAM:
+                found.append(hashes[:PIECE_CHARS].compress(unbroken[:PIECE_CHARS]))
+        reduced.append(reduce(np.concatenate(found) >> (32 - HASH_BITS)))
+        letters += np.count_nonzero(in_word[:PIECE_CHARS])
+    return reduced, ((letters + _LENGTH_PADDING) / _LENGTH_UNIT) ** -_LENGTH_DAMPING
 
 
 def _log_count_ratios(examples: DataFrame, features: int, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
@@ -115,8 +122,9 @@ def _log_count_ratios(examples: DataFrame, features: int, smoothing: float) -> t
         sums = np.zeros((3, 1 << HASH_BITS), np.int64)
         for batch in batches:
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].cast(pa.large_binary())):
-                every, scale = _hashed_grams(text.as_py().decode(errors="replace"))
-                grams, counts = np.unique(every, return_counts=True)
+                pieces, scale = _reduce_grams(text.as_py().decode(errors="replace"), np.unique_counts)
+                grams, places = np.unique_inverse(np.concatenate([piece.values for piece in pieces]))
+                counts = np.bincount(places, np.concatenate([piece.counts for piece in pieces]))
                 sums[toxic][grams] += (counts * scale * _FIXED_POINT).astype(np.int64)
                 sums[2][grams] += np.ceil((counts * scale) ** 2 * _FIXED_POINT).astype(np.int64)
         seen = np.flatnonzero(sums[2])
@@ -140,8 +148,8 @@ def _vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> pa.T
     places = _spread_once(grams, np.arange(1, len(grams) + 1, dtype=np.int32))
 
     def on_text(text: str) -> tuple:
-        every, scale = _hashed_grams(text)
-        counts = np.bincount(places().take(every))[1:]
+        pieces, scale = _reduce_grams(text, lambda own: np.bincount(places().take(own), None, len(grams) + 1))
+        counts = sum(pieces)[1:]
         columns = np.flatnonzero(counts).astype(np.int32)
         return columns, (counts[columns] * scale * ratios[columns]).astype(np.float32)
 

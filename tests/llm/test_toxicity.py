@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from periodburn.llm import queries
+from periodburn.llm import queries, toxicity
 from periodburn.llm.toxicity import TOXIC_FROM, drop_toxic, train_toxicity
 from tests.llm.corpus import documents, in_order, labels, words
 
@@ -52,6 +52,16 @@ def test_the_end_of_a_long_text_counts_as_much_as_its_start(spark, model):
     assert without < first == pytest.approx(last)
 
 
+def test_the_pieces_in_which_a_text_is_read_do_not_change_its_features(monkeypatch):
+    def features():
+        pieces, scale = toxicity._reduce_grams(text_of(Random(4), True), list)
+        return sorted(sum(pieces, [])), scale
+
+    whole = features()
+    monkeypatch.setattr(toxicity, "PIECE_CHARS", 5)
+    assert features() == whole
+
+
 def test_null_and_empty_texts_score_alike_and_low(spark, model):
     null, empty = scores_of(spark, model, [None, ""])
     assert 0 < null == empty < 0.5
