@@ -24,9 +24,9 @@ class Mix:
     None gives more than ``max_epochs`` times its size; what it cannot give is shared among the others.
 
     A null source is a source like any other. A source whose weight is missing, null or not positive gives
-    nothing, and repeated weights add up. Null and blank texts have no words and are never taken. Rows of a
-    source that share an id, or have none, are drawn together; if the cut falls on them, they share the words
-    that are left by size, rounded down.
+    nothing, and repeated weights add up. Null and blank texts have no words and are never taken. Ids may be
+    null or repeat. Rows of a source that are equal in id and text are drawn together; if the cut falls on
+    them, they share the words that are left, rounded down.
     """
 
     weights: DataFrame
@@ -51,25 +51,26 @@ class Mix:
 
     def draw(self, docs: DataFrame, epoch_column: str | None = "epoch") -> DataFrame:
         """The mixed corpus: each document once per epoch that takes it, the one at the cut shortened."""
-        key, held, epoch = (spare_name(docs, stem) for stem in ("source_key", "cut", "pass"))
+        key, held, drawn, epoch = (spare_name(docs, stem) for stem in ("source_key", "cut", "draw", "pass"))
         cuts = self._cuts(self._sizes(docs)).toDF(key, held)
-        worded = docs.where(text_or_empty().rlike(f"[^{BLANKS}]")).withColumn(key, _source_key())
-        cut, draw = F.col(held), self._draw()
+        worded = docs.where(text_or_empty().rlike(f"[^{BLANKS}]"))
+        keyed = worded.withColumns({key: _source_key(), drawn: self._draw()})
+        cut, draw = F.col(held), F.col(drawn)
 
         at_cut = draw == cut["draw"]
         words_at_cut = _last_epoch_words(cut, draw, count_words(text_or_empty()))
         once_more = (draw < cut["draw"]) | (at_cut & (words_at_cut > 0))
         epochs = cut["epochs"] + once_more.cast("long")
-        repeated = join_counted(worded, cuts, key, "inner").withColumn(
+        repeated = join_counted(keyed, cuts, key, "inner").withColumn(
             epoch, F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1)))
         )
         is_cut = at_cut & (F.col(epoch) == cut["epochs"])
         text = F.when(is_cut, _first_words(F.col("text"), words_at_cut)).otherwise(F.col("text"))
         numbered = {epoch_column: F.col(epoch)} if epoch_column else {}
-        return repeated.withColumns({"text": text, **numbered}).drop(key, held, epoch)
+        return repeated.withColumns({"text": text, **numbered}).drop(key, held, drawn, epoch)
 
     def _draw(self) -> Column:
-        return F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("long"))
+        return F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("long"), text_or_empty())
 
     def _sizes(self, docs: DataFrame) -> DataFrame:
         measured = {"source_key": _source_key(), "draw": self._draw(), "size": count_words(text_or_empty())}

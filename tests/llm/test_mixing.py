@@ -77,6 +77,12 @@ def test_repeated_rows_share_a_cut_and_unweighted_sources_give_nothing(spark):
     assert in_order(Mix(weights, total_words=10**12).allot(docs), "taken") == [12, 12, 0, 0]
 
 
+def test_documents_without_ids_are_still_drawn_one_by_one(spark):
+    docs = documents(spark, [f"text number {number}" for number in range(10)], ids=[None] * 10)
+    allotted = Mix(weights_of(spark, [("web", 1.0)]), total_words=14).allot(docs)
+    assert sorted(row.taken for row in allotted.collect()) == [*[0] * 5, 2, *[3] * 4]
+
+
 def test_the_mix_stays_in_the_jvm_and_does_not_shuffle_texts(corpus, capsys):
     Mix(queries.rotating_weights(corpus)).draw(corpus).explain()
     plan = capsys.readouterr().out
