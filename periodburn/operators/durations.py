@@ -64,15 +64,30 @@ def closing_survival(proposals: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def status_dwell_times(spells: DataFrame) -> DataFrame:
-    """Per unprocessed status: how many ``status_spells`` have ended, and after how many days.
+    """Per unprocessed status: after how many days half, and nine tenths, of its ``spells`` are over.
 
-    Durations are as coarse as the polls, and a spell that began before the first poll counts from there.
+    These are Kaplan-Meier estimates, in which an ongoing spell counts as lasting at least until its
+    proposal's last poll. One is null if too few spells have ended to tell; the ages of the ongoing spells
+    then show how long they have been stuck. Durations are as coarse as the polls, and a spell that began
+    before the first poll counts from there.
     """
-    days = F.datediff("valid_to", "valid_from").alias("days")
-    histogram = spells.where(~is_processed()).groupBy("status_group", "status", days).count()
-    return histogram.groupBy("status_group", "status").agg(
-        total_where(F.isnotnull("days"), "count").alias("ended_count"),
-        total_where(F.isnull("days"), "count").alias("ongoing_count"),
-        F.expr("percentile(days, 0.5, count) AS median_days"),
-        F.expr("percentile(days, 0.9, count) AS p90_days"),
+    labels = ["status_group", "status"]
+    days = F.datediff(F.coalesce("valid_to", "last_polled_at"), "valid_from").alias("days")
+    histogram = (
+        spells.where(~is_processed())
+        .groupBy(*labels, days)
+        .agg(F.expr("count(valid_to) AS ended"), F.expr("count_if(valid_to IS NULL) AS ongoing"))
+    )
+    status = Window.partitionBy(*labels)
+    at_risk = F.expr("sum(ended + ongoing)").over(status.orderBy(F.desc("days")))
+    lasting = F.product(F.expr("1 - ended / at_risk")).over(status.orderBy("days"))
+    # Rounding keeps a share of exactly one half from being missed by the last digit of a product.
+    curve = histogram.withColumn("at_risk", at_risk).withColumn("lasting", F.round(lasting, 12))
+    return curve.groupBy(*labels).agg(
+        F.expr("sum(ended) AS ended_count"),
+        F.expr("sum(ongoing) AS ongoing_count"),
+        F.expr("min(days) FILTER (WHERE lasting <= 0.5) AS median_days"),
+        F.expr("min(days) FILTER (WHERE lasting <= 0.1) AS p90_days"),
+        F.expr("percentile(days, 0.5, ongoing) AS ongoing_median_days"),
+        F.expr("max(days) FILTER (WHERE ongoing > 0) AS ongoing_max_days"),
     )

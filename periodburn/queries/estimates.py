@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import durations, linking, sketches
-from periodburn.operators.polls import status_spells
+from periodburn.operators.polls import observations, spells
 from periodburn.plans.premium_refresh import first_premium_rows
 from periodburn.queries import sql_parts as sql
 from periodburn.queries.polls import STATUS_SPELLS_SQL
@@ -84,14 +84,35 @@ CLOSING_SURVIVAL_SQL = f"""
 
 def status_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long proposals stay in each unprocessed status, which shows where the closing gets stuck."""
-    return durations.status_dwell_times(status_spells(Sources.in_folder(spark, data_dir).polls))
+    polls = Sources.in_folder(spark, data_dir).polls.where("proposal_id IS NOT NULL")
+    return durations.status_dwell_times(spells(observations(polls)))
 
 
 STATUS_DWELL_TIMES_SQL = f"""
-    SELECT status_group, status, count(valid_to) AS ended_count, count(*) - count(valid_to) AS ongoing_count,
-           quantile_cont(valid_to::DATE - valid_from::DATE, 0.5) AS median_days,
-           quantile_cont(valid_to::DATE - valid_from::DATE, 0.9) AS p90_days
-    FROM ({STATUS_SPELLS_SQL}) WHERE status_group <> 'Feldolgozott' GROUP BY ALL
+    WITH stays AS (
+        SELECT status_group, status, valid_to IS NOT NULL AS ended,
+               (coalesce(valid_to, last_polled_at)::DATE - valid_from::DATE)::INT AS days
+        FROM ({STATUS_SPELLS_SQL})
+        JOIN (SELECT proposal_id, max(polled_at) AS last_polled_at FROM proposal_polls GROUP BY ALL)
+             USING (proposal_id)
+        WHERE status_group <> 'Feldolgozott'
+    ),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY status_group, status ORDER BY days DESC, ended) AS at_risk
+        FROM stays
+    ),
+    curve AS (
+        SELECT *, product(1 - ended::INT / at_risk)
+                      OVER (PARTITION BY status_group, status ORDER BY at_risk DESC) AS lasting
+        FROM ranked
+    )
+    SELECT status_group, status, count(*) FILTER (ended) AS ended_count,
+           count(*) FILTER (NOT ended) AS ongoing_count,
+           min(days) FILTER (lasting < 0.5 + 1e-12) AS median_days,
+           min(days) FILTER (lasting < 0.1 + 1e-12) AS p90_days,
+           quantile_cont(days, 0.5) FILTER (NOT ended) AS ongoing_median_days,
+           max(days) FILTER (NOT ended) AS ongoing_max_days
+    FROM curve GROUP BY ALL
 """
 
 

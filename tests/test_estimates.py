@@ -108,5 +108,11 @@ def test_a_long_chain_and_a_hub_are_merged_across_tasks(spark, as_if_large):
     allocations = [allocation(n + step, key) for n, key in enumerate(chain) for step in (0, 1)]
     links = [(key, "fleet") for key in fleet] + [(key, str(n // 2)) for n, key in enumerate(pairs)]
     sources = make_sources(spark, contract_links=links, life_allocations=allocations)
-    groups = linking.linked_groups(sources.links, sources.allocations, edges_per_task=300)
+    groups = linking.linked_groups(sources.links, sources.allocations)
     assert_same_rows(groups, groups_by_search(sources))
+
+
+def test_ids_that_differ_only_after_a_nul_character_stay_apart(spark):
+    sources = make_sources(spark, contract_links=[("a\0x", "K"), ("b", "K"), ("a\0y", "L"), ("c", "L")])
+    groups = linking.linked_groups(sources.links, sources.allocations)
+    assert_same_rows(groups, [("a\0x", "a\0x", 2), ("b", "a\0x", 2), ("a\0y", "a\0y", 2), ("c", "a\0y", 2)])
