@@ -3,7 +3,8 @@
 Closings are lined up by the office hours left until their cut-off. From the point that the current
 one has reached, a product and channel is expected to shrink by the same share as it did in earlier
 closings; small series borrow that share from all series together. Each earlier closing is also
-forecast from the others, and the spread of those errors gives the bands.
+forecast from the others, from several days around that point. The errors of series of a like size, as many
+days ahead, give the bands.
 """
 
 from datetime import datetime
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.times import (
+    OFFICE_HOURS_PER_DAY,
     day_literal,
     office_hour_number,
     office_hour_start,
@@ -34,15 +36,27 @@ BAND_COVERAGE = 0.8
 # and a closing that runs faster or slower as a whole would give one.
 ERROR_GROWTH = 0.75
 
-# A snapshot is faulty if a total is off the median of its neighbours by more than the first share.
-# Small backlogs swing by more than that, so the gap must also exceed a share of the closing's volume.
+# Trial forecasts start this many office days before or after the real one's point in its closing.
+TRIAL_SHIFTS = (-2, -1, 0, 1, 2)
+
+# Backlogs within this factor are of a like size. A size with fewer trials takes the band of all sizes.
+SIZE_STEP = 8
+MIN_TRIALS = 50
+
+# A snapshot stored twice or cut short shows in its total volume, which progress does not lower. It is set
+# aside if that is off its neighbours' median by more than the first share. Small volumes swing by more
+# than that, so the gap must also exceed a share of the closing's usual volume.
 FAULT_SHARE = 0.2
 NEGLIGIBLE_SHARE = 0.03
 NEIGHBOURS_EACH_SIDE = 2
 
 
-def backlog_points(history: DataFrame, calendar: ClosingCalendar) -> DataFrame:
-    """The ``backlog`` per series, ``cutoff`` and ``hours_left``, from sound snapshots only.
+class NothingToForecast(ValueError):
+    """The current closing has no snapshot that a forecast could start from."""
+
+
+def backlog_points(history: DataFrame, calendar: ClosingCalendar) -> tuple[DataFrame, list[datetime]]:
+    """The ``backlog`` per series, ``cutoff`` and ``hours_left``, and the faulty stamps left out of it.
 
     A series of a closing that is missing from one of its snapshots had no backlog then.
     """
@@ -54,42 +68,58 @@ def backlog_points(history: DataFrame, calendar: ClosingCalendar) -> DataFrame:
     ).where("cutoff IS NOT NULL")
     hours_left = F.greatest(F.col("last_hour") - office_hour_number("snapshot_at"), F.lit(0))
     # One row per snapshot, however many series there are.
-    stamps = F.broadcast(_sound_stamps(figures))
-    timelines = figures.select(*SERIES, "cutoff").distinct().join(stamps, "cutoff")
-    return (
+    stamps = materialize(_judge_stamps(figures))
+    sound = F.broadcast(stamps.where("sound").drop("sound"))
+    timelines = figures.select(*SERIES, "cutoff").distinct().join(sound, "cutoff")
+    points = (
         _with_last_hour(timelines.join(figures, timelines.columns, "left"))
         .groupBy(*SERIES, "cutoff", hours_left.alias("hours_left"))
         .agg(F.expr("avg(coalesce(to_burn, 0)) AS backlog"))
     )
+    return points, [row.snapshot_at for row in stamps.where("NOT sound").collect()]
 
 
 def forecast_backlog(history: DataFrame, calendar: ClosingCalendar, run_time: datetime) -> DataFrame:
     """Per series and office hour after the run time: the expected backlog and its band.
 
-    Only snapshots up to the run time are used. With no earlier closing to learn from, the backlog
-    is expected to stay at ``latest_backlog`` and the band is null.
+    Only snapshots up to the run time are used, but for the ``stamps_set_aside``. With no earlier closing to
+    learn from, the backlog is expected to stay at ``latest_backlog`` and the band is null. If the history
+    has closings, but not yet the current one, there is nothing to start from and that is an error.
     """
-    now = wall_clock(run_time)
-    is_current = F.col("cutoff") == day_literal(calendar.next_cutoff.on(run_time.date()))
-    points = materialize(backlog_points(history.where(F.col("snapshot_at") <= now), calendar))
-    origin = points.where(is_current).agg(F.min("hours_left")).first()[0] or 0
-    curves = _curves_from(points, origin).withColumn("is_current", is_current)
-    predicted = materialize(_predict_from_other_closings(materialize(curves)))
+    now, cutoff = wall_clock(run_time), calendar.next_cutoff.on(run_time.date())
+    is_current = F.col("cutoff") == day_literal(cutoff)
+    points, set_aside = backlog_points(history.where(F.col("snapshot_at") <= now), calendar)
+    points = materialize(points)
+    origin = points.where(is_current).agg(F.min("hours_left")).first()[0]
+    if origin is None and cutoff and not points.isEmpty():
+        raise NothingToForecast(f"the closing that ends on {cutoff} has no sound snapshot yet")
+    origins = {max(0, (origin or 0) + days * OFFICE_HOURS_PER_DAY) for days in TRIAL_SHIFTS}
+    curves = _curves_from(points, sorted(origins)).withColumn("is_current", is_current)
+    predicted = materialize(_predict_from_other_closings(materialize(curves))).withColumns(
+        {
+            "days_ahead": F.ceil((F.col("origin") - F.col("hours_left")) / OFFICE_HOURS_PER_DAY),
+            "size": F.floor(F.log(float(SIZE_STEP), F.col("latest_backlog") + 1)),
+        }
+    )
 
     expected, scale = F.col("expected_backlog"), (F.col("latest_backlog") + 1) ** ERROR_GROWTH
     error = F.percentile_approx(F.abs(F.col("backlog") - expected) / scale, BAND_COVERAGE)
     # Series that were already cleared are trivially right and would narrow the others' bands.
     trials = predicted.where("NOT is_current AND latest_backlog > 0")
-    bands = trials.groupBy("hours_left").agg(error.alias("error"))
-    margin = F.col("error") * scale
-    ahead = _with_clock_hour(predicted.where("is_current")).where(F.col("forecast_at") > now)
-    return ahead.join(bands, "hours_left", "left").select(
+    of_size = trials.groupBy("days_ahead", "size").agg(F.when(F.count("*") >= MIN_TRIALS, error).alias("own"))
+    of_all = trials.groupBy("days_ahead").agg(error.alias("pooled"))
+    margin = F.coalesce("own", "pooled") * scale
+    current = predicted.where(F.col("is_current") & (F.col("origin") == F.lit(origin)))
+    ahead = _with_clock_hour(current).where(F.col("forecast_at") > now)
+    banded = ahead.join(of_size, ["days_ahead", "size"], "left").join(of_all, "days_ahead", "left")
+    return banded.select(
         *SERIES,
         "forecast_at",
         "latest_backlog",
         expected,
         F.when(margin > expected, 0.0).otherwise(expected - margin).alias("lower_backlog"),
         (expected + margin).alias("upper_backlog"),
+        _listed(set_aside).alias("stamps_set_aside"),
     )
 
 
@@ -98,40 +128,41 @@ def forecast_accuracy(
 ) -> DataFrame:
     """Forecast as of an earlier time and compare it, per product, with the snapshots stored since.
 
-    ``naive_error`` is the mean absolute error of expecting no change at all.
+    ``naive_error`` is the mean absolute error of expecting no change at all. The later snapshots that are
+    faulty, and so are no outcomes, are listed as ``stamps_set_aside``.
     """
     later = history.where(F.col("snapshot_at") > wall_clock(forecast_time))
-    outcomes = _with_clock_hour(backlog_points(later, calendar))
+    outcomes, set_aside = backlog_points(later, calendar)
     compared = forecast_backlog(history, calendar, forecast_time).join(
-        outcomes, [*SERIES, "forecast_at"]
+        _with_clock_hour(outcomes), [*SERIES, "forecast_at"]
     )
     return compared.groupBy("product_group").agg(
         F.expr("count(*) AS compared_points"),
         F.expr("avg(abs(backlog - expected_backlog)) AS mean_absolute_error"),
         F.expr("avg(abs(backlog - latest_backlog)) AS naive_error"),
         F.expr("avg(double(backlog BETWEEN lower_backlog AND upper_backlog)) AS band_coverage"),
+        _listed(set_aside).alias("stamps_set_aside"),
     )
 
 
-def _sound_stamps(figures: DataFrame) -> DataFrame:
-    """The stamps whose volume and backlog are both in line with their neighbours'."""
-    totals = figures.groupBy("cutoff", "snapshot_at").agg(
-        F.expr("sum(volume) AS volume"), F.expr("sum(to_burn) AS to_burn")
-    )
+def _listed(stamps: list[datetime]) -> Column:
+    return F.lit(", ".join(stamp.isoformat(" ", "minutes") for stamp in sorted(stamps)))
+
+
+def _judge_stamps(figures: DataFrame) -> DataFrame:
+    """Each stamp with whether it is ``sound``: its volume is in line with its neighbours'."""
+    totals = figures.groupBy("cutoff", "snapshot_at").agg(F.expr("sum(volume) AS volume"))
     closing = Window.partitionBy("cutoff")
     around = closing.orderBy("snapshot_at").rowsBetween(-NEIGHBOURS_EACH_SIDE, NEIGHBOURS_EACH_SIDE)
     negligible = F.percentile("volume", 0.5).over(closing) * NEGLIGIBLE_SHARE
+    # The upper median is one of the volumes, so of two that disagree the fuller snapshot stays.
+    usual = -F.percentile_approx(-F.col("volume"), 0.5).over(around)
+    in_line = F.abs(F.col("volume") - usual) <= F.greatest(usual * FAULT_SHARE, negligible)
+    return totals.select("cutoff", "snapshot_at", in_line.alias("sound"))
 
-    def in_line(column: str) -> Column:
-        usual = F.percentile(column, 0.5).over(around)
-        return F.abs(F.col(column) - usual) <= F.greatest(usual * FAULT_SHARE, negligible)
 
-    checked = totals.withColumn("sound", in_line("volume") & in_line("to_burn"))
-    return checked.where("sound").select("cutoff", "snapshot_at")
-
-
-def _curves_from(points: DataFrame, origin: int) -> DataFrame:
-    """Each closing's backlog for every hour from ``origin`` hours left on, beside that at origin.
+def _curves_from(points: DataFrame, origins: list[int]) -> DataFrame:
+    """Each closing's backlog for every hour from each ``origin`` of hours left on, beside that at origin.
 
     Hours between snapshots are interpolated; after its last snapshot a curve stays level.
     """
@@ -143,15 +174,18 @@ def _curves_from(points: DataFrame, origin: int) -> DataFrame:
         F.lead("hours_left", default=-1).over(in_order).alias("stop"),
         F.col("backlog").alias("at_start"),
         F.coalesce(F.lead("backlog").over(in_order), "backlog").alias("at_stop"),
-    ).where(F.col("stop") < origin)
-    hours = F.expr(f"explode(sequence(least(start, {origin}), stop + 1, -1))")
-    hourly = stretches.withColumn("hours_left", hours).selectExpr(
+    )
+    ahead = stretches.withColumn("origin", F.explode(F.lit(origins))).where("stop < origin")
+    hours = F.expr("explode(sequence(least(start, origin), stop + 1, -1))")
+    hourly = ahead.withColumn("hours_left", hours).selectExpr(
         *SERIES,
         "cutoff",
+        "origin",
         "hours_left",
         "at_start + (at_stop - at_start) * (start - hours_left) / (start - stop) AS backlog",
     )
-    at_origin = F.first(F.when(F.col("hours_left") == origin, F.col("backlog"))).over(in_order)
+    curve = Window.partitionBy(*SERIES, "cutoff", "origin")
+    at_origin = F.expr("max(if(hours_left = origin, backlog, NULL))").over(curve)
     return hourly.withColumn("latest_backlog", at_origin).where("latest_backlog IS NOT NULL")
 
 
@@ -165,17 +199,18 @@ def _predict_from_other_closings(curves: DataFrame) -> DataFrame:
     )
 
     def in_other_closings(column: str, *keys: str) -> Column:
-        return F.sum(column).over(Window.partitionBy(*keys, "hours_left")) - F.col(column)
+        return F.sum(column).over(Window.partitionBy(*keys, "origin", "hours_left")) - F.col(column)
 
-    closings = evidence.groupBy("cutoff", "hours_left").agg(
+    point = ["cutoff", "origin", "hours_left"]
+    closings = evidence.groupBy(point).agg(
         F.expr("sum(began) AS began"), F.expr("sum(remained) AS remained")
     )
     share = F.try_divide(in_other_closings("remained"), in_other_closings("began"))
-    # One row per office hour of the history, however many series there are.
-    pooled = closings.select("cutoff", "hours_left", F.coalesce(share, F.lit(1.0)).alias("pooled"))
+    # One row per origin and office hour of the history, however many series there are.
+    pooled = closings.select(*point, F.coalesce(share, F.lit(1.0)).alias("pooled"))
     remained = in_other_closings("remained", *SERIES) + POOLING_VOLUME * F.col("pooled")
     began = in_other_closings("began", *SERIES) + POOLING_VOLUME
-    return evidence.join(F.broadcast(pooled), ["cutoff", "hours_left"]).select(
+    return evidence.join(F.broadcast(pooled), point).select(
         *curves.columns, (F.col("latest_backlog") * remained / began).alias("expected_backlog")
     )
 

@@ -22,7 +22,10 @@ from periodburn.operators.proposals import with_periods
 from periodburn.sources.folders import materialize
 
 HASHED_FEATURES = 1 << 14
-MAX_ITERATIONS = 15
+
+# A fit ends when its loss improves by less than this share, however many iterations that takes.
+TOLERANCE = 1e-6
+_NO_ITERATION_LIMIT = 2**31 - 1
 
 # Every effect is pulled towards zero with about the weight of this many proposals.
 RIDGE_WEIGHT = 3.0
@@ -123,6 +126,11 @@ def days_model_quality(scored: DataFrame, training: DataFrame) -> DataFrame:
     )
 
 
+def with_iterations(quality: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``iterations`` that a freshly fitted model needed to settle."""
+    return quality.withColumn("iterations", F.lit(model.stages[-1].summary.totalIterations))
+
+
 def _with_arrival_features(proposals: DataFrame) -> DataFrame:
     return proposals.withColumns(
         {
@@ -156,7 +164,8 @@ def _fit(
         weightCol="count",
         regParam=RIDGE_WEIGHT / proposals,
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        maxIter=_NO_ITERATION_LIMIT,
     )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     return Pipeline(stages=[hasher, learner]).fit(weighted)

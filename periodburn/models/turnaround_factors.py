@@ -1,17 +1,16 @@
 """Expected turnaround as a product factor times a sales-unit factor.
 
 A unit that sells slow products looks slow in plain means. Iterative proportional fitting separates
-the two: it scales all cells by product, then by unit, until both sets of totals match the data.
+the two: it solves the units' factors given the products', then the reverse, until both sets of totals
+match the data. The cells are stored once; a sweep writes only the products' factors.
 """
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from periodburn.functions.numbers import is_finite
-from periodburn.operators.joins import join_lookup
+from periodburn.operators.joins import hot_keys, salted_join
 from periodburn.operators.proposals import fold_labels
 from periodburn.sources.folders import materialize
 
@@ -21,13 +20,11 @@ MARGINS = ("product_group", "channel_code")
 TOLERANCE = 1e-11
 MAX_SWEEPS = 100_000
 
-# The factors of up to this many cells are solved with NumPy; beyond it every sweep is a Spark job.
-MAX_CELLS_IN_MEMORY = 100_000
+# Each sweep starts from the best blend of this many earlier ones (Anderson, 1965), which saves most sweeps.
+BLENDED_SWEEPS = 8
 
 
-def expected_turnaround(
-    proposals: DataFrame, max_cells_in_memory: int = MAX_CELLS_IN_MEMORY
-) -> DataFrame:
+def expected_turnaround(proposals: DataFrame) -> DataFrame:
     """Per product and channel code: its proposals, their mean days and the days to expect."""
     measured = proposals.dropna(subset=MARGINS).where(
         is_finite("turnaround_days") & (F.col("turnaround_days") > 0)
@@ -40,46 +37,57 @@ def expected_turnaround(
         .groupBy(*MARGINS)
         .agg(F.expr("sum(proposal_count) AS proposal_count"), F.expr("sum(days) AS days"))
     )
-    fit = _fit_in_memory if cells.count() <= max_cells_in_memory else _fit_with_joins
-    return fit(cells).selectExpr(
-        *MARGINS, "proposal_count", "days / proposal_count AS mean_days", "expected_days"
+    return _fit(cells).selectExpr(
+        *MARGINS,
+        "proposal_count",
+        "days / proposal_count AS mean_days",
+        "product_group_factor * channel_code_factor AS expected_days",
     )
 
 
-def _fit_with_joins(cells: DataFrame) -> DataFrame:
-    fitted = cells.withColumn("expected_days", F.lit(1.0))
-    correction = F.expr("sum(days) / sum(proposal_count * expected_days) AS correction")
+def _fit(cells: DataFrame) -> DataFrame:
+    """Add the factors of both margins to the cells."""
+    product, unit = MARGINS
+    hot = {margin: hot_keys(cells, margin) for margin in MARGINS}
+
+    def with_factors(rows: DataFrame, factors: DataFrame, margin: str) -> DataFrame:
+        return salted_join(rows, factors.select(margin, f"{margin}_factor"), margin, "inner", hot[margin])
+
+    def solve(margin: str, given: str, factors: DataFrame) -> DataFrame:
+        factor = F.expr(f"sum(days) / sum(proposal_count * {given}_factor) AS {margin}_factor")
+        return with_factors(cells, factors, given).groupBy(margin).agg(factor)
+
+    # Per product, the logarithms of its latest ``solutions`` and how far each sweep ``moved`` it.
+    unsolved = ["1D AS product_group_factor", "array() AS solutions", "array() AS moved"]
+    products = cells.select(product).distinct().selectExpr(product, *unsolved)
+    remembered, last_worst = 0, None
     for _ in range(MAX_SWEEPS):
-        worst = 0.0
-        for margin in MARGINS:
-            corrections = fitted.groupBy(margin).agg(correction)
-            worst = max(worst, corrections.agg(F.expr("max(abs(correction - 1))")).first()[0])
-            scaled = join_lookup(fitted, corrections, margin, "inner").withColumn(
-                "expected_days", F.expr("expected_days * correction")
+        units = solve(unit, product, products)
+        solved = solve(product, unit, units).selectExpr(product, "ln(product_group_factor) AS solution")
+        remembered = min(remembered + 1, BLENDED_SWEEPS)
+        swept = materialize(
+            solved.join(products, product).selectExpr(
+                product,
+                f"slice(array(solution) || solutions, 1, {remembered}) AS solutions",
+                f"slice(array(solution - ln(product_group_factor)) || moved, 1, {remembered}) AS moved",
             )
-            fitted = materialize(scaled.drop("correction"))
+        )
+        overlaps = (f"sum(moved[{i}] * moved[{j}])" for i in range(remembered) for j in range(remembered))
+        worst, *overlaps = swept.selectExpr("coalesce(max(abs(moved[0])), 0)", *overlaps).first()
         if worst <= TOLERANCE:
-            return fitted
+            products = swept.withColumn("product_group_factor", F.expr("exp(solutions[0])"))
+            return with_factors(with_factors(cells, products, product), units, unit)
+        if remembered > 2 and worst > last_worst:
+            start, remembered = F.expr("solutions[1]"), 0
+        else:
+            start, last_worst = _blend(np.reshape(overlaps, (remembered, remembered))), worst
+        products = swept.withColumn("product_group_factor", F.exp(start))
     raise ArithmeticError("the turnaround factors do not settle")
 
 
-def _fit_in_memory(cells: DataFrame) -> DataFrame:
-    table = pd.DataFrame(cells.collect(), columns=cells.columns)
-    days, fitted = (table[name].to_numpy(float) for name in ("days", "proposal_count"))
-    positions, labels = zip(*(pd.factorize(table[margin]) for margin in MARGINS))
-    factors = [np.ones(len(names)) for names in labels]
-    for _ in range(MAX_SWEEPS):
-        worst = 0.0
-        for position, factor in zip(positions, factors):
-            correction = np.bincount(position, days) / np.bincount(position, fitted)
-            worst = np.abs(correction - 1).max(initial=worst)
-            factor *= correction
-            fitted = fitted * correction[position]
-        if worst <= TOLERANCE:
-            break
-    else:
-        raise ArithmeticError("the turnaround factors do not settle")
-    for margin, names, factor in zip(MARGINS, labels, factors):
-        solved = pa.table({margin: pa.array(names, pa.string()), f"{margin}_factor": factor})
-        cells = cells.join(cells.sparkSession.createDataFrame(solved), margin)
-    return cells.withColumn("expected_days", F.expr("product_group_factor * channel_code_factor"))
+def _blend(overlaps: np.ndarray) -> Column:
+    """The weighted mean of the ``solutions`` whose moves cancel best, kept near the latest of them."""
+    weights = np.linalg.solve(overlaps + 1e-10 * np.diag(overlaps.diagonal()), np.ones(len(overlaps)))
+    solutions = F.col("solutions")
+    mean = sum(solutions[age] * float(weight) for age, weight in enumerate(weights / weights.sum()))
+    return F.least(F.greatest(mean, solutions[0] - 1), solutions[0] + 1)

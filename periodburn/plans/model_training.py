@@ -36,7 +36,7 @@ def train_miss_model(
         "proposal_id", "arrived_at", "arrival_period", "missed", "miss_probability"
     )
     scores = replace_table(scored, f"{folder}/scores")
-    replace_table(closing.miss_model_quality(scores), f"{folder}/quality")
+    replace_table(closing.with_iterations(closing.miss_model_quality(scores), model), f"{folder}/quality")
     return scores
 
 
@@ -54,7 +54,8 @@ def train_days_model(
         "proposal_id", "arrived_at", "actual_days", "predicted_days"
     )
     scores = replace_table(scored, f"{folder}/scores")
-    replace_table(closing.days_model_quality(scores, training), f"{folder}/quality")
+    quality = closing.days_model_quality(scores, training)
+    replace_table(closing.with_iterations(quality, model), f"{folder}/quality")
     return scores
 
 
