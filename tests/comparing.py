@@ -2,12 +2,11 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from periodburn.sources.schemas import INPUT_TABLES
-
 SPARK_TYPES = {
     "VARCHAR": "string",
     "TIMESTAMP": "timestamp_ntz",
@@ -20,10 +19,10 @@ SPARK_TYPES = {
 
 
 def open_duckdb(data_dir: str):
-    """A DuckDB connection with a view over each input table of a folder."""
+    """A DuckDB connection with a view over each table of a folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 
@@ -35,12 +34,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the column names, types and rows that DuckDB gives for the statement."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """The frame has the column names, types and rows that DuckDB gives; returns how many rows."""
     with open_duckdb(data_dir) as connection:
         described = connection.sql(f"DESCRIBE {sql}").fetchall()
         assert frame.dtypes == [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
-        assert_same_rows(frame, connection.sql(sql).fetchall())
+        expected = connection.sql(sql).fetchall()
+    assert_same_rows(frame, expected)
+    return len(expected)
 
 
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
