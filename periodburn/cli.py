@@ -13,6 +13,7 @@ from periodburn.operators.dashboard import Selection
 from periodburn.operators.proposals import period_changes
 from periodburn.plans import (
     closing_day,
+    csv_loop,
     dashboard_refresh,
     history_upkeep,
     ingest,
@@ -59,7 +60,7 @@ OPTIONS = {
     "--models": dict(required=True, help="folder of the saved models"),
     "--load": dict(required=True, help="name of this load; use the same one to repeat it"),
     "--keep-schema": dict(action="store_true", help="refill an existing catalog table"),
-    "--append": dict(action="store_true", help="add to the files that are there"),
+    "--append": dict(action="store_true", help="add only the stamps that the files lack"),
     "--rollover": dict(choices=[policy.value for policy in snapshot_run.Rollover], default="literal"),
     "--products": dict(nargs="*", help="default: all"),
     "--channels": dict(nargs="*", help="default: all"),
@@ -158,14 +159,14 @@ def record_snapshot(spark: SparkSession, options: Options) -> None:
 
 @command("--history", "--products", "--channels", "--target")
 def dashboard(spark: SparkSession, options: Options) -> None:
-    """Publish the dashboard's seven tables from the stored history."""
+    """Publish the dashboard's tables and choices from the stored history."""
     selection = Selection(options.products, options.channels)
     dashboard_refresh.refresh_dashboard(spark, options.history, options.target, selection)
 
 
 @command("--csv", "--products", "--channels", "--target", "--quarantine")
 def dashboard_from_csv(spark: SparkSession, options: Options) -> None:
-    """Publish the dashboard's seven tables from comma-separated history files."""
+    """Publish the dashboard's tables and choices from comma-separated history files."""
     selection = Selection(options.products, options.channels)
     dashboard_refresh.refresh_dashboard_from_csv(
         spark, options.csv, options.target, options.quarantine, selection
@@ -174,10 +175,19 @@ def dashboard_from_csv(spark: SparkSession, options: Options) -> None:
 
 @command(*INPUTS, "--at", "--target", "--rollover")
 def run_day(spark: SparkSession, options: Options) -> None:
-    """Run or resume a whole day: premiums, all hourly snapshots and the dashboard."""
+    """Hourly: build the day's premiums if it has none yet, store this hour's snapshot and publish."""
     outputs = closing_day.DayOutputs.under(options.target)
-    policy = snapshot_run.Rollover(options.rollover)
-    closing_day.run_closing_day(_sources(spark, options), options.at.date(), outputs, policy=policy)
+    sources, policy = _sources(spark, options), snapshot_run.Rollover(options.rollover)
+    day, triggers = options.at.date(), [options.at.time()]
+    closing_day.run_closing_day(sources, day, outputs, policy=policy, triggers=triggers)
+
+
+@command(*INPUTS, "--at", "--premiums", "--history", "--csv", "--target", "--rollover")
+def run_csv_loop(spark: SparkSession, options: Options) -> None:
+    """Hourly: store a snapshot, append it to the comma-separated files and publish from those."""
+    sources, policy = _sources(spark, options), snapshot_run.Rollover(options.rollover)
+    places = options.history, options.csv, options.target, options.premiums
+    csv_loop.run_csv_loop(sources, options.at, *places, policy)
 
 
 @command(*INPUTS, "--at", "--since", "--target")
@@ -191,7 +201,7 @@ def backfill_backlog(spark: SparkSession, options: Options) -> None:
 def calendar_impact(spark: SparkSession, options: Options) -> None:
     """List the proposals that a corrected calendar moves to another period."""
     sources = _sources(spark, options)
-    corrected = Sources(spark, {"closing_calendar": options.corrected}, check_schemas=True)
+    corrected = Sources(spark, {"closing_calendar": options.corrected})
     replace_table(period_changes(sources.proposals, sources.calendar, corrected.calendar), options.target)
 
 
@@ -218,9 +228,9 @@ def import_history(spark: SparkSession, options: Options) -> None:
 
 @command("--csv", "--history", "--quarantine")
 def merge_history(spark: SparkSession, options: Options) -> None:
-    """Add the archived snapshots that the stored history lacks."""
-    lines = history_csv.read_lines(spark, options.csv)
-    history_upkeep.merge_archive(lines, options.history, options.quarantine)
+    """Add the archived or exported snapshots that the stored history lacks."""
+    rows = history_upkeep.read_history_files(spark, options.csv, options.quarantine)
+    history_upkeep.merge_snapshots(rows, options.history)
 
 
 @command("--history", "--target")
@@ -233,13 +243,14 @@ def compact_history(spark: SparkSession, options: Options) -> None:
 def export_history(spark: SparkSession, options: Options) -> None:
     """Write the history as comma-separated files."""
     history = read_checked(spark, options.history, HISTORY)
-    history_csv.write_history_csv(history, options.csv, options.append)
+    export = history_upkeep.export_missing_snapshots if options.append else history_csv.write_history_csv
+    export(history, options.csv)
 
 
 @command(*INPUTS, "--premiums", "--landing", "--target", "--every", "--files-per-batch")
 def stream_history(spark: SparkSession, options: Options) -> None:
     """Keep a snapshot history current as poll files land."""
-    calendar = _sources(spark, options).calendar
+    calendar = _sources(spark, options).tables["closing_calendar"]
     job = PolledHistory(
         spark, options.landing, options.target, calendar, options.premiums, options.files_per_batch
     )
@@ -255,10 +266,14 @@ def stream(spark: SparkSession, options: Options) -> None:
 
 @command("query", "--sources", "--at", "--products", "--channels", "--target")
 def query(spark: SparkSession, options: Options) -> None:
-    """Store the result of a ready-made query; run time and selection apply where it takes them."""
+    """Store the result of a ready-made query. A run time or selection that it cannot use is an error."""
     run = all_queries()[options.query].run
     offered = {"at": options.at, "selection": Selection(options.products, options.channels)}
     taken = {name: offered[name] for name in inspect.signature(run).parameters if name in offered}
+    if options.given_at and "at" not in taken:
+        options.refuse(f"{options.query} takes no --at")
+    if offered["selection"] != Selection() and "selection" not in taken:
+        options.refuse(f"{options.query} takes no --products or --channels")
     replace_table(run(spark, options.sources, **taken), options.target)
 
 
@@ -270,8 +285,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subcommand = subcommands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in option_names:
             subcommand.add_argument(option, **OPTIONS[option])
-        subcommand.set_defaults(run=run, at=datetime.now())
+        subcommand.set_defaults(run=run, at=None, refuse=subcommand.error)
     options = parser.parse_args(arguments)
+    options.given_at, options.at = options.at, options.at or datetime.now()
     spark = open_session(f"periodburn {options.job}")
     with scratch_space(spark):
         options.run(spark, options)
@@ -279,4 +295,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _sources(spark: SparkSession, options: Options) -> Sources:
     elsewhere = dict(table.split("=", 1) for table in options.table or ())
-    return Sources.in_folder(spark, options.sources, check_schemas=True, **elsewhere)
+    return Sources.in_folder(spark, options.sources, **elsewhere)

@@ -167,8 +167,8 @@ def panels(history: DataFrame, selection: Selection = EVERYTHING) -> dict[str, D
 def stack_panels(tables: Mapping[str, DataFrame]) -> DataFrame:
     """All panels in one long frame, with each figure in ``value``."""
     stacked = []
-    for name, table in tables.items():
-        renamed = table.withColumnsRenamed(_STACKED_NAMES[name])
+    for name, new_names in _STACKED_NAMES.items():
+        renamed = tables[name].withColumnsRenamed(new_names)
         columns = [
             f"CAST({column if column in renamed.columns else 'NULL'} AS {kind}) AS {column}"
             for column, kind in _STACKED_TYPES.items()
@@ -177,5 +177,14 @@ def stack_panels(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, stacked)
 
 
+def stack_with_choices(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``stack_panels``, followed by a row for each product and channel on offer as its ``choice``."""
+    choices = tables["choices"].selectExpr(
+        "if(dimension = 'channel', 'channel_choice', 'product_choice') AS panel", "value AS choice"
+    )
+    stacked = stack_panels(tables).unionByName(choices, allowMissingColumns=True)
+    return stacked.select("panel", "snapshot_at", "status_group", "status", "choice", "value")
+
+
 def _volume_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("proposal_count").alias("proposal_count"))

@@ -10,11 +10,14 @@ from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import booked_label, is_processed
 from periodburn.functions.numbers import total_where
 from periodburn.functions.times import wall_clock, whole_hour
-from periodburn.operators.joins import join_lookup
+from periodburn.operators.joins import join_lookup, restrict_to
 from periodburn.operators.premiums import (
+    LedgerDates,
     agreed_dates,
-    attach_contract,
+    cohort_dates,
+    first_premiums,
     ledger_routes,
+    linked_routes,
     premiums_by_contract,
 )
 from periodburn.operators.proposals import (
@@ -130,23 +133,22 @@ def commission_readiness(rows: DataFrame) -> DataFrame:
     )
 
 
-def proposal_detail(
-    proposals: DataFrame,
-    links: DataFrame,
-    ledgers: Ledgers,
-    calendar: ClosingCalendar,
-    run_day: date,
-    start_day: date,
+def detail_scope(
+    proposals: DataFrame, calendar: ClosingCalendar, run_day: date, start_day: date
 ) -> DataFrame:
-    """The current closing's arrivals since a fixed day, with premium dates taken per contract.
+    """The current closing's arrivals since a fixed day."""
+    dated = with_periods(arrived_since(proposals, start_day), calendar)
+    return in_closing_scope(with_current_period(dated, calendar, run_day))
+
+
+def proposal_detail(kept: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """The rows of a ``detail_scope``, with premium dates taken per contract.
 
     Unlike in the daily premium table, proposals that share a contract share its dates, and a life
     proposal without a contract has none.
     """
-    dated = with_periods(arrived_since(proposals, start_day), calendar)
-    kept = in_closing_scope(with_current_period(dated, calendar, run_day))
-    routes = materialize(attach_contract(ledger_routes(kept), links, unique_ids=True))
-    by_contract = agreed_dates(premiums_by_contract(routes, ledgers))
+    routes = materialize(linked_routes(kept, links))
+    by_contract = agreed_dates(premiums_by_contract(routes, cohort_dates(ledgers, routes)))
     contracts = routes.select("proposal_id", "contract_id")
     detail = join_lookup(kept, join_lookup(contracts, by_contract, "contract_id"), "proposal_id")
     labelled = with_channel(detail).withColumn("premium_label", booked_label(rules.PREMIUM_LABELS))
@@ -159,11 +161,18 @@ def first_bookings(premiums: DataFrame) -> DataFrame:
     return booked.groupBy("proposal_id").agg(F.min("first_booked_at").alias("first_booked_at"))
 
 
-def booking_differences(detail: DataFrame, premiums: DataFrame) -> DataFrame:
-    """The proposals whose first booking differs between the detail report and the daily table."""
-    by_contract = detail.where("proposal_id IS NOT NULL").selectExpr(
-        "proposal_id", "contract_id", "first_booked_at AS booked_by_contract"
-    )
+def booking_differences(kept: DataFrame, recent: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """The proposals of a ``detail_scope`` whose first booking differs from that in the daily table.
+
+    The daily job routes by its ``recent`` proposals. Both ways of dating share one pass over the ledgers.
+    """
+    routes = materialize(linked_routes(kept, links))
+    dates = LedgerDates(*map(materialize, cohort_dates(ledgers, routes)))
+    contracts = routes.select("proposal_id", "contract_id")
+    by_contract = join_lookup(contracts, agreed_dates(premiums_by_contract(routes, dates)), "contract_id")
+    by_contract = by_contract.selectExpr(*contracts.columns, "first_booked_at AS booked_by_contract")
+    daily_routes = ledger_routes(restrict_to(recent, routes, "proposal_id")).join(contracts, "proposal_id")
+    premiums = first_premiums(daily_routes, dates, keys_from=routes)
     by_proposal = first_bookings(premiums).withColumnRenamed("first_booked_at", "booked_by_proposal")
     difference = (
         F.when(F.isnull("booked_by_proposal"), "contract_only")
@@ -171,8 +180,7 @@ def booking_differences(detail: DataFrame, premiums: DataFrame) -> DataFrame:
         .otherwise("other_time")
     )
     return (
-        by_contract.distinct()
-        .join(by_proposal, "proposal_id", "left")
+        by_contract.join(by_proposal, "proposal_id", "left")
         .where("booked_by_contract IS DISTINCT FROM booked_by_proposal")
         .withColumn("difference", difference)
     )

@@ -8,6 +8,7 @@ never multiply in a join. The three dates are separate minima and may stem from
 from datetime import date
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,30 @@ from pyspark.sql import functions as F
 from periodburn import rules
 from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import is_life
-from periodburn.operators.joins import join_lookup, join_many
+from periodburn.operators.joins import join_lookup, join_many, restrict_to
 from periodburn.operators.proposals import with_current_period, within_lookback
+from periodburn.sources.folders import materialize
 from periodburn.sources.inputs import Ledgers
 from periodburn.sources.schemas import LIFE_PAYMENTS
 from periodburn.sources.tables import blank_to_null
-from periodburn.sources.folders import materialize
 
 LEDGER_DATES = ("paid_at", "received_at", "booked_at")
 
 
+class LedgerDates(NamedTuple):
+    """Structs of first dates: ``life`` per ``proposal_id`` and ``nonlife`` per ``contract_id``."""
+
+    life: DataFrame
+    nonlife: DataFrame
+
+    @classmethod
+    def of(cls, life_pairs: DataFrame, postings: DataFrame) -> "LedgerDates":
+        return cls(
+            life_pairs.groupBy("proposal_id").agg(F.struct(first_dates()).alias("life")),
+            postings.groupBy("contract_id").agg(F.struct(first_dates()).alias("nonlife")),
+        )
+
+
 def first_dates() -> list[Column]:
     """The aggregates ``first_paid_at``, ``first_received_at`` and ``first_booked_at``."""
     return [F.expr(f"min({name}) AS first_{name}") for name in LEDGER_DATES]
@@ -63,18 +78,22 @@ def with_payment_dates(allocations: DataFrame, payments: DataFrame) -> DataFrame
     return join_lookup(allocated, earliest, "payment_id", "inner")
 
 
-def life_dates(ledgers: Ledgers) -> DataFrame:
-    """Per ``proposal_id``, the struct ``life`` of its first dates in the life ledger."""
-    paired = with_payment_dates(
-        ledgers.allocations.where(is_premium_allocation()),
-        ledgers.payments.where(is_premium_payment()),
-    )
-    return paired.groupBy("proposal_id").agg(F.struct(first_dates()).alias("life"))
+def ledger_dates(ledgers: Ledgers) -> LedgerDates:
+    """The first dates of everything in the ledgers, for jobs that need most of it."""
+    allocations = ledgers.allocations.where(is_premium_allocation())
+    paired = with_payment_dates(allocations, ledgers.payments.where(is_premium_payment()))
+    return LedgerDates.of(paired, ledgers.nonlife)
 
 
-def nonlife_dates(ledgers: Ledgers) -> DataFrame:
-    """Per ``contract_id``, the struct ``nonlife`` of its first dates in the non-life ledger."""
-    return ledgers.nonlife.groupBy("contract_id").agg(F.struct(first_dates()).alias("nonlife"))
+def cohort_dates(ledgers: Ledgers, cohort: DataFrame) -> LedgerDates:
+    """The first dates of a small cohort's proposals and contracts. Other rows go before any join."""
+    allocations = ledgers.allocations.where(is_premium_allocation())
+    own = restrict_to(allocations.select("payment_id", "proposal_id", "booked_at"), cohort, "proposal_id")
+    own = materialize(own)
+    payments = restrict_to(ledgers.payments.where(is_premium_payment()), own, "payment_id")
+    dates = LedgerDates.of(with_payment_dates(own, payments), ledgers.nonlife)
+    # Spark moves this below the aggregate only if it is a broadcast, so raw postings are never shuffled.
+    return dates._replace(nonlife=restrict_to(dates.nonlife, cohort, "contract_id"))
 
 
 def recent_proposals(
@@ -117,19 +136,25 @@ def attach_contract(proposals: DataFrame, links: DataFrame, unique_ids: bool = F
     return _fail_where(linked, F.expr("link_count > 1"), message).drop("link_count")
 
 
-def ledger_matches(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
-    """``ledger_routes`` with ``contract_id`` and what both ledgers hold, whichever is asked for.
+def linked_routes(proposals: DataFrame, links: DataFrame) -> DataFrame:
+    """``ledger_routes`` with each proposal's ``contract_id``."""
+    return attach_contract(ledger_routes(proposals), links, unique_ids=True)
+
+
+def ledger_matches(routes: DataFrame, dates: LedgerDates, keys_from: DataFrame | None = None) -> DataFrame:
+    """``linked_routes`` with what both ledgers hold, whichever is asked for.
 
     Life premiums are allocated to the proposal itself and so need no contract.
     """
-    routes = attach_contract(ledger_routes(proposals), links, unique_ids=True)
-    with_life = routes.join(life_dates(ledgers), "proposal_id", "left")
-    return join_lookup(with_life, nonlife_dates(ledgers), "contract_id", keys_from=links)
+    with_life = routes.join(dates.life, "proposal_id", "left")
+    return join_lookup(with_life, dates.nonlife, "contract_id", keys_from=keys_from or routes)
 
 
-def premiums_by_proposal(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+def premiums_by_proposal(
+    routes: DataFrame, dates: LedgerDates, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Per proposal with a premium: ``contract_id`` and the ``life`` and ``nonlife`` first dates."""
-    routed = ledger_matches(proposals, links, ledgers).selectExpr(
+    routed = ledger_matches(routes, dates, keys_from).selectExpr(
         "proposal_id",
         "contract_id",
         "CASE WHEN is_life THEN life END AS life",
@@ -143,17 +168,33 @@ def date_sets() -> Column:
     return F.expr("array_distinct(array(coalesce(life, nonlife), coalesce(nonlife, life)))")
 
 
-def first_premiums(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
+def first_premiums(routes: DataFrame, dates: LedgerDates, keys_from: DataFrame | None = None) -> DataFrame:
     """One row of first dates per proposal and matching ledger; equal rows appear once."""
-    by_proposal = premiums_by_proposal(proposals, links, ledgers)
+    by_proposal = premiums_by_proposal(routes, dates, keys_from)
     return by_proposal.select("proposal_id", "contract_id", F.inline(date_sets()))
 
 
-def unbooked_reasons(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
-    """The proposals without a booked premium, each with the first ``reason`` that explains it.
+def unbooked_reasons(routes: DataFrame, ledgers: Ledgers) -> DataFrame:
+    """The ``linked_routes`` without a booked premium, each with the first ``reason`` that explains it.
 
-    Only ``not_paid`` is for the client to settle. The others point to the booking or the records.
+    - ``no_product``: no ledger is looked at.
+    - ``not_booked``: its ledger has a premium, but no booking time.
+    - ``other_ledger``: only the ledger of the other kind of product has a premium.
+    - ``no_contract``: a non-life proposal has no contract to look up.
+    - ``allocation_rejected``: a premium was paid, but its allocation breaks a rule.
+    - ``payment_missing``: a valid allocation points to no premium payment.
+    - ``not_paid``: none of these. Only this one is for the client to settle.
     """
+    routes = materialize(routes)
+    allocations = materialize(restrict_to(ledgers.allocations, routes, "proposal_id"))
+    payments = ledgers.payments.where(is_premium_payment()).drop("payment_mode", "movement_code")
+    payments = materialize(restrict_to(payments, allocations, "payment_id"))
+    paid = payments.selectExpr("payment_id", "true AS is_paid").distinct()
+    faults = (
+        join_lookup(allocations, paid, "payment_id")
+        .groupBy("proposal_id")
+        .agg(F.bool_or("is_paid").alias("any_paid"), F.bool_or(is_premium_allocation()).alias("any_valid"))
+    )
     booked = (
         "(is_life AND life.first_booked_at IS NOT NULL)"
         " OR (is_nonlife AND nonlife.first_booked_at IS NOT NULL)"
@@ -163,20 +204,23 @@ def unbooked_reasons(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -
              WHEN (is_life AND life IS NOT NULL) OR (is_nonlife AND nonlife IS NOT NULL) THEN 'not_booked'
              WHEN life IS NOT NULL OR nonlife IS NOT NULL THEN 'other_ledger'
              WHEN is_nonlife AND contract_id IS NULL THEN 'no_contract'
+             WHEN any_paid THEN 'allocation_rejected'
+             WHEN any_valid THEN 'payment_missing'
              ELSE 'not_paid' END AS reason
     """
-    waiting = ledger_matches(proposals, links, ledgers).where(f"({booked}) IS NOT TRUE")
-    return waiting.selectExpr("proposal_id", "contract_id", reason)
+    dates = cohort_dates(Ledgers(ledgers.nonlife, payments, allocations), routes)
+    waiting = ledger_matches(routes, dates).where(f"({booked}) IS NOT TRUE")
+    return waiting.join(faults, "proposal_id", "left").selectExpr("proposal_id", "contract_id", reason)
 
 
-def premiums_by_contract(routes: DataFrame, ledgers: Ledgers) -> DataFrame:
+def premiums_by_contract(routes: DataFrame, dates: LedgerDates) -> DataFrame:
     """Per contract of some linked ``ledger_routes``, its ``life`` and ``nonlife`` first dates.
 
     Only the given proposals count: they decide which ledgers a contract is looked up in, and only
     their own life premiums are the contract's.
     """
     linked = routes.where("contract_id IS NOT NULL")
-    with_life = linked.join(life_dates(ledgers), "proposal_id", "left").selectExpr(
+    with_life = linked.join(dates.life, "proposal_id", "left").selectExpr(
         "contract_id", "is_nonlife", "CASE WHEN is_life THEN life END AS life"
     )
     earliest = [F.expr(f"min(life.first_{name}) AS first_{name}") for name in LEDGER_DATES]
@@ -184,14 +228,14 @@ def premiums_by_contract(routes: DataFrame, ledgers: Ledgers) -> DataFrame:
         F.bool_or("is_nonlife").alias("is_nonlife"),
         F.when(F.count("life") > 0, F.struct(earliest)).alias("life"),
     )
-    return contracts.join(nonlife_dates(ledgers), "contract_id", "left").selectExpr(
+    return contracts.join(dates.nonlife, "contract_id", "left").selectExpr(
         "contract_id", "life", "CASE WHEN is_nonlife THEN nonlife END AS nonlife"
     )
 
 
 def contract_premiums(proposals: DataFrame, links: DataFrame, ledgers: Ledgers) -> DataFrame:
     """``premiums_by_contract`` over every contract that a link ties to one of the proposals."""
-    return premiums_by_contract(ledger_routes(proposals).join(links, "proposal_id"), ledgers)
+    return premiums_by_contract(ledger_routes(proposals).join(links, "proposal_id"), ledger_dates(ledgers))
 
 
 def per_ledger(by_contract: DataFrame) -> DataFrame:

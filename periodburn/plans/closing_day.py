@@ -1,20 +1,16 @@
 """One working day end to end: the premium refresh, the hourly snapshots and the dashboard."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
-from periodburn.functions.times import is_office_time, wall_clock, whole_hour
+from periodburn.functions.times import is_office_time
 from periodburn.plans.dashboard_refresh import publish_panels
 from periodburn.plans.premium_refresh import rebuild_first_premiums
-from periodburn.plans.snapshot_run import (
-    Rollover,
-    require_current_period,
-    store_snapshot,
-    take_snapshot,
-)
-from periodburn.sources.folders import Folder, materialize, scratch_space
+from periodburn.plans.snapshot_run import Rollover, record_snapshot, require_current_period
+from periodburn.sources.folders import Folder
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
 
@@ -41,9 +37,12 @@ def run_closing_day(
     outputs: DayOutputs,
     stop_after: time | None = None,
     policy: Rollover = Rollover.LITERAL,
+    triggers: Sequence[time] = TRIGGERS,
 ) -> dict[str, DataFrame]:
     """Work through a day and return the dashboard's tables, or none if told to stop early.
 
+    Each trigger reads the sources anew, but none waits for its time: a live day passes just the present one.
+
     Every hourly run leaves a mark before it writes. A restart keeps the premium table and goes on
     with the last marked run, which may not have finished and is harmless to repeat.
     """
@@ -51,18 +50,13 @@ def run_closing_day(
     history = HistoryStore(spark, outputs.history)
     progress = Folder(spark, f"{outputs.progress}/{day}")
     last_started = max(map(time.fromisoformat, progress.names()), default=None)
-    due = [at for at in TRIGGERS if (last_started or time.min) <= at <= (stop_after or time.max)]
+    due = [at for at in triggers if (last_started or time.min) <= at <= (stop_after or time.max)]
     runs = list(filter(is_office_time, (datetime.combine(day, at) for at in due)))
     if runs:
         require_current_period(sources.calendar, day)
     if last_started is None:
         rebuild_first_premiums(sources, day, outputs.premiums)
-    if runs:
-        with scratch_space(spark):
-            # ``sources`` is one state of the tables, so every run would extract the same groups.
-            groups = materialize(take_snapshot(sources, runs[0], outputs.premiums))
-            for run_time in runs:
-                progress.touch(f"{run_time:%H%M}")
-                snapshot = groups.withColumn("snapshot_at", wall_clock(whole_hour(run_time)))
-                store_snapshot(history, snapshot, sources.calendar, run_time, policy)
+    for run_time in runs:
+        progress.touch(f"{run_time:%H%M}")
+        record_snapshot(sources.reopened(), run_time, outputs.history, outputs.premiums, policy)
     return {} if stop_after else publish_panels(history.read(), outputs.dashboard)

@@ -1,23 +1,22 @@
-"""The dashboard job: seven small tables from one state of the history."""
+"""The dashboard job: seven small tables and the selector choices, from one state of the history."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodburn.operators.dashboard import EVERYTHING, Selection, panels
-from periodburn.plans.history_upkeep import accept_lines
+from periodburn.operators.dashboard import EVERYTHING, Selection, dimension_values, panels
+from periodburn.plans.history_upkeep import read_history_files
 from periodburn.session import run_together
 from periodburn.sources.folders import scratch_space
-from periodburn.sources.history_csv import read_lines
 from periodburn.sources.schemas import HISTORY
-from periodburn.sources.tables import read_table, replace_table
+from periodburn.sources.tables import read_checked, replace_table
 
 
 def publish_panels(
     history: DataFrame, folder: str, selection: Selection = EVERYTHING
 ) -> dict[str, DataFrame]:
-    """Write each panel to ``<folder>/<panel>`` and return the stored tables by name."""
+    """Write each panel, and the ``choices`` on offer, to ``<folder>/<name>``, and return them by name."""
     spark = history.sparkSession
     with scratch_space(spark):
-        tables = panels(history, selection)
+        tables = {**panels(history, selection), "choices": dimension_values(history)}
         stored = run_together(
             spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables
         )
@@ -28,7 +27,7 @@ def refresh_dashboard(
     spark: SparkSession, history_location: str, folder: str, selection: Selection = EVERYTHING
 ) -> dict[str, DataFrame]:
     """Publish the panels of a stored history."""
-    return publish_panels(read_table(spark, history_location, HISTORY), folder, selection)
+    return publish_panels(read_checked(spark, history_location, HISTORY), folder, selection)
 
 
 def refresh_dashboard_from_csv(
@@ -40,5 +39,4 @@ def refresh_dashboard_from_csv(
 ) -> dict[str, DataFrame]:
     """Publish the panels of comma-separated history files, setting unusable lines aside."""
     with scratch_space(spark):
-        history = accept_lines(read_lines(spark, csv_folder), quarantine)
-        return publish_panels(history, folder, selection)
+        return publish_panels(read_history_files(spark, csv_folder, quarantine), folder, selection)

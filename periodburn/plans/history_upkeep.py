@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodburn.operators.history import drop_repeated_runs, last_snapshot_per_day
-from periodburn.operators.joins import join_lookup
+from periodburn.operators.joins import join_counted
+from periodburn.sources import history_csv
 from periodburn.sources.folders import materialize, scratch_space
-from periodburn.sources.history_csv import parse_lines
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.schemas import HISTORY
-from periodburn.sources.tables import read_table, replace_table
+from periodburn.sources.tables import read_checked, replace_table
 
 
 def import_history(history: DataFrame, history_path: str) -> None:
@@ -34,7 +34,7 @@ def accept_lines(lines: DataFrame, quarantine: str, keep_incomplete: bool = Fals
         problem = problem.when(F.isnull("proposal_count"), "no_count")
     rejected = f"CASE WHEN problem IS NOT NULL THEN struct({', '.join(lines.columns)}, problem) END"
     sorted_out = materialize(
-        parse_lines(lines)
+        history_csv.parse_lines(lines)
         .withColumn("problem", problem)
         .selectExpr(*HISTORY.names, f"{rejected} AS rejected")
     )
@@ -42,22 +42,44 @@ def accept_lines(lines: DataFrame, quarantine: str, keep_incomplete: bool = Fals
     return sorted_out.where("rejected.problem IS NULL").drop("rejected")
 
 
-def merge_archive(lines: DataFrame, history_path: str, quarantine: str) -> DataFrame:
-    """Add the archived snapshots that the stored history lacks, and return the whole history.
+def read_history_files(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """The rows of a folder of comma-separated files, parsed once: an export strictly, an archive by line."""
+    if history_csv.is_export(spark, folder):
+        return materialize(history_csv.read_exported_csv(spark, folder))
+    return accept_lines(history_csv.read_lines(spark, folder), quarantine)
+
+
+def export_missing_snapshots(history: DataFrame, folder: str) -> None:
+    """Append the snapshots whose stamps the exchange folder lacks. Exported stamps stay as they are."""
+    spark = history.sparkSession
+    if not history_csv.is_export(spark, folder):
+        history_csv.write_history_csv(history, folder, append=True)
+        return
+    with scratch_space(spark):
+        missing = _without_stamps_of(history_csv.read_exported_csv(spark, folder), history)
+        if not missing.isEmpty():
+            history_csv.write_history_csv(missing, folder, append=True)
+
+
+def merge_snapshots(rows: DataFrame, history_path: str) -> DataFrame:
+    """Add the snapshots that the stored history lacks, and return the whole history.
 
     A stamp that is already stored keeps its stored rows. Days are swapped in whole, so a stop
     cannot leave half a snapshot that a rerun would take for a stored one.
     """
-    history = HistoryStore(lines.sparkSession, history_path)
+    history = HistoryStore(rows.sparkSession, history_path)
     history.recover()
-    with scratch_space(lines.sparkSession):
-        stored_stamps = materialize(history.read().select("snapshot_at").distinct())
-        archive = accept_lines(lines, quarantine)
-        missing = join_lookup(archive, stored_stamps, "snapshot_at", "left_anti")
-        history.merge(missing, DataFrame.unionByName)
+    with scratch_space(rows.sparkSession):
+        history.merge(_without_stamps_of(history.read(), rows), DataFrame.unionByName)
     return history.read()
 
 
+def merge_archive(lines: DataFrame, history_path: str, quarantine: str) -> DataFrame:
+    """``merge_snapshots`` for the lines of archived files."""
+    with scratch_space(lines.sparkSession):
+        return merge_snapshots(accept_lines(lines, quarantine), history_path)
+
+
 def compact_history(spark: SparkSession, history_location: str, target_path: str) -> DataFrame:
     """Store each day's last snapshot, without the rows of repeated runs, and return the result.
 
@@ -66,6 +88,10 @@ def compact_history(spark: SparkSession, history_location: str, target_path: str
     """
     target = HistoryStore(spark, target_path)
     target.recover()
-    history = read_table(spark, history_location, HISTORY)
+    history = read_checked(spark, history_location, HISTORY)
     target.replace_partitions(drop_repeated_runs(last_snapshot_per_day(history)))
     return target.read()
+
+
+def _without_stamps_of(known: DataFrame, rows: DataFrame) -> DataFrame:
+    return join_counted(rows, known.select("snapshot_at").distinct(), "snapshot_at", "left_anti")

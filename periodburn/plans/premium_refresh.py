@@ -5,34 +5,46 @@ It can rebuild the table, refill an existing one, or merge in just the new ledge
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from periodburn.functions.labels import is_life
 from periodburn.operators import premiums
-from periodburn.operators.joins import restrict_to
 from periodburn.operators.proposals import fold_labels
+from periodburn.plans.ledger_state import LifeMatcher, minima_table
 from periodburn.sources.folders import scratch_space
 from periodburn.sources.inputs import Ledgers, Sources
-from periodburn.sources.partitioned import PartitionedTable
+from periodburn.sources.keyed import KeyedTable
 from periodburn.sources.schemas import FIRST_PREMIUMS, PREMIUM_DATES, TEXT, schema_of
-from periodburn.sources.tables import insert_rows, reload_table, replace_table
+from periodburn.sources.tables import insert_rows, is_path, read_checked, reload_table, replace_table
 
 COHORT = schema_of(proposal_id=TEXT, product_group=TEXT, contract_id=TEXT, ledger=TEXT)
 
-# What a merged table holds beside the first-premium columns. Each ledger's dates can move on their own,
-# so both are kept; ``before`` has the proposal's dates as they were before the load named in ``load_name``.
-MERGE_STATE = schema_of(
-    life=PREMIUM_DATES, nonlife=PREMIUM_DATES, load_name=TEXT, before=ArrayType(PREMIUM_DATES)
+# A merged table's row per proposal. ``before`` has its dates as they were before the load ``load_name``.
+# A proposal that no longer has a premium keeps a row with neither ledger's dates.
+MERGED_PREMIUMS = schema_of(
+    proposal_id=TEXT,
+    contract_id=TEXT,
+    life=PREMIUM_DATES,
+    nonlife=PREMIUM_DATES,
+    load_name=TEXT,
+    before=ArrayType(PREMIUM_DATES),
 )
-MERGED_PREMIUMS = StructType([*FIRST_PREMIUMS, *MERGE_STATE])
 
 
 def first_premium_rows(sources: Sources, run_day: date) -> DataFrame:
     """The rows of the first-premium table for one run day, not yet stored."""
     recent = premiums.recent_proposals(sources.proposals, sources.calendar, run_day)
-    return premiums.first_premiums(recent, sources.links, sources.ledgers)
+    routes = premiums.linked_routes(recent, sources.links)
+    return premiums.first_premiums(routes, premiums.ledger_dates(sources.ledgers), keys_from=sources.links)
+
+
+def read_first_premiums(spark: SparkSession, location: str) -> DataFrame:
+    """The first-premium table, whichever of the three forms keeps it."""
+    if is_path(location) and _merged_table(spark, location).exists():
+        return _merged_rows(spark, location).select(FIRST_PREMIUMS.names)
+    return read_checked(spark, location, FIRST_PREMIUMS)
 
 
 def rebuild_first_premiums(sources: Sources, run_day: date, target: str) -> DataFrame:
@@ -61,47 +73,62 @@ def load_premium_cohort(sources: Sources, run_day: date, table: str) -> DataFram
 def merge_first_premiums(
     sources: Sources, new_rows: Ledgers, run_day: date, path: str, load_name: str
 ) -> DataFrame:
-    """Merge new postings and allocations into the table at ``path``, creating it if need be.
+    """Merge new ledger rows into the table at ``path``, creating it if need be.
 
-    ``new_rows.payments`` must hold every payment that the new allocations may point to. A date is
-    only ever filled or moved earlier, so a load can be repeated. Nothing is ever taken out:
-    start a new table when the period changes, or when links or products are corrected.
+    The earliest dates of every contract, payment and allocation seen so far are kept beside the table. The
+    result therefore equals a rebuild from all loads, also for a new proposal on an old contract, a payment
+    that follows its allocation, or a new period. No earlier ledger row is read, and only proposals that
+    change are written. A load can be repeated.
 
-    The hourly job can read the table like a rebuilt one. Returns its first-premium rows, each with the
-    ``merge_action`` of this load.
+    Returns the table's first-premium rows, each with the ``merge_action`` of this load.
     """
-    table = PartitionedTable.by_hash(sources.spark, path, MERGED_PREMIUMS, "proposal_id")
+    spark = sources.spark
+    life = LifeMatcher(spark, f"{path}/_ledgers", f"{path}/_ledgers/matches")
+    contracts = minima_table(spark, f"{path}/_ledgers/contracts", premiums.LEDGER_DATES, contract_id=TEXT)
+    table = _merged_table(spark, path)
     recent = premiums.recent_proposals(sources.proposals, sources.calendar, run_day)
-    with scratch_space(sources.spark):
-        payments = restrict_to(new_rows.payments, new_rows.allocations, "payment_id")
-        ledgers = new_rows._replace(payments=payments)
-        found = premiums.premiums_by_proposal(recent, sources.links, ledgers)
-        table.upsert(found.withColumn("load_name", F.lit(load_name)), _keep_earliest)
+    with scratch_space(spark):
+        life.add(
+            new_rows.payments.where(premiums.is_premium_payment()),
+            new_rows.allocations.where(premiums.is_premium_allocation()),
+        )
+        contracts.add(contracts.resolved(new_rows.nonlife))
+        dates = premiums.LedgerDates.of(life.matches.versions(), contracts.versions())
+        routes = premiums.linked_routes(recent, sources.links)
+        found = premiums.premiums_by_proposal(routes, dates, keys_from=sources.links)
+        table.add(_differences(table.read(), found, load_name))
     untouched = F.col("load_name") != load_name
     action = (
         F.when(untouched | F.array_contains("before", F.struct(PREMIUM_DATES.names)), "unchanged")
         .when(F.isnull("before"), "inserted")
         .otherwise("updated")
     )
-    return table.read().select(*FIRST_PREMIUMS.names, action.alias("merge_action"))
+    return _merged_rows(spark, path).select(*FIRST_PREMIUMS.names, action.alias("merge_action"))
 
 
-def _keep_earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
-    # Where a proposal has two rows, both carry the same state.
-    states = stored.where(F.struct(PREMIUM_DATES.names) == F.coalesce("life", "nonlife"))
-    old = states.withColumn("dates", premiums.date_sets()).alias("old")
-    merged = old.join(found.alias("new"), "proposal_id", "full").select(
-        "proposal_id",
-        F.expr("coalesce(new.contract_id, old.contract_id) AS contract_id"),
-        _earlier_dates("life"),
-        _earlier_dates("nonlife"),
-        F.expr("coalesce(new.load_name, old.load_name) AS load_name"),
-        F.expr("if(new.load_name <> old.load_name, old.dates, old.before) AS before"),
-    )
-    return merged.select("*", F.inline(premiums.date_sets()))
+def _merged_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, MERGED_PREMIUMS, "proposal_id")
+
 
+def _merged_rows(spark: SparkSession, path: str) -> DataFrame:
+    return _with_premium(_merged_table(spark, path).read()).select("*", F.inline(premiums.date_sets()))
 
-def _earlier_dates(ledger: str) -> Column:
-    old, new = F.col(f"old.{ledger}"), F.col(f"new.{ledger}")
-    dates = F.struct([F.least(old[name], new[name]).alias(name) for name in PREMIUM_DATES.names])
-    return F.when(old.isNotNull() | new.isNotNull(), dates).alias(ledger)
+
+def _with_premium(stored: DataFrame) -> DataFrame:
+    return stored.where("life IS NOT NULL OR nonlife IS NOT NULL")
+
+
+def _differences(stored: DataFrame, found: DataFrame, load_name: str) -> DataFrame:
+    """The rows that turn the stored proposals into those found."""
+    old = _with_premium(stored).withColumn("dates", premiums.date_sets()).alias("old")
+    both = old.join(found.alias("new"), "proposal_id", "full")
+    same = "old.contract_id <=> new.contract_id AND old.life <=> new.life AND old.nonlife <=> new.nonlife"
+    before = F.when(F.col("load_name") == load_name, F.col("before")).otherwise(F.col("dates"))
+    return both.where(f"NOT ({same})").select(
+        "proposal_id",
+        "new.contract_id",
+        "new.life",
+        "new.nonlife",
+        F.lit(load_name).alias("load_name"),
+        before.alias("before"),
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from periodburn.functions.times import day_literal
 from periodburn.operators.backlog import daily_backlog
-from periodburn.operators.extracts import proposal_detail
+from periodburn.operators.extracts import detail_scope, proposal_detail
 from periodburn.sources.folders import scratch_space
 from periodburn.sources.inputs import Sources
 from periodburn.sources.partitioned import PartitionedTable
@@ -16,9 +16,8 @@ from periodburn.sources.tables import replace_table
 
 def detail_rows(sources: Sources, run_day: date, start_day: date) -> DataFrame:
     """The rows of the detail report, not yet stored."""
-    return proposal_detail(
-        sources.proposals, sources.links, sources.ledgers, sources.calendar, run_day, start_day
-    )
+    kept = detail_scope(sources.proposals, sources.calendar, run_day, start_day)
+    return proposal_detail(kept, sources.links, sources.ledgers)
 
 
 def build_detail_report(sources: Sources, run_day: date, start_day: date, target: str) -> DataFrame:

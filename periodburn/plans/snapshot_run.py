@@ -1,5 +1,6 @@
 """The hourly job: extract the current closing, sum it up and add it to the history."""
 
+from collections.abc import Callable
 from datetime import date, datetime
 from enum import Enum
 
@@ -9,12 +10,10 @@ from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.times import is_office_time, whole_hour
 from periodburn.operators import extracts
 from periodburn.operators.history import rollover_decisions
-from periodburn.plans.premium_refresh import first_premium_rows
+from periodburn.plans.premium_refresh import first_premium_rows, read_first_premiums
 from periodburn.sources.folders import scratch_space
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
-from periodburn.sources.schemas import FIRST_PREMIUMS
-from periodburn.sources.tables import read_checked
 
 
 class NoCurrentPeriod(ValueError):
@@ -36,7 +35,7 @@ def closing_rows(
 ) -> DataFrame:
     """The current closing with the daily job's dates; without its table they are derived anew."""
     if premium_table:
-        premiums = read_checked(sources.spark, premium_table, FIRST_PREMIUMS)
+        premiums = read_first_premiums(sources.spark, premium_table)
     else:
         premiums = first_premium_rows(sources, run_time.date())
     return extracts.closing_rows(sources.proposals, premiums, sources.calendar, run_time)
@@ -68,12 +67,15 @@ def store_snapshot(
     calendar: ClosingCalendar,
     run_time: datetime,
     policy: Rollover,
+    before_rollover: Callable[[], None] | None = None,
 ) -> None:
     """Append a run's snapshot or start anew with it. A rerun replaces its hour's rows."""
     history.recover()
     stamp = whole_hour(run_time)
     decision = rollover_decisions(history.last_day(), calendar, [run_time]).first()
     if not decision[f"append_{policy.value}"]:
+        if before_rollover:
+            before_rollover()
         history.overwrite(snapshot)
     elif decision.last_snapshot_at < stamp:
         history.append(snapshot)
@@ -87,12 +89,16 @@ def record_snapshot(
     history_path: str,
     premium_table: str | None = None,
     policy: Rollover = Rollover.LITERAL,
+    before_rollover: Callable[[], None] | None = None,
 ) -> DataFrame:
-    """Run the hourly job once and return the stored history. Outside office hours it only reads."""
+    """Run the hourly job once and return the stored history. Outside office hours it only reads.
+
+    ``before_rollover`` is called if the run is about to replace the whole history.
+    """
     history = HistoryStore(sources.spark, history_path)
     if is_office_time(run_time):
         require_current_period(sources.calendar, run_time.date())
         with scratch_space(sources.spark):
             snapshot = take_snapshot(sources, run_time, premium_table)
-            store_snapshot(history, snapshot, sources.calendar, run_time, policy)
+            store_snapshot(history, snapshot, sources.calendar, run_time, policy, before_rollover)
     return history.read()

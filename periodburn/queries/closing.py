@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import extracts, proposals
+from periodburn.operators.premiums import recent_proposals
 from periodburn.plans import reports, snapshot_run
-from periodburn.plans.premium_refresh import first_premium_rows
 from periodburn.queries import sql_parts as sql
 from periodburn.queries.premiums import (
     FIRST_PAID_PREMIUM_SQL,
@@ -144,8 +144,9 @@ PROPOSAL_DETAIL_SQL = f"""
 def premium_grain_reconciliation(spark: SparkSession, data_dir: str, *, at: datetime = RUN_TIME) -> DataFrame:
     """Proposals whose first booking differs between the detail report and the daily table."""
     sources = Sources.in_folder(spark, data_dir)
-    detail = reports.detail_rows(sources, at.date(), year_start(at))
-    return extracts.booking_differences(detail, first_premium_rows(sources, at.date()))
+    kept = extracts.detail_scope(sources.proposals, sources.calendar, at.date(), year_start(at))
+    recent = recent_proposals(sources.proposals, sources.calendar, at.date())
+    return extracts.booking_differences(kept, recent, sources.links, sources.ledgers)
 
 
 PREMIUM_GRAIN_RECONCILIATION_SQL = f"""

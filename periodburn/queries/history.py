@@ -5,12 +5,12 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from periodburn.operators import history as history_checks
-from periodburn.operators.dashboard import stack_panels
-from periodburn.plans import closing_day, history_upkeep, snapshot_run
+from periodburn.operators.dashboard import stack_panels, stack_with_choices
+from periodburn.plans import closing_day, csv_loop, history_upkeep, snapshot_run
 from periodburn.queries import sql_parts as sql
 from periodburn.queries.closing import SNAPSHOT_AGGREGATE_SQL, extract_sql, snapshot_sql
-from periodburn.queries.dashboard import DASHBOARD_TABLES_SQL
-from periodburn.queries.exchange import COMPLETE_ARCHIVE_SQL
+from periodburn.queries.dashboard import DASHBOARD_TABLES_SQL, DIMENSION_VALUES_SQL
+from periodburn.queries.exchange import COMPLETE_ARCHIVE_SQL, EXPORT_HISTORY_CSV_SQL
 from periodburn.queries.premiums import daily_premium_table, first_premiums_sql
 from periodburn.queries.standard_run import (
     FIRST_RUN_OF_NEXT_PERIOD,
@@ -91,20 +91,44 @@ def closing_day_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_panels(closing_day.run_closing_day(sources, RUN_DAY, outputs))
 
 
-CLOSING_DAY_RUN_SQL = f"""
-    WITH recorded AS (
-        SELECT * REPLACE (
-            unnest(generate_series(TIMESTAMP '2018-06-15 07:00:00', TIMESTAMP '2018-06-15 17:00:00',
-                                   INTERVAL 1 HOUR)) AS snapshot_at)
-        FROM ({SNAPSHOT_AGGREGATE_SQL})
-    ),
-    surviving AS (
+def _after_hourly_runs_sql(first_hour: int, last_hour: int) -> str:
+    first, last = (f"TIMESTAMP '2018-06-15 {hour:02}:00:00'" for hour in (first_hour, last_hour))
+    return f"""
         {_SURVIVING_HISTORY_SQL}
-        AND NOT (snapshot_at BETWEEN '2018-06-15 07:00:00' AND '2018-06-15 17:00:00'
-                 AND snapshot_at = date_trunc('hour', snapshot_at))
+        AND NOT (snapshot_at BETWEEN {first} AND {last} AND snapshot_at = date_trunc('hour', snapshot_at))
+        UNION ALL
+        SELECT * REPLACE (unnest(generate_series({first}, {last}, INTERVAL 1 HOUR)) AS snapshot_at)
+        FROM ({SNAPSHOT_AGGREGATE_SQL})
+    """
+
+
+CLOSING_DAY_RUN_SQL = f"""
+    WITH stored AS ({_after_hourly_runs_sql(7, 17)})
+    FROM (WITH snapshot_history AS (FROM stored) FROM ({DASHBOARD_TABLES_SQL}))
+"""
+
+
+def hourly_csv_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three runs in two hours through the comma-separated history; returns the last dashboard and choices."""
+    sources, folder = Sources.in_folder(spark, data_dir), new_folder(spark, "csv-loop")
+    history, files, panels = (f"{folder}/{name}" for name in ("history", "files", "panels"))
+    history_upkeep.import_history(sources.history, history)
+    premiums = daily_premium_table(sources)
+    for run_time in (RUN_TIME.replace(minute=5), RUN_TIME, RUN_TIME + timedelta(hours=1)):
+        published = csv_loop.run_csv_loop(sources.reopened(), run_time, history, files, panels, premiums)
+    return stack_with_choices(published)
+
+
+HOURLY_CSV_LOOP_SQL = f"""
+    WITH stored AS ({_after_hourly_runs_sql(10, 11)}),
+    exported AS (WITH snapshot_history AS (FROM stored) {EXPORT_HISTORY_CSV_SQL})
+    SELECT panel, snapshot_at, status_group, status, choice, value FROM (
+        WITH snapshot_history AS (FROM exported)
+        FROM ({DASHBOARD_TABLES_SQL})
+        UNION ALL BY NAME
+        SELECT replace(dimension, '_group', '') || '_choice' AS panel, value AS choice
+        FROM ({DIMENSION_VALUES_SQL})
     )
-    FROM (WITH snapshot_history AS (FROM surviving UNION ALL FROM recorded)
-          FROM ({DASHBOARD_TABLES_SQL}))
 """
 
 

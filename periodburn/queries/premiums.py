@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from periodburn.operators import premiums
+from periodburn.operators.joins import restrict_to
 from periodburn.operators.proposals import current_closing
 from periodburn.plans import premium_refresh
 from periodburn.queries import sql_parts as sql
@@ -168,14 +169,24 @@ def unbooked_premium_reasons(spark: SparkSession, data_dir: str, *, at: datetime
     """Why each proposal of the current closing that lacks a booked premium has none."""
     sources = Sources.in_folder(spark, data_dir)
     in_scope = current_closing(sources.proposals, sources.calendar, at.date())
-    return premiums.unbooked_reasons(in_scope, sources.links, sources.ledgers)
+    # The daily job routes a proposal by all its recent rows, also those outside the closing.
+    recent = premiums.recent_proposals(sources.proposals, sources.calendar, at.date())
+    routes = premiums.linked_routes(restrict_to(recent, in_scope, "proposal_id"), sources.links)
+    return premiums.unbooked_reasons(routes, sources.ledgers)
 
 
 UNBOOKED_PREMIUM_REASONS_SQL = f"""
     WITH closing AS (
-        SELECT proposal_id, product_group = 'ELET' AS wants_life, nullif(contract_id, '') AS contract_id
-        FROM ({sql.DATED_PROPOSALS}) LEFT JOIN contract_links USING (proposal_id)
-        WHERE {sql.IN_SCOPE} AND proposal_id IS NOT NULL
+        SELECT proposal_id, ledger = 'life' AS wants_life, contract_id FROM ({PREMIUM_COHORT_SQL})
+        WHERE proposal_id IN (SELECT proposal_id FROM ({sql.DATED_PROPOSALS}) WHERE {sql.IN_SCOPE})
+    ),
+    allocated AS (
+        SELECT proposal_id,
+               entity_type = 'Premium' AND allocation_status = 'normal' AND country = 'HU'
+                   AND currency = 'HUF' AS is_valid,
+               payment_id IN (SELECT payment_id FROM life_payments
+                              WHERE payment_type IN ('propprem', 'reguprem')) AS is_paid
+        FROM life_allocations
     ),
     entries AS (
         SELECT proposal_id, true AS in_life, booked_at IS NOT NULL AS booked
@@ -188,6 +199,10 @@ UNBOOKED_PREMIUM_REASONS_SQL = f"""
                 WHEN bool_or(in_life = wants_life) THEN 'not_booked'
                 WHEN count(in_life) > 0 THEN 'other_ledger'
                 WHEN contract_id IS NULL AND NOT bool_and(wants_life) THEN 'no_contract'
+                WHEN proposal_id IN (SELECT proposal_id FROM allocated WHERE is_paid AND is_valid IS NOT TRUE)
+                    THEN 'allocation_rejected'
+                WHEN proposal_id IN (SELECT proposal_id FROM allocated WHERE is_valid AND is_paid IS NOT TRUE)
+                    THEN 'payment_missing'
                 ELSE 'not_paid' END AS reason
     FROM closing LEFT JOIN entries USING (proposal_id)
     GROUP BY proposal_id, contract_id HAVING bool_or(in_life = wants_life AND booked) IS NOT TRUE

@@ -37,7 +37,8 @@ AVAILABLE_AT = {
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot history that split, late and replayed poll files add up to."""
     sources = Sources.in_folder(spark, data_dir)
-    lookups = {"calendar": sources.calendar, "premium_table": daily_premium_table(sources)}
+    calendar, premiums = sources.tables["closing_calendar"], daily_premium_table(sources)
+    lookups = {"calendar_table": calendar, "premium_table": premiums}
     return _replayed(PolledHistory, sources, "proposal_polls", **lookups)
 
 

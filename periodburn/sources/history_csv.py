@@ -4,11 +4,14 @@ Files written here are read back strictly. Archived files of earlier runs were a
 months and hold broken lines, so they are read line by line and checked.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodburn.functions.numbers import parse_count, parse_number
 from periodburn.functions.times import parse_wall_clock
+from periodburn.sources.folders import Folder
 from periodburn.sources.schemas import HISTORY
 from periodburn.sources.tables import blank_to_null
 
@@ -27,25 +30,38 @@ _EXCHANGE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_EXPORT_MARK = "_EXPORTED"
 _FIELD = r'(?:"[^"]*+"|[^,"]*+)'
 _GOOD_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(HISTORY) - 1}}}\z"
 _HEADER_LINE = r'\A("?)snapshot_at\1(,|\z)'
 
 
 def write_history_csv(history: DataFrame, folder: str, append: bool = False) -> None:
-    """Start the exchange folder anew from these rows, or add them as further files."""
+    """Start the exchange folder anew from these rows, or add them as further files.
+
+    The files are written under a name that readers skip and then renamed together, so after a stop the
+    folder has either all the rows or none of them.
+    """
     rows = blank_to_null(history.selectExpr(*HISTORY.names))
-    writer = rows.withColumn("snapshot_at", F.col("snapshot_at").cast("string")).write
-    writer.options(**_EXCHANGE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(folder, mode="append" if append else "overwrite")
+    rows = rows.withColumn("snapshot_at", F.col("snapshot_at").cast("string"))
+    files, name = Folder(history.sparkSession, folder), f"export-{uuid.uuid4().hex}"
+    if not append:
+        # A partitioned write of no rows leaves no file.
+        rows.limit(0).write.partitionBy("snapshot_at").csv(folder, mode="overwrite")
+    files.touch(_EXPORT_MARK)
+    rows.write.options(**_EXCHANGE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/_{name}")
+    files.move(f"_{name}", name)
+
+
+def is_export(spark: SparkSession, folder: str) -> bool:
+    """Whether ``write_history_csv`` has written to a folder."""
+    return Folder(spark, folder).has(_EXPORT_MARK)
 
 
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder made by ``write_history_csv``; a malformed row is an error."""
-    reader = spark.read.schema(HISTORY).options(
-        **_EXCHANGE_OPTIONS, multiLine=True, mode="FAILFAST"
-    )
-    return reader.csv(folder)
+    """Read a folder made by ``write_history_csv``; a missing column or a malformed row is an error."""
+    reader = spark.read.schema(HISTORY).options(**_EXCHANGE_OPTIONS, multiLine=True, recursiveFileLookup=True)
+    return reader.csv(folder, mode="FAILFAST", enforceSchema=False)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

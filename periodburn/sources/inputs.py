@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from periodburn import rules
 from periodburn.functions.calendar import ClosingCalendar
 from periodburn.sources.schemas import INPUT_TABLES
-from periodburn.sources.tables import blank_to_null, conform, read_checked, read_table
+from periodburn.sources.tables import blank_to_null, conform, is_path, read_checked
 
 
 class Ledgers(NamedTuple):
@@ -26,35 +26,35 @@ class Sources:
     A table is given as a Parquet path, a catalog name or a DataFrame, such as a JDBC read.
     In the insurer's tables and in polls, empty text reads as null. Rule codes are the exception:
     they stay as stored, which lets the premium filters on them reach the scan.
-
-    ``check_schemas`` spends one footer read per Parquet table to stop on a missing column, which
-    would otherwise read as null.
+    A missing column is an error.
     """
 
-    def __init__(
-        self, spark: SparkSession, tables: Mapping[str, str | DataFrame], check_schemas: bool = False
-    ):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, str | DataFrame]):
         unknown = sorted(set(tables) - set(INPUT_TABLES))
         if unknown:
             raise ValueError(f"unknown input table: {', '.join(unknown)}")
         self.spark = spark
         self.tables = dict(tables)
-        self._read = read_checked if check_schemas else read_table
 
     @classmethod
-    def in_folder(
-        cls, spark: SparkSession, folder: str, check_schemas: bool = False, **elsewhere: str | DataFrame
-    ) -> "Sources":
+    def in_folder(cls, spark: SparkSession, folder: str, **elsewhere: str | DataFrame) -> "Sources":
         """Inputs that lie side by side as ``<folder>/<table>.parquet``, but for those named."""
         tables = {name: f"{folder}/{name}.parquet" for name in INPUT_TABLES}
-        return cls(spark, {**tables, **elsewhere}, check_schemas)
+        return cls(spark, {**tables, **elsewhere})
+
+    def reopened(self) -> "Sources":
+        """The same inputs as they are now, for the next run of a repeating job."""
+        for table in self.tables.values():
+            if isinstance(table, str) and not is_path(table):
+                self.spark.catalog.refreshTable(table)
+        return Sources(self.spark, self.tables)
 
     def stored(self, name: str) -> DataFrame:
         """A table's declared columns with their values exactly as stored."""
         table, schema = self.tables[name], INPUT_TABLES[name]
         if isinstance(table, DataFrame):
             return conform(table, schema, name)
-        return self._read(self.spark, table, schema)
+        return read_checked(self.spark, table, schema)
 
     @cached_property
     def calendar(self) -> ClosingCalendar:

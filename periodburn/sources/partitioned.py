@@ -21,8 +21,6 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 _STAGING_PREFIX = ".spark-staging-"
 _UNCOMMITTED_FOLDER = "_temporary"
 
-_BUCKET_PREFIX = "bucket_of_"
-
 
 def replace_by(*keys: str) -> Merge:
     """The merge in which a change takes the place of the stored row with the same keys."""
@@ -49,26 +47,6 @@ class PartitionedTable:
         """A table partitioned by the month of a day or time column."""
         return cls(spark, path, schema, "month", F.trunc(column, "month"))
 
-    @classmethod
-    def by_hash(
-        cls, spark: SparkSession, path: str, schema: StructType, key: str
-    ) -> "PartitionedTable":
-        """A table in hash buckets of a key.
-
-        A new table gets one bucket per core of the cluster. The count is part of the folder
-        names, so later runs keep it whatever cluster they run on.
-        """
-        folder = Folder(spark, path)
-        names = [*folder.names(), *(name for _, name in _staged_partitions(spark, path))]
-        counts = [
-            int(name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
-            for name in names
-            if name.startswith(_BUCKET_PREFIX)
-        ]
-        buckets = counts[0] if counts else spark.sparkContext.defaultParallelism
-        bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
-        return cls(spark, path, schema, f"{_BUCKET_PREFIX}{buckets}", bucket)
-
     def partitions(self) -> list[str]:
         """The values of the stored partitions, sorted as text."""
         prefix = f"{self._name}="
@@ -93,7 +71,7 @@ class PartitionedTable:
         self._overwrite(rows, self.path, "static")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that fall in few partitions, as a rule without a shuffle or touching stored files."""
+        """Add rows, as a rule without touching stored files."""
         self.recover()
         if self._folder.has(_UNCOMMITTED_FOLDER):
             # A plain append would commit the files of a killed one along with its own.
@@ -147,11 +125,12 @@ class PartitionedTable:
         return [name for name in names if name.endswith(".parquet")]
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).withColumn(self._name, self._value)
+        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+        placed = rows.selectExpr(*self.schema.names).withColumn(self._name, self._value)
+        return placed.hint("rebalance", self._name)
 
     def _overwrite(self, rows: DataFrame, path: str, mode: str) -> None:
-        # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-        writer = self._placed(rows).hint("rebalance", self._name).write.partitionBy(self._name)
+        writer = self._placed(rows).write.partitionBy(self._name)
         writer.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite")
 
 

@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import is_processed
 from periodburn.functions.times import wall_clock
 from periodburn.operators.extracts import aggregate_snapshots, polled_closing_rows
-from periodburn.operators.joins import restrict_to
 from periodburn.operators.polls import observations, office_hour_polls, spells, with_parsed_times
+from periodburn.plans.premium_refresh import read_first_premiums
 from periodburn.sources.folders import materialize
 from periodburn.sources.history_store import HistoryStore
+from periodburn.sources.inputs import Sources
+from periodburn.sources.keyed import KeyedTable
 from periodburn.sources.partitioned import PartitionedTable
-from periodburn.sources.schemas import FIRST_PREMIUMS, PROPOSALS, TEXT, TIME, WHOLE, schema_of
-from periodburn.sources.tables import empty_table, read_checked, read_table, replace_table, table_exists
-from periodburn.streaming.job import BatchLog, StreamJob
+from periodburn.sources.schemas import PROPOSALS, TEXT, TIME, WHOLE, schema_of
+from periodburn.sources.tables import empty_table, read_table, replace_table, table_exists
+from periodburn.streaming.job import StreamJob
 
 STALLED_AFTER = timedelta(hours=168)
 
@@ -38,8 +39,8 @@ class PolledHistory(StreamJob):
     """One snapshot per office hour, from the last poll of that hour.
 
     A snapshot's vintages depend on its whole poll, so it cannot be built up file by file. Rows are
-    filed by hour instead, and each batch recomputes just the hours it touches, with the premium table as
-    it is at that moment.
+    filed by hour instead, and each batch recomputes just the hours it touches, with the calendar and the
+    premium table as they are at that moment.
     """
 
     def __init__(
@@ -47,12 +48,12 @@ class PolledHistory(StreamJob):
         spark: SparkSession,
         landing: str,
         folder: str,
-        calendar: ClosingCalendar,
+        calendar_table: str | DataFrame,
         premium_table: str,
         files_per_batch: int | None = None,
     ):
         super().__init__(spark, landing, folder, files_per_batch)
-        self.calendar = calendar
+        self.lookups = Sources(spark, {"closing_calendar": calendar_table})
         self.premium_table = premium_table
         self.history = HistoryStore(spark, self.table_path)
         hour = F.expr("concat(date(snapshot_at), 'T', lpad(hour(snapshot_at), 2, '0'))")
@@ -71,8 +72,8 @@ class PolledHistory(StreamJob):
         # One row per touched hour.
         last_polls = filed.groupBy("snapshot_at").agg(F.max("polled_at").alias("polled_at"))
         polled = filed.join(F.broadcast(last_polls), ["snapshot_at", "polled_at"], "left_semi")
-        premiums = read_checked(self.spark, self.premium_table, FIRST_PREMIUMS)
-        rows = polled_closing_rows(polled, premiums, self.calendar)
+        premiums = read_first_premiums(self.spark, self.premium_table)
+        rows = polled_closing_rows(polled, premiums, self.lookups.reopened().calendar)
         self.history.replace_snapshots(hours, aggregate_snapshots(rows))
 
     def read(self) -> DataFrame:
@@ -83,19 +84,21 @@ class StalledProposals(StreamJob):
     """The unprocessed proposals of the newest poll whose status has not moved for a week.
 
     Each proposal's open spell is stored, and a newer observation just extends or replaces it. A
-    late one can split or lengthen the spell, so such a proposal is replayed from the log.
+    late one can split or lengthen the spell, so for such a proposal its one observation per poll is looked
+    up. A batch writes the spells of its own proposals only.
     """
 
     def changes(self) -> DataFrame:
         return self.landed("proposal_polls").select(OBSERVATIONS.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = BatchLog(self.spark, f"{self.folder}/observations", OBSERVATIONS)
-        path = f"{self.folder}/open_spells"
-        open_spells = PartitionedTable.by_hash(self.spark, path, OPEN_SPELLS, "proposal_id")
-        new = log.add(observations(batch), batch_id)
-        open_spells.merge(new, lambda stored, observed: _advance(stored, observed, log))
-        replace_table(_stalled(open_spells.read()), self.table_path)
+        path = f"{self.folder}/timelines"
+        timelines = KeyedTable(self.spark, path, OBSERVATIONS, "proposal_id", observations)
+        open_spells = KeyedTable(self.spark, f"{self.folder}/open_spells", OPEN_SPELLS, "proposal_id")
+        new = materialize(observations(batch))
+        timelines.add(new)
+        open_spells.add(_advance(materialize(open_spells.look_up(new)), new, timelines))
+        replace_table(_stalled(open_spells), self.table_path)
 
     def read(self) -> DataFrame:
         if not table_exists(self.spark, self.table_path):
@@ -103,28 +106,23 @@ class StalledProposals(StreamJob):
         return read_table(self.spark, self.table_path, STALLED)
 
 
-def _advance(stored: DataFrame, new: DataFrame, log: BatchLog) -> DataFrame:
-    """The open spells after some new observations; those of unobserved proposals just pass through."""
-    same_proposal = stored["proposal_id"].eqNullSafe(new["proposal_id"])
-    # A spell's two ends stand for all its observations. Having no row id, they yield to logged ones.
-    ends = stored.join(new, same_proposal, "left_semi").withColumn(
-        "polled_at", F.explode(F.array("unchanged_since", "last_polled_at"))
-    )
+def _advance(stored: DataFrame, new: DataFrame, timelines: KeyedTable) -> DataFrame:
+    """The open spells of the newly observed proposals, from those ``stored`` for them."""
+    # A spell's two ends stand for all its observations. Having no row id, they yield to stored ones.
+    ends = stored.withColumn("polled_at", F.explode(F.array("unchanged_since", "last_polled_at")))
     evidence = new.unionByName(ends, allowMissingColumns=True).select(OBSERVATIONS.names)
     behind = new.join(stored, "proposal_id").where("polled_at <= last_polled_at")
     late = materialize(behind.select("proposal_id"))
     if not late.isEmpty():
-        evidence = evidence.unionByName(restrict_to(log.read(), late, "proposal_id"))
+        evidence = evidence.unionByName(timelines.look_up(late))
     current = spells(observations(evidence)).where("valid_to IS NULL")
-    advanced = current.withColumnRenamed("valid_from", "unchanged_since").select(stored.columns)
-    return stored.join(new, same_proposal, "left_anti").union(advanced)
-
-
-def _stalled(open_spells: DataFrame) -> DataFrame:
-    newest_poll = wall_clock(open_spells.agg(F.max("last_polled_at")).first()[0])
-    return open_spells.where(
-        F.isnotnull("proposal_id")
-        & (F.col("last_polled_at") == newest_poll)
-        & (F.col("unchanged_since") <= newest_poll - F.lit(STALLED_AFTER))
-        & ~is_processed()
-    ).select(STALLED.names)
+    return current.withColumnRenamed("valid_from", "unchanged_since")
+
+
+def _stalled(open_spells: KeyedTable) -> DataFrame:
+    """``last_polled_at`` never falls, so only the versions that reach the newest poll need resolving."""
+    versions = open_spells.versions()
+    newest_poll = wall_clock(versions.agg(F.max("last_polled_at")).first()[0])
+    present = versions.where(F.isnotnull("proposal_id") & (F.col("last_polled_at") == newest_poll))
+    is_stalled = (F.col("unchanged_since") <= newest_poll - F.lit(STALLED_AFTER)) & ~is_processed()
+    return open_spells.resolved(present).where(is_stalled).select(STALLED.names)

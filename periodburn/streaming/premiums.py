@@ -5,23 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from periodburn.operators import premiums
-from periodburn.operators.joins import restrict_to
-from periodburn.sources.partitioned import PartitionedTable, replace_by
-from periodburn.sources.schemas import LIFE_PAYMENTS, PREMIUM_DATES, TEXT, TIME, WHOLE, schema_of
+from periodburn.plans.ledger_state import LifeMatcher
+from periodburn.sources.keyed import KeyedTable
+from periodburn.sources.schemas import LIFE_PAYMENTS, PREMIUM_DATES, TEXT, WHOLE, schema_of
 from periodburn.streaming.job import STATE_ON_DISK, BatchLog, StreamJob
-from periodburn.sources.folders import materialize
 
 CONTRACT_DATES = StructType(
     [*schema_of(contract_id=TEXT), *PREMIUM_DATES, *schema_of(posting_count=WHOLE)]
 )
-PROPOSAL_DATES = StructType(
-    [*schema_of(proposal_id=TEXT), *PREMIUM_DATES, *schema_of(payment_count=WHOLE)]
-)
-
-# An entry with a proposal is an allocation; one without is a payment.
-LIFE_ENTRIES = schema_of(
-    payment_id=WHOLE, proposal_id=TEXT, paid_at=TIME, received_at=TIME, booked_at=TIME
-)
 
 
 class NonlifeFirstPremiums(StreamJob):
@@ -40,53 +31,40 @@ class NonlifeFirstPremiums(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().upsert(batch, replace_by("contract_id"))
+        self._table().add(batch)
 
     def read(self) -> DataFrame:
         return self._table().read()
 
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable.by_hash(self.spark, self.table_path, CONTRACT_DATES, "contract_id")
+    def _table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_path, CONTRACT_DATES, "contract_id")
 
 
 class LifeFirstPremiums(StreamJob):
     """Each proposal's first dates from life payments and allocations that land independently.
 
-    Either side may come first by any delay, so both are kept in a log. A stream-to-stream join
-    would hold all allocations of an employer's payment in one state partition; joins over the log
-    can split them. Each batch recomputes only the proposals that it touches.
+    A stream-to-stream join would pair every repeat of a payment with all its allocations, in one task.
+    ``LifeMatcher`` keeps both sides reduced instead. A batch stores the pairs it makes or changes, and a
+    read sums them up per proposal.
     """
 
     def changes(self) -> DataFrame:
         payments = self.landed("life_payments").where(premiums.is_premium_payment())
-        allocations = self.landed("life_allocations").where(
-            premiums.is_premium_allocation() & F.isnotnull("proposal_id")
+        allocations = self.landed("life_allocations").where(premiums.is_premium_allocation())
+        return payments.selectExpr("true AS is_payment", "payment_id", "paid_at", "received_at").unionByName(
+            allocations.selectExpr("false AS is_payment", "payment_id", "proposal_id", "booked_at"),
+            allowMissingColumns=True,
         )
-        both = payments.unionByName(allocations, allowMissingColumns=True)
-        return both.where("payment_id IS NOT NULL").select(LIFE_ENTRIES.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        log = BatchLog(self.spark, f"{self.folder}/entries", LIFE_ENTRIES)
-        earliest = [F.min(name).alias(name) for name in premiums.LEDGER_DATES]
-        new = log.add(batch.groupBy("payment_id", "proposal_id").agg(*earliest), batch_id)
-        entries, is_payment = log.read(), F.isnull("proposal_id")
-        allocations = entries.where(~is_payment)
-        newly_paid = restrict_to(allocations, new.where(is_payment), "payment_id")
-        touched = newly_paid.union(new.where(~is_payment))
-        theirs = materialize(restrict_to(allocations, touched, "proposal_id"))
-        payments = restrict_to(entries.where(is_payment), theirs, "payment_id")
-        figures = (
-            premiums.with_payment_dates(theirs, payments)
-            .groupBy("proposal_id")
-            .agg(*premiums.first_dates(), F.count_distinct("payment_id").alias("payment_count"))
-        )
-        self._table().upsert(figures, replace_by("proposal_id"))
+        self._matcher().add(batch.where("is_payment"), batch.where("NOT is_payment"))
 
     def read(self) -> DataFrame:
-        return self._table().read()
+        pairs = self._matcher().matches.read()
+        return pairs.groupBy("proposal_id").agg(*premiums.first_dates(), F.count("*").alias("payment_count"))
 
-    def _table(self) -> PartitionedTable:
-        return PartitionedTable.by_hash(self.spark, self.table_path, PROPOSAL_DATES, "proposal_id")
+    def _matcher(self) -> LifeMatcher:
+        return LifeMatcher(self.spark, self.folder, self.table_path)
 
 
 class DistinctPayments(StreamJob):

@@ -6,10 +6,13 @@ import shutil
 import pytest
 
 from periodburn import cli
+from periodburn.plans.ingest import proposal_states
 from periodburn.queries import backlog, closing, exchange, polls, premiums, streams
 from periodburn.sources.history_csv import read_exported_csv
 from periodburn.sources.inputs import Sources
 from periodburn.sources.jdbc import embedded_database
+from periodburn.sources.tables import SchemaMismatch
+from tests.building import at, history_row, values, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -48,18 +51,17 @@ def test_from_sources_to_dashboard(spark, small_dir, tmp_path, run, result):
 
 
 @pytest.mark.parametrize(
-    ("command", "sql", "bookkeeping"),
+    ("command", "sql"),
     [
-        ("detail-report {at} --since 2018-01-01", closing.PROPOSAL_DETAIL_SQL, []),
-        ("backfill-backlog {at} --since 2018-01-01", backlog.BACKLOG_BACKFILL_SQL, []),
-        ("upsert-states --quarantine {out}/q --load a", polls.PROPOSAL_STATE_UPSERT_SQL, ["poll_row_id"]),
-        ("query closing_scope {at}", closing.CLOSING_SCOPE_SQL, []),
+        ("detail-report {at} --since 2018-01-01", closing.PROPOSAL_DETAIL_SQL),
+        ("backfill-backlog {at} --since 2018-01-01", backlog.BACKLOG_BACKFILL_SQL),
+        ("query closing_scope {at}", closing.CLOSING_SCOPE_SQL),
     ],
-    ids=["detail-report", "backfill-backlog", "upsert-states", "query"],
+    ids=["detail-report", "backfill-backlog", "query"],
 )
-def test_a_job_stores_what_its_query_returns(small_dir, run, result, command, sql, bookkeeping):
+def test_a_job_stores_what_its_query_returns(small_dir, run, result, command, sql):
     run(command + " {sources} --target {out}/table")
-    assert_matches_sql(result("table").drop(*bookkeeping), sql, small_dir)
+    assert_matches_sql(result("table"), sql, small_dir)
 
 
 def test_the_polled_history_can_take_its_premiums_from_a_merged_table(small_dir, tmp_path, run, result):
@@ -105,3 +107,45 @@ def test_a_stream_works_through_what_has_landed(small_dir, tmp_path, run, result
     shutil.copy(f"{small_dir}/life_payments.parquet", tmp_path / "life_payments")
     run("stream distinct-payments --landing {out} --target {out}/job")
     assert_matches_sql(result("job/table"), streams.STREAM_DISTINCT_PAYMENTS_SQL, small_dir)
+
+
+def test_upserted_states_are_read_through_their_table(spark, small_dir, tmp_path, run):
+    run("upsert-states {sources} --quarantine {out}/q --load a --target {out}/table")
+    states = proposal_states(spark, f"{tmp_path}/table").read()
+    assert_matches_sql(states.drop("poll_row_id"), polls.PROPOSAL_STATE_UPSERT_SQL, small_dir)
+
+
+def test_a_repeated_export_doubles_nothing_and_reads_back_whole(tmp_path, run, result):
+    rows = [history_row("06-14 10:00", status=text) for text in ("plain", 'a "quoted", word', "two\nlines")]
+    for stored in (rows, rows, [*rows, history_row("06-14 11:00", 5)]):
+        write_tables(tmp_path, snapshot_history=stored)
+        run("export-history --history {out}/snapshot_history.parquet --csv {out}/csv --append")
+    run("merge-history --csv {out}/csv --history {out}/restored --quarantine {out}/q")
+    assert_same_rows(result("restored"), stored)
+    run("dashboard-from-csv --csv {out}/csv --target {out}/panels --quarantine {out}/q")
+    assert values(result("panels/volume_series"), "proposal_count") == [3, 5]
+    assert_same_rows(result("panels/choices"), [("product_group", "ELET"), ("channel", "Halozat")])
+
+
+@pytest.mark.parametrize(
+    "command", ["dashboard --history {out}/snapshot_history.parquet", "query dashboard_kpis --sources {out}"]
+)
+def test_a_missing_column_stops_the_dashboard(spark, small_dir, tmp_path, run, command):
+    history = Sources.in_folder(spark, small_dir).history
+    history.drop("status_group").write.parquet(f"{tmp_path}/snapshot_history.parquet")
+    with pytest.raises(SchemaMismatch, match="status_group is missing"):
+        run(command + " --target {out}/panels")
+
+
+@pytest.mark.parametrize("option", ["{at}", "--products ELET"])
+def test_an_option_that_a_query_would_ignore_is_refused(run, capsys, option):
+    with pytest.raises(SystemExit):
+        run("query closing_day_run {sources} --target {out}/table " + option)
+    assert "closing_day_run takes no" in capsys.readouterr().err
+
+
+def test_a_live_day_stores_only_the_hours_in_which_it_runs(run, result):
+    for hour in ("09", "11"):
+        run(f"run-day {{sources}} --at 2018-06-15T{hour}:10 --target {{out}}/day")
+    stamps = values(result("day/dashboard/volume_series"), "snapshot_at")
+    assert stamps == [at("06-15 09:00"), at("06-15 11:00")]

@@ -53,14 +53,15 @@ def test_panels_show_the_history_as_it_was_when_they_were_made(spark, history, t
     assert_same_rows(panels["pending"], [("Fuggo", "Dijra var", 30), ("Fuggo", None, 1)])
 
 
-def test_a_refresh_replaces_all_seven_tables(spark, history, tmp_path):
+def test_a_refresh_replaces_all_seven_tables_and_the_choices(spark, history, tmp_path):
     store, target = HistoryStore(spark, str(tmp_path / "history")), tmp_path / "dashboard"
     store.overwrite(history)
     refresh_dashboard(spark, store.path, str(target))
     tables = refresh_dashboard(spark, store.path, str(target), Selection(products=["RETIRED"]))
-    assert len(tables) == 7 and {folder.name for folder in target.iterdir()} == set(tables)
+    assert len(tables) == 8 and {folder.name for folder in target.iterdir()} == set(tables)
     assert_same_rows(tables["volume_series"], [(at("06-13 09:00"), 4)])
     assert tables["status"].collect() == []
+    assert {("product_group", "ELET"), ("product_group", "RETIRED")} <= set(tables["choices"].collect())
 
 
 def test_a_gap_spans_the_weekend_and_is_not_split_by_an_evening_stamp(spark):

@@ -67,3 +67,43 @@ def test_reports_read_their_table_once_and_aggregate_before_the_first_shuffle(pl
 
 def test_the_work_list_is_cut_before_its_window_shuffles(plan_of):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan_of("oldest_pending_top"))
+
+
+@pytest.fixture
+def plans_run_by(spark, small_dir, plan_of, monkeypatch):
+    """The plans of everything that a query stores on its way, and last that of its result."""
+
+    def run(query: str) -> list[str]:
+        plans, frame_type = [], type(spark.range(0))
+        writer_of = frame_type.write.fget
+
+        def note_then_write(rows):
+            plans.append(plan_of(rows))
+            return writer_of(rows)
+
+        monkeypatch.setattr(frame_type, "write", property(note_then_write))
+        result = plan_of(query)
+        return [*plans, result]
+
+    return run
+
+
+def scans_of(table: str, plans: list[str]) -> list[str]:
+    return [line for plan in plans for line in plan.splitlines() if f"/{table}.parquet" in line]
+
+
+@pytest.mark.parametrize("query", ["commission_readiness", "premium_grain_reconciliation"])
+def test_salted_joins_do_not_read_the_long_status_text(plans_run_by, query):
+    scans = scans_of("proposals", plans_run_by(query))
+    assert scans and not any("status:" in scan for scan in scans)
+
+
+@pytest.mark.parametrize(
+    "query", ["proposal_detail", "premium_grain_reconciliation", "unbooked_premium_reasons"]
+)
+def test_each_ledger_is_scanned_once_and_cut_to_the_cohort_before_any_shuffle(plans_run_by, query):
+    plans = plans_run_by(query)
+    for ledger in ("life_allocations", "life_payments", "nonlife_ledger"):
+        (scan,) = scans_of(ledger, plans)
+        above = next(plan for plan in plans if scan in plan).partition(scan)[0]
+        assert re.search("BroadcastHashJoin .* LeftSemi", above.rpartition("Exchange")[2])

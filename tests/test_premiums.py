@@ -3,9 +3,23 @@
 import pytest
 
 from periodburn.plans import premium_refresh, reports
+from periodburn.queries.closing import status_extract
+from periodburn.queries.premiums import unbooked_premium_reasons
 from periodburn.sources.schemas import FIRST_PREMIUMS, TEXT, TIME, schema_of
-from periodburn.sources.tables import create_table, read_checked
-from tests.building import TODAY, allocation, at, day, make_sources, payment, posting, proposal, values
+from periodburn.sources.tables import create_table
+from tests.building import (
+    CALENDAR,
+    TODAY,
+    allocation,
+    at,
+    day,
+    make_sources,
+    payment,
+    posting,
+    proposal,
+    values,
+    write_tables,
+)
 from tests.comparing import assert_same_rows
 
 NONLIFE_DATES = (at("06-02"), at("06-03"), at("06-04"))
@@ -138,7 +152,62 @@ def test_merging_moves_dates_earlier_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(merge("two", **news), expected)
     assert_same_rows(merge("two", **news), expected)
     assert_same_rows(merge("three"), [(*row[:-1], "unchanged") for row in expected])
-    assert_same_rows(read_checked(spark, str(tmp_path), FIRST_PREMIUMS), [row[:-1] for row in expected])
+    stored = premium_refresh.read_first_premiums(spark, str(tmp_path))
+    assert_same_rows(stored, [row[:-1] for row in expected])
+
+
+def test_merged_loads_equal_a_rebuild_whatever_changes_between_them(spark, tmp_path):
+    links = [("A", "K"), ("new", "K"), ("leaves", "K")]
+    known = [proposal("A"), proposal("life", "ÉLET"), proposal("leaves", arrived="2017-09-15")]
+    older = {"nonlife_ledger": [posting("K", "03-02", "03-03")], "life_allocations": [allocation(1, "life")]}
+    newer = {"nonlife_ledger": [posting("K")], "life_payments": [payment(1)]}
+
+    def merge(name, proposals, run_day, rows):
+        sources = make_sources(spark, proposals=proposals, contract_links=links, **rows)
+        return premium_refresh.merge_first_premiums(sources, sources.ledgers, run_day, str(tmp_path), name)
+
+    assert values(merge("older", known, TODAY, older), "proposal_id") == ["A", "leaves"]
+    march = (at("03-02"), at("03-03"), at("06-04"))
+    assert_same_rows(
+        merge("newer", [*known, proposal("new")], day("06-21"), newer),
+        [
+            ("A", "K", *march, "unchanged"),
+            ("new", "K", *march, "inserted"),
+            ("life", None, *LIFE_DATES, "inserted"),
+        ],
+    )
+
+
+def test_each_unbooked_proposal_gets_the_first_reason_that_applies(spark, tmp_path):
+    life = ["other_ledger", "allocation_rejected", "payment_missing", "not_paid"]
+    data_dir = write_tables(
+        tmp_path,
+        closing_calendar=CALENDAR,
+        proposals=[
+            proposal("no_product", None),
+            *(proposal(key) for key in ("not_booked", "no_contract", "booked", "booked by an older row")),
+            *(proposal(key, "ÉLET") for key in life),
+            proposal("booked by an older row", "ÉLET", arrived="2017-12-01"),
+        ],
+        contract_links=[("not_booked", "U"), ("other_ledger", "K"), ("booked", "K"), ("no_product", "K")],
+        nonlife_ledger=[posting("K"), posting("U", booked=None)],
+        life_payments=[payment(1), payment(2, kind="topup")],
+        life_allocations=[
+            allocation(1, "allocation_rejected", currency="EUR"),
+            allocation(9, "payment_missing"),
+            allocation(2, "not_paid", currency="EUR"),
+            allocation(1, "booked by an older row"),
+        ],
+    )
+    reasons = unbooked_premium_reasons(spark, data_dir).select("proposal_id", "reason")
+    assert_same_rows(reasons, [(key, key) for key in ["no_product", "not_booked", "no_contract", *life]])
+
+
+def test_reasons_are_given_for_exactly_the_proposals_that_the_extract_shows_unbooked(spark, odd_dir):
+    extract = status_extract(spark, odd_dir).where("proposal_id IS NOT NULL")
+    booked = extract.where("first_booked_at IS NOT NULL").select("proposal_id")
+    listed = unbooked_premium_reasons(spark, odd_dir).select("proposal_id")
+    assert_same_rows(listed, extract.select("proposal_id").subtract(booked))
 
 
 def test_the_detail_report_takes_dates_by_contract(spark):

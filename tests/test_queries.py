@@ -20,7 +20,7 @@ CASES = [
     for name, query in QUERIES.items()
     if query.sql or tables == "empty"
 ]
-NEED_A_PERIOD = {"record_snapshot", "record_snapshot_new_period", "closing_day_run"}
+NEED_A_PERIOD = {"record_snapshot", "record_snapshot_new_period", "closing_day_run", "hourly_csv_loop"}
 
 
 def check(spark, data_dir, tables, name):
@@ -29,7 +29,8 @@ def check(spark, data_dir, tables, name):
         with pytest.raises(NoCurrentPeriod):
             run(spark, data_dir)
     elif sql:
-        assert_matches_sql(run(spark, data_dir), sql, data_dir)
+        rows = assert_matches_sql(run(spark, data_dir), sql, data_dir)
+        assert rows or tables != "odd", "the awkward tables must give every query something to return"
     else:
         assert run(spark, data_dir).collect() == []
 

@@ -12,6 +12,7 @@ from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
 from periodburn.sources.schemas import HISTORY
 from tests.building import (
+    CALENDAR,
     NOW,
     TODAY,
     at,
@@ -22,6 +23,7 @@ from tests.building import (
     posting,
     proposal,
     values,
+    write_tables,
 )
 from tests.comparing import assert_same_rows
 
@@ -154,13 +156,13 @@ def test_a_day_that_is_stopped_and_then_fails_ends_like_an_undisturbed_one(
     premium_files = data_files(rough.premiums)
     hours_stored = []
 
-    def store_then_fail_once(history, snapshot, calendar, run_time, policy):
-        snapshot_run.store_snapshot(history, snapshot, calendar, run_time, policy)
+    def store_then_fail_once(opened, run_time, *places):
+        record_snapshot(opened, run_time, *places)
         hours_stored.append(run_time.hour)
         if hours_stored == [9, 10, 11]:
             raise ConnectionError
 
-    monkeypatch.setattr(closing_day, "store_snapshot", store_then_fail_once)
+    monkeypatch.setattr(closing_day, "record_snapshot", store_then_fail_once)
     with pytest.raises(ConnectionError):
         closing_day.run_closing_day(sources, TODAY, rough)
     resumed = closing_day.run_closing_day(sources, TODAY, rough)
@@ -168,3 +170,18 @@ def test_a_day_that_is_stopped_and_then_fails_ends_like_an_undisturbed_one(
     assert hours_stored == [9, 10, 11, *range(11, 18)]
     assert data_files(rough.premiums) == premium_files
     assert_same_rows(stack_panels(resumed), stack_panels(expected))
+
+
+def test_every_run_of_a_day_sees_the_proposals_as_they_are_then(spark, tmp_path, monkeypatch):
+    def set_proposals(count):
+        rows = [proposal(f"P{number}") for number in range(count)]
+        return write_tables(tmp_path, closing_calendar=CALENDAR, proposals=rows)
+
+    def record_then_change(opened, run_time, *places):
+        record_snapshot(opened, run_time, *places)
+        set_proposals(run_time.hour)
+
+    monkeypatch.setattr(closing_day, "record_snapshot", record_then_change)
+    outputs = closing_day.DayOutputs.under(f"{tmp_path}/day")
+    closing_day.run_closing_day(Sources.in_folder(spark, set_proposals(1)), TODAY, outputs, time(9, 30))
+    assert values(HistoryStore(spark, outputs.history).read(), "proposal_count") == [1, 7, 8]

@@ -10,6 +10,7 @@ from periodburn.plans import ingest, reports
 from periodburn.sources import folders, tables
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
+from periodburn.sources.keyed import KeyedTable
 from periodburn.sources.partitioned import PartitionedTable, replace_by
 from periodburn.sources.schemas import HISTORY, TEXT, WHOLE, schema_of
 from tests.building import at, data_files, day, frame, history_row, make_sources, poll, proposal, values
@@ -19,14 +20,18 @@ PAIRS = schema_of(key=WHOLE, value=TEXT)
 OLD_ROWS = [(key, "old") for key in range(40)]
 
 
+def in_thirds(spark, path) -> PartitionedTable:
+    return PartitionedTable(spark, str(path), PAIRS, "third", F.col("key") % 3)
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
-    table = PartitionedTable.by_hash(spark, str(tmp_path), PAIRS, "key")
+    table = in_thirds(spark, tmp_path)
     table.upsert(frame(spark, PAIRS, OLD_ROWS), replace_by("key"))
     return table
 
 
-def test_an_upsert_rewrites_only_the_bucket_it_touches(spark, keyed):
+def test_an_upsert_rewrites_only_the_partition_it_touches(spark, keyed):
     before = data_files(keyed.path)
     keyed.upsert(frame(spark, PAIRS, [(0, "new")]), replace_by("key"))
     assert_same_rows(keyed.read(), [(0, "new"), *OLD_ROWS[1:]])
@@ -43,17 +48,55 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, keyed):
 
 
 def test_a_write_killed_while_swapping_is_completed_by_the_next(spark, tmp_path):
-    # Three buckets were written in full, and the job died with just the first of them in place.
-    rows = frame(spark, PAIRS, OLD_ROWS).withColumn("bucket_of_3", F.expr("pmod(xxhash64(key), 3)"))
-    for part, folder in [("bucket_of_3 = 0", ""), ("bucket_of_3 > 0", ".spark-staging-killed")]:
-        rows.where(part).write.partitionBy("bucket_of_3").parquet(str(tmp_path / folder), "append")
-    table = PartitionedTable.by_hash(spark, str(tmp_path), PAIRS, "key")
+    # Three partitions were written in full, and the job died with just the first of them in place.
+    rows = frame(spark, PAIRS, OLD_ROWS).withColumn("third", F.col("key") % 3)
+    for part, folder in [("third = 0", ""), ("third > 0", ".spark-staging-killed")]:
+        rows.where(part).write.partitionBy("third").parquet(str(tmp_path / folder), "append")
+    table = in_thirds(spark, tmp_path)
     changed = [(key, "new") for key in range(20)]
     table.upsert(frame(spark, PAIRS, changed), replace_by("key"))
     assert table.partitions() == ["0", "1", "2"]
     assert_same_rows(table.read(), changed + OLD_ROWS[20:])
 
 
+def test_a_load_writes_only_its_own_rows_wherever_its_keys_lie(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key")
+    table.add(frame(spark, PAIRS, OLD_ROWS))
+    before, changed = data_files(tmp_path), [(key, "new") for key in range(0, 44, 2)]
+    table.add(frame(spark, PAIRS, changed))
+    assert before < data_files(tmp_path)
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - before)).count() == len(changed)
+    assert_same_rows(table.read(), changed + OLD_ROWS[1::2])
+
+
+def test_a_load_that_was_cut_off_is_never_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key")
+    table.add(frame(spark, PAIRS, OLD_ROWS))
+    spark.sql("SELECT 0L AS key, 'half' AS value, 2L AS part").write.parquet(f"{tmp_path}/000000002-changes")
+    table.add(frame(spark, PAIRS, [(40, "new")]))
+    assert_same_rows(table.read(), [*OLD_ROWS, (40, "new")])
+
+
+def test_compaction_leaves_one_version_per_key_and_later_loads_still_win(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key", compact_after=2)
+    for rows in (OLD_ROWS, [(0, "second")], [(0, "third"), (1, None)]):
+        table.add(frame(spark, PAIRS, rows))
+    assert table.versions().count() == len(OLD_ROWS)
+    table.add(frame(spark, PAIRS, [(2, "fourth")]))
+    assert_same_rows(table.read(), [(0, "third"), (1, None), (2, "fourth"), *OLD_ROWS[3:]])
+
+
+def test_a_lookup_pushes_its_keys_into_the_scan(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.maxMetadataStringLength": "10000"})
+    table = KeyedTable(spark, str(tmp_path), PAIRS, "key")
+    table.add(frame(spark, PAIRS, OLD_ROWS))
+    found = table.look_up(frame(spark, PAIRS, [(3, None), (38, None), (None, None)]))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "LessThanOrEqual(key,3)" in plan and "GreaterThanOrEqual(key,38)" in plan
+    assert_same_rows(found, [(3, "old"), (38, "old")])
+
+
 def test_an_unpartitioned_folder_is_not_mistaken_for_an_empty_history(spark, tmp_path):
     frame(spark, HISTORY, [history_row("06-14 10:00")]).write.parquet(str(tmp_path), "append")
     with pytest.raises(ValueError, match="not partitioned"):

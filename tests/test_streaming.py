@@ -17,7 +17,21 @@ from periodburn.streaming.job import STATE_ON_DISK
 from periodburn.streaming.polls import PolledHistory, StalledProposals
 from periodburn.streaming.premiums import DistinctPayments, LifeFirstPremiums, NonlifeFirstPremiums
 from tests import odd_tables
-from tests.building import TODAY, allocation, arrow_table, at, make_sources, payment, poll, posting, values
+from tests.building import (
+    CALENDAR,
+    TODAY,
+    allocation,
+    arrow_table,
+    at,
+    data_files,
+    day,
+    make_sources,
+    payment,
+    poll,
+    posting,
+    values,
+    write_tables,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 JOBS = {
@@ -34,7 +48,7 @@ JOBS = {
 def open_job(job_type, sources, folder, **options):
     if job_type is PolledHistory:
         rebuild_first_premiums(sources, TODAY, f"{folder}/premiums")
-        options.update(calendar=sources.calendar, premium_table=f"{folder}/premiums")
+        options.update(calendar_table=sources.tables["closing_calendar"], premium_table=f"{folder}/premiums")
     return job_type(sources.spark, f"{folder}/landing", f"{folder}/job", **options)
 
 
@@ -133,3 +147,53 @@ def test_a_running_job_picks_up_a_file_that_was_written_long_ago(spark, tmp_path
     finally:
         running.stop()
     assert values(job.read(), "posting_count") == [2]
+
+
+def life_rows(keys, when):
+    return {
+        "life_payments": [payment(key, paid=when) for key in keys],
+        "life_allocations": [allocation(key, f"P{key}") for key in keys],
+    }
+
+
+@pytest.mark.parametrize(
+    ("job_type", "rows_of"),
+    [
+        (NonlifeFirstPremiums, lambda keys, when: {"nonlife_ledger": [posting(f"K{n}", when) for n in keys]}),
+        (LifeFirstPremiums, life_rows),
+        (StalledProposals, lambda keys, when: {"proposal_polls": [poll(n, when, f"P{n}") for n in keys]}),
+    ],
+)
+def test_a_small_late_batch_needs_no_earlier_file_and_rewrites_no_state(spark, tmp_path, job_type, rows_of):
+    job = open_job(job_type, make_sources(spark), tmp_path)
+
+    def stored_after(keys, when):
+        for table, rows in rows_of(keys, when).items():
+            land(job, table, rows * 3)
+        job.catch_up()
+        sizes = {path: pq.read_metadata(path).num_rows for path in data_files(job.folder)}
+        return {path: rows for path, rows in sizes.items() if rows}
+
+    before = stored_after(range(2000), "06-12")
+    for landed in tmp_path.glob("landing/*/*.parquet"):
+        landed.write_text("Made up for the test: no longer readable as Parquet.")
+    after = stored_after(range(0, 2000, 50), "06-11")
+    assert before.items() <= after.items()
+    assert 40 <= sum(after.values()) - sum(before.values()) <= 3 * 40
+
+
+def test_a_running_history_stream_sees_a_new_calendar_row(spark, tmp_path):
+    sources = Sources.in_folder(spark, write_tables(tmp_path, closing_calendar=CALENDAR))
+    job = open_job(PolledHistory, sources, tmp_path)
+    land(job, "proposal_polls", [poll(1, "06-14 10:05", "A")])
+    running = job.start(every="1 second")
+    try:
+        running.processAllAvailable()
+        write_tables(tmp_path, closing_calendar=[*CALENDAR, (day("08-01"), day("08-10"), day("08-21"))])
+        late = tmp_path / "late.parquet"
+        pq.write_table(arrow_table(INPUT_TABLES["proposal_polls"], [poll(2, "07-23 10:05", "A")]), late)
+        late.rename(f"{job.landing}/proposal_polls/late.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(job.read(), "snapshot_at") == [at("06-14 10:00"), at("07-23 10:00")]
