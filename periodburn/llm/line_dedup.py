@@ -36,7 +36,9 @@ def drop_shared_lines(
     )
     holders = lines.select("hash", "row.doc_id").distinct().groupBy("hash")
     shared = holders.agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
-    losing = join_lookup(lines, shared.where(F.col("documents") >= min_documents), "hash", "inner")
+    # Stored, so that adaptive execution can split the join on lines that are frequent but not yet salted.
+    shared = materialize(shared.where(F.col("documents") >= min_documents))
+    losing = join_lookup(lines, shared, "hash", "inner")
     if keep_first:
         losing = losing.where("row.doc_id IS DISTINCT FROM first")
     positions = losing.groupBy(F.col("row").alias(row)).agg(F.collect_set("position").alias(dropped))
