@@ -5,9 +5,9 @@ returns its input with more columns replaces any input column of the same name a
 are. One that returns a table of its own ignores the other columns. An empty input gives an empty result.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The code that runs inside tasks travels with them, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import periodburn
+
+# The code that runs inside tasks travels with them, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(periodburn)
