@@ -41,7 +41,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = 10,
-    shard_bytes: int = 2 << 20,
+    shard_bytes: int = 4 << 20,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add to each document where it repeats a window of ``benchmark`` (``item_id``, ``text``).
@@ -57,7 +57,8 @@ def find_contamination(
 
     A null or empty text has no words and stays as it is; such an item matches nothing. A null item id is
     reported as empty text, and items that share an id count as one. Every row is judged by its text alone, so
-    null and repeated document ids do not matter. A text longer than ``shard_bytes`` is a shard of its own.
+    null and repeated document ids do not matter. A shard is an Arrow batch of texts, cut at
+    ``shard_bytes``; a longer text is a shard of its own.
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")

@@ -13,7 +13,7 @@ from periodburn.session import set_defaults
 BLANKS = r"\x20\x09-\x0D"
 
 # A batch of texts is held by the JVM, by Arrow and by Python at once, all outside the executor's heap.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
 
 
 def spare_name(frame: DataFrame, stem: str) -> str:
@@ -49,6 +49,7 @@ def batch_udf(function: Callable[..., pa.Array], result_type: pa.DataType) -> Ca
     set_defaults(SparkSession.active(), SMALL_BATCHES)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         return function(*columns)
 
     return F.arrow_udf(on_batch, from_arrow_type(result_type))

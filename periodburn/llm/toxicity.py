@@ -119,16 +119,20 @@ def _log_count_ratios(examples: DataFrame, features: int, smoothing: float) -> t
     """The n-grams whose excess in toxic texts is both large and significant, and their ratios."""
 
     def sum_partition(batches):
-        sums = np.zeros((3, 1 << HASH_BITS), np.int64)
+        # N-grams get slots as they appear, so the unused end of ``sums`` never takes up memory.
+        slots, sums, used = np.zeros(1 << HASH_BITS, np.int32), np.zeros((3, 1 + (1 << HASH_BITS)), int), 0
         for batch in batches:
             for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].cast(pa.large_binary())):
                 pieces, scale = _reduce_grams(text.as_py().decode(errors="replace"), np.unique_counts)
                 grams, places = np.unique_inverse(np.concatenate([piece.values for piece in pieces]))
                 counts = np.bincount(places, np.concatenate([piece.counts for piece in pieces]))
-                sums[toxic][grams] += (counts * scale * _FIXED_POINT).astype(np.int64)
-                sums[2][grams] += np.ceil((counts * scale) ** 2 * _FIXED_POINT).astype(np.int64)
-        seen = np.flatnonzero(sums[2])
-        yield pa.record_batch([seen, *sums[:, seen]], names=["gram", "clean", "toxic", "squares"])
+                new = grams[slots[grams] == 0]
+                slots[new], used = used + 1 + np.arange(len(new)), used + len(new)
+                own = slots[grams]
+                sums[toxic][own] += (counts * scale * _FIXED_POINT).astype(int)
+                sums[2][own] += np.ceil((counts * scale) ** 2 * _FIXED_POINT).astype(int)
+        for seen in np.array_split(np.flatnonzero(slots), 64):
+            yield pa.record_batch([seen, *sums[:, slots[seen]]], names=["gram", "clean", "toxic", "squares"])
 
     partial = examples.mapInArrow(sum_partition, "gram long, clean long, toxic long, squares long")
     sums = materialize(partial.groupBy("gram").sum("clean", "toxic", "squares").toDF(*partial.columns))
