@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodburn.llm.frames import spare_name
+from periodburn.llm.frames import let, spare_name
 
 RANGES_PER_PARTITION = 8
 
@@ -47,7 +47,12 @@ def count_up_to(bounds: Sequence[int], value: Column) -> Column:
     table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
     strides = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
 
-    def advance(count: Column, stride: Column) -> Column:
-        return F.when(F.get(table, count + stride - 1) <= value, count + stride).otherwise(count)
+    def search(wanted: Column) -> Column:
+        def advance(count: Column, stride: Column) -> Column:
+            return F.when(F.get(table, count + stride - 1) <= wanted, count + stride).otherwise(count)
 
-    return F.aggregate(strides, F.lit(0), advance)
+        return F.aggregate(strides, F.lit(0), advance)
+
+    # The value is passed in, because Spark 4.1 can mistake one of a session's first columns for a variable
+    # if it stands inside a lambda. Ruling out null keeps the search from being copied into a join's filter.
+    return F.coalesce(let(value, search), F.lit(0))

@@ -7,11 +7,13 @@ there are, and that pass's cuts are used.
 The search needs only the groups near its cuts. It assumes that it may cut anywhere it has not looked, which
 can only understate the capacity, then fetches the groups around the cuts it chose, and searches again. Once
 every cut lies between two real groups, the capacity is feasible and so the true minimum. What is fetched
-depends on the number of shards, not on the number of documents.
+depends on the number of shards, not of documents: kilobytes for 16 shards, about 100 MB for 4096.
 """
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,13 @@ def _first_groups(sizes: DataFrame, shards: int) -> list[int]:
     seen, reach = _SeenGroups(total or 0), FIRST_REACH
     while True:
         cuts = seen.minimax_cuts(shards)
-        unseen = [cut for cut in cuts if cut not in seen.by_start]
+        first_groups = [seen.starting_at(cut) for cut in cuts]
+        unseen = [cut for cut, group in zip(cuts, first_groups) if group is None]
         if not unseen:
-            return [seen.by_start[cut].group for cut in cuts]
+            return first_groups
         margin = reach * median
         near = count_up_to(unseen, F.col("end") + margin) > count_up_to(unseen, F.col("start") - margin)
-        seen.add(laid_out.where(near).collect())
+        seen.add(laid_out.where(near).toArrow())
         reach = min(2 * reach, MAX_REACH)
 
 
@@ -90,12 +93,17 @@ class _SeenGroups:
 
     def __init__(self, total: int):
         self._total = total
-        self._starts = []
-        self.by_start = {}
+        # A group that ends where the line begins, so that every position has one before it.
+        self._starts, self._ends, self._groups = np.array([[-1], [0], [0]])
 
-    def add(self, groups: list) -> None:
-        self.by_start.update((group.start, group) for group in groups)
-        self._starts = sorted(self.by_start)
+    def add(self, fetched: pa.Table) -> None:
+        self._starts, kept = np.unique(np.append(self._starts, fetched["start"]), return_index=True)
+        self._ends = np.append(self._ends, fetched["end"])[kept]
+        self._groups = np.append(self._groups, fetched["group"])[kept]
+
+    def starting_at(self, position: int) -> int | None:
+        place = self._starts.searchsorted(position, "right") - 1
+        return self._groups.item(place) if self._starts[place] == position else None
 
     def minimax_cuts(self, shards: int) -> list[int]:
         def is_feasible(capacity: int) -> bool:
@@ -111,8 +119,8 @@ class _SeenGroups:
 
     def _shard_end(self, start: int, capacity: int) -> int:
         limit = start + capacity
-        place = bisect_right(self._starts, limit)
-        group = self.by_start[self._starts[place - 1]] if place else None
-        if group is None or group.end <= limit:
+        place = self._starts.searchsorted(limit, "right") - 1
+        group_start, group_end = self._starts.item(place), self._ends.item(place)
+        if group_end <= limit:
             return limit
-        return group.start if group.start > start else group.end
+        return group_start if group_start > start else group_end

@@ -7,6 +7,8 @@ from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_THE_LIBRARY = """
 import pickle, sys
+import pyspark.core.broadcast
+pyspark.core.broadcast._from_id = lambda number: None
 sys.modules["periodburn"] = None
 for task in pickle.load(sys.stdin.buffer):
     pickle.loads(task)

@@ -55,7 +55,7 @@ def test_a_huge_group_fills_one_shard_and_few_groups_are_fetched_to_balance_the_
     fetched, add = [], sharding._SeenGroups.add
 
     def note_then_add(seen, groups):
-        fetched.extend(groups)
+        fetched.extend(groups["group"])
         add(seen, groups)
 
     monkeypatch.setattr(sharding._SeenGroups, "add", note_then_add)
