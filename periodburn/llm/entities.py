@@ -98,7 +98,9 @@ def _is_valid(kind: str, value: str) -> bool:
         return len(compact) == 16 or (compact[0] in "3456" and luhn_remainder(compact) == 0)
     if kind == "iban":
         return iban_remainder(compact) == 1
-    if kind in ("ipv4", "ipv6"):
+    if kind == "ipv4":
+        return all(int(octet) < 256 for octet in value.split("."))
+    if kind == "ipv6":
         try:
             ipaddress.ip_address(value)
         except ValueError:

@@ -99,7 +99,7 @@ class MinHash:
         return self._corrected(agreeing)
 
     def is_link(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        return 100 * common >= self.percent * (both_sizes - common)
+        return (common > 0) & (100 * common >= self.percent * (both_sizes - common))
 
     def _corrected(self, agreeing):
         """Different minima also agree in b bits once in 2^b times; take that out."""

@@ -9,7 +9,7 @@ uses, or holds as a real value, gives way to the next free one on the cycle, in
 import hashlib
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
+from itertools import count, islice
 from math import prod
 from string import ascii_lowercase, digits
 
@@ -51,7 +51,8 @@ LETTER_CLASSES = (
 )
 
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_FEISTEL_ROUNDS = 8
+_FEISTEL_STEPS = 8
+_TRIES_PER_FORMAT = 100
 _ENTITIES = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -101,16 +102,17 @@ class _Rewriter:
         return splice(text, changes) if changes else None, entities
 
     def _candidates(self, value: str, mention: Mention) -> Iterator[str]:
-        """Surrogates by preference. Only a document that uses up a whole format gets longer ones."""
+        """Surrogates by preference. Only a document that all but uses up a format gets longer ones."""
         kind = mention.kind
         if kind == "given_name":
             pool = self._pools.get((self._genders.get(value, mention.gender), _script(value[0])))
             if pool:
                 drawn = int.from_bytes(hashlib.shake_256(self._key + value.encode()).digest(8))
                 yield from self._successors([value if value in pool else pool[drawn % len(pool)]], [pool])
-        yield from self._same_format(value, kind)
+        yield from islice(self._same_format(value, kind), _TRIES_PER_FORMAT)
+        filler = value[-1] if len(_alphabet(value[-1])) > 1 else "a"
         for extra in count(1):
-            yield from self._scrambled(value + value[-1] * extra)
+            yield from islice(self._scrambled(value + filler * extra), _TRIES_PER_FORMAT)
 
     def _same_format(self, value: str, kind: str) -> Iterator[str]:
         if kind == "card":
@@ -122,7 +124,7 @@ class _Rewriter:
                 yield f"{value[:2]}{98 - iban_remainder(value[:2] + '00' + account):02}{account}"
         elif kind == "ipv4":
             octets = value.split(".")
-            alphabets = [[f".{number}" for number in _OCTETS[len(octet)]] for octet in octets]
+            alphabets = [[f".{n:0{len(octet)}}" for n in _OCTETS[len(str(int(octet)))]] for octet in octets]
             yield from (each[1:] for each in self._successors([f".{octet}" for octet in octets], alphabets))
         elif kind == "ipv6":
             hex_letters = ascii_lowercase[:6]
@@ -142,9 +144,9 @@ class _Rewriter:
         for symbol, alphabet in zip(symbols, alphabets):
             number = number * len(alphabet) + alphabet.index(symbol)
         key = hashlib.sha256(self._key + repr(alphabets).encode()).digest()
-        place = _permute(number, size, key, range(_FEISTEL_ROUNDS))
+        place = _permute(number, size, key, range(_FEISTEL_STEPS))
         for step in range(1, size):
-            number = _permute((place + step) % size, size, key, range(_FEISTEL_ROUNDS)[::-1])
+            number = _permute((place + step) % size, size, key, range(_FEISTEL_STEPS)[::-1])
             picked = []
             for alphabet in reversed(alphabets):
                 number, index = divmod(number, len(alphabet))

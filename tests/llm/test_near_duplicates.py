@@ -77,6 +77,12 @@ def test_rows_without_an_id_stand_alone_and_rows_with_one_id_are_one_document(sp
     )
 
 
+def test_empty_texts_under_the_ids_of_two_candidates_do_not_link_them(spark):
+    numbers = [str(number) for number in range(101)]
+    docs = documents(spark, [" ".join(numbers), " ".join(numbers[:80]), "", None], ids=[1, 2, 1, 2])
+    assert in_order(find_near_duplicates(docs, PAIRS), "component_id") == [1, 1, 2, 2]
+
+
 def test_a_flood_of_near_copies_moves_each_text_at_most_twice(spark, monkeypatch):
     random, visits, confirm = Random(5), [], near_duplicates._confirm
     original = words(random, 200)

@@ -93,6 +93,12 @@ def test_collisions_are_avoided_even_where_a_document_uses_up_all_choices(spark)
     assert len(set(addresses.split()) - set(mails)) == len(mails)
 
 
+def test_padded_addresses_and_values_with_nothing_to_vary_are_replaced_too(spark):
+    padded, bare = rewritten(spark, ["192.000.002.017", "_@_.org"])
+    assert re.fullmatch(r"\d{3}\.00\d\.00\d\.0\d\d", padded) and padded != "192.000.002.017"
+    assert re.fullmatch(r"_@_[a-z]\.org", bare)
+
+
 def test_texts_without_personal_data_are_left_alone(spark):
     texts = [
         *ODD_TEXTS,
