@@ -4,6 +4,8 @@ Each stage takes a session, the documents that the stage before it kept, and the
 and ``benchmark`` tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from periodburn.llm.near_duplicates import drop_near_duplicates
 from periodburn.llm.queries import SHARDS, is_held_out, read, rotating_weights
 from periodburn.llm.sharding import assign_shards
 from periodburn.llm.toxicity import drop_toxic, train_toxicity
+from periodburn.session import open_session
 from periodburn.sources.folders import new_folder, scratch_space
 
 
@@ -53,16 +56,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the session's shared folder.
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents`` and store the result at a new ``target``, or in the shared folder.
 
-    Null and empty texts pass the filters as the operators describe and end at the mix, which takes only
-    words. An empty table gives an empty result.
+    What lies between the stages is written to the shared folder and removed at the end. Null and empty texts
+    pass the filters as the operators describe and end at the mix, which takes only words. An empty table
+    gives an empty result.
     """
     docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = new_folder(spark, name)
-        with scratch_space(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    with scratch_space(spark) as between:
+        paths = [*(f"{between}/{name}" for name, _ in STAGES[:-1]), target or new_folder(spark, "corpus")]
+        for (_, stage), path in zip(STAGES, paths):
+            with scratch_space(spark):
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--sources", required=True, help="folder that holds <table>.parquet for each input")
+    parser.add_argument("--target", required=True, help="new folder for the sharded corpus")
+    options = parser.parse_args()
+    run(open_session("corpus pipeline"), options.sources, options.target)
+
+
+if __name__ == "__main__":
+    main()
