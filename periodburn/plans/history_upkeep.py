@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from periodburn.operators.history import drop_repeated_runs, last_snapshot_per_day
 from periodburn.operators.joins import join_counted
 from periodburn.sources import history_csv
-from periodburn.sources.folders import materialize, scratch_space
+from periodburn.sources.folders import Folder, materialize, scratch_space
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.schemas import HISTORY
 from periodburn.sources.tables import read_checked, replace_table
@@ -52,7 +52,7 @@ def read_history_files(spark: SparkSession, folder: str, quarantine: str) -> Dat
 def export_missing_snapshots(history: DataFrame, folder: str) -> None:
     """Append the snapshots whose stamps the exchange folder lacks. Exported stamps stay as they are."""
     spark = history.sparkSession
-    if not history_csv.is_export(spark, folder):
+    if not Folder(spark, folder).exists():
         history_csv.write_history_csv(history, folder, append=True)
         return
     with scratch_space(spark):

@@ -3,6 +3,8 @@
 import re
 from collections.abc import Callable
 from functools import reduce
+from itertools import batched
+from math import ceil
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,11 @@ _PART_NAME = re.compile(r"(\d{9})-(changes|whole)")
 _COMPLETE = "_COMPLETE"
 
 
-def latest_by(key: str) -> Resolve:
-    """The rule that a key's last written row wins."""
+def latest_by(key: str, *times: str) -> Resolve:
+    """The rule that a key's row with the latest ``times`` wins, and among equals the last written."""
 
     def resolve(versions: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(versions.drop(key).columns), "part").alias("latest")
+        latest = F.max_by(F.struct(versions.drop(key).columns), F.struct(*times, "part")).alias("latest")
         return versions.groupBy(key).agg(latest).select(key, "latest.*")
 
     return resolve
@@ -78,9 +80,11 @@ class KeyedTable:
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The present rows of some keys. The scan skips the pages outside a few ranges around them."""
         key = F.col(self._key)
-        ordered = keys.select(key).dropna().repartitionByRange(LOOKUP_RANGES, key)
-        ranges = ordered.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
-        nearby = reduce(or_, (key.between(low, high) for _, low, high in ranges), F.lit(False))
+        tasks = max(LOOKUP_RANGES, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        ordered = keys.select(key).dropna().distinct().repartitionByRange(tasks, key)
+        ends = sorted(ordered.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect())
+        ranges = (key.between(run[0][1], run[-1][2]) for run in batched(ends, ceil(tasks / LOOKUP_RANGES)))
+        nearby = reduce(or_, ranges, F.lit(False))
         return self.resolved(restrict_to(self.versions().where(nearby), keys, self._key))
 
     def versions(self) -> DataFrame:

@@ -17,7 +17,7 @@ from periodburn.plans.premium_refresh import read_first_premiums
 from periodburn.sources.folders import materialize
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
-from periodburn.sources.keyed import KeyedTable
+from periodburn.sources.keyed import KeyedTable, latest_by
 from periodburn.sources.partitioned import PartitionedTable
 from periodburn.sources.schemas import PROPOSALS, TEXT, TIME, WHOLE, schema_of
 from periodburn.sources.tables import empty_table, read_table, replace_table, table_exists
@@ -94,7 +94,8 @@ class StalledProposals(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.folder}/timelines"
         timelines = KeyedTable(self.spark, path, OBSERVATIONS, "proposal_id", observations)
-        open_spells = KeyedTable(self.spark, f"{self.folder}/open_spells", OPEN_SPELLS, "proposal_id")
+        newest = latest_by("proposal_id", "last_polled_at")
+        open_spells = KeyedTable(self.spark, f"{self.folder}/open_spells", OPEN_SPELLS, "proposal_id", newest)
         new = materialize(observations(batch))
         timelines.add(new)
         open_spells.add(_advance(materialize(open_spells.look_up(new)), new, timelines))
@@ -120,7 +121,7 @@ def _advance(stored: DataFrame, new: DataFrame, timelines: KeyedTable) -> DataFr
 
 
 def _stalled(open_spells: KeyedTable) -> DataFrame:
-    """``last_polled_at`` never falls, so only the versions that reach the newest poll need resolving."""
+    """Only the versions that reach the newest poll need resolving, so the scan skips older parts."""
     versions = open_spells.versions()
     newest_poll = wall_clock(versions.agg(F.max("last_polled_at")).first()[0])
     present = versions.where(F.isnotnull("proposal_id") & (F.col("last_polled_at") == newest_poll))
