@@ -117,8 +117,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     )
     # Close copies agree in most bands. One of the buckets with the same members is enough.
     buckets = shared.where("size > 1").groupBy("size", "anchor", "membership").agg(F.min("bucket"))
-    buckets = materialize(buckets.drop("membership").toDF("size", "anchor", "bucket"))
-    return materialize(join_lookup(entries.drop("digest"), buckets, "bucket", "inner"))
+    buckets = buckets.drop("membership").toDF("size", "anchor", "bucket")
+    return materialize(join_counted(entries.drop("digest"), buckets, "bucket", "inner"))
 
 
 def _with_shelf_count(candidates: DataFrame, block_docs: int) -> DataFrame:
