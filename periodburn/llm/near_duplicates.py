@@ -6,7 +6,7 @@
 4. Only the texts that pass are shuffled, and compared exactly. The links give connected components.
 
 Pairs are never rows. Steps 3 and 4 work on tiles: two blocks of bounded size, compared in one task, which
-returns one row per document and block. No bucket is capped; a large one just has more tiles. To keep a flood
+returns at most a row per document. No bucket is capped; a large one just has more tiles. To keep a flood
 of near copies from needing all of them, crowded buckets are first linked within random shelves, and documents
 that are known to be connected are not compared again.
 """
@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from periodburn.llm.frames import batch_udf, spare_name, text_or_empty, with_fields
 from periodburn.llm.minhash import MinHash
@@ -149,17 +150,20 @@ def _link_crowds(candidates: DataFrame, texts: DataFrame, minhash: MinHash, bloc
 def _screen(members: DataFrame, shelved: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
     """The tiles of two shelves that each text must visit to meet its likely partners."""
 
-    def partner_shelves(first: list, second: list) -> Iterator[tuple[int, int]]:
+    def partner_shelves(first: list, second: list) -> Iterator[tuple[int, list[int]]]:
         passed = _worth_comparing(first, second or first, minhash)
         for docs, partners, matrix in ((first, second or first, passed), (second, first, passed.T)):
             shelves = np.array([partner.shelf for partner in partners])
             for doc, likely in zip(docs, matrix):
-                yield from ((doc.doc_id, shelf) for shelf in set(shelves[likely].tolist()))
+                if likely.any():
+                    yield doc.doc_id, list(set(shelves[likely].tolist()))
 
     known = shelved.select("doc_id", "label", "signature", "shelf")
     tiles = _bucket_tiles(materialize(members.select("bucket", "doc_id").join(known, "doc_id")), block_docs)
-    visits = _per_tile(tiles, partner_shelves, "doc_id", "other_shelf").distinct()
-    return visits.join(known, "doc_id").selectExpr(
+    screened = _per_tile(tiles, partner_shelves, doc_id=pa.int64(), wanted=pa.list_(pa.int64()))
+    wanted = screened.groupBy("doc_id").agg(F.expr("array_distinct(flatten(collect_set(wanted))) AS wanted"))
+    visits = wanted.join(known, "doc_id").withColumn("other_shelf", F.explode("wanted"))
+    return visits.selectExpr(
         "xxhash64(least(shelf, other_shelf), greatest(shelf, other_shelf)) AS tile",
         "shelf > other_shelf AS second",
         "doc_id",
@@ -214,7 +218,7 @@ def _confirm(visits: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     encoded = texts.withColumn("text", F.col("text").cast("binary"))
     visits = materialize(visits)
     needed = restrict_to(encoded, visits, "doc_id")
-    return _per_tile(visits.join(needed, "doc_id"), spanning_links, "node", "other")
+    return _per_tile(visits.join(needed, "doc_id"), spanning_links, node=pa.int64(), other=pa.int64())
 
 
 def _worth_comparing(docs: list, partners: list, minhash: MinHash) -> np.ndarray:
@@ -247,9 +251,11 @@ class _Overlaps:
         return partners[self._is_link(common, self._sizes[partners] + self._sizes[row])]
 
 
-def _per_tile(rows: DataFrame, compare: Callable[[list, list], Iterator[tuple]], *results: str) -> DataFrame:
+def _per_tile(
+    rows: DataFrame, compare: Callable[[list, list], Iterator[tuple]], **results: pa.DataType
+) -> DataFrame:
     """Apply ``compare`` to both blocks of each ``tile``; a tile of one block has no ``second`` rows."""
-    names = rows.columns
+    names, result_type = rows.columns, pa.struct(results)
 
     def on_partition(batches):
         row_type = namedtuple("TileRow", names)
@@ -265,7 +271,7 @@ def _per_tile(rows: DataFrame, compare: Callable[[list, list], Iterator[tuple]],
                     yield from compare(*blocks)
 
         for found in batched(compared(), 10_000):
-            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*found)], names=results)
+            yield pa.RecordBatch.from_struct_array(pa.array(found, result_type))
 
     by_tile = rows.repartition("tile").sortWithinPartitions("tile")
-    return by_tile.mapInArrow(on_partition, ", ".join(f"{name} long" for name in results))
+    return by_tile.mapInArrow(on_partition, from_arrow_type(result_type))
