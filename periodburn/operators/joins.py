@@ -11,6 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from periodburn.session import side_by_side
 from periodburn.sources.folders import materialize
 
 # A key is hot from about this many rows.
@@ -26,14 +27,18 @@ SALTS_PER_PARTITION = 4
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def hot_keys(frame: DataFrame, key: str) -> dict:
-    """The non-null keys worth salting, each with the number of salts that its rows need."""
+def hot_keys(frame: DataFrame, key: str, distinct: bool = False) -> dict:
+    """The non-null keys worth salting, each with the number of salts that its rows need.
+
+    With ``distinct``, the copies of a row count once, for a frame that loses them before its join.
+    """
     settings = frame.sparkSession.conf
     hot_rows = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     max_salts = SALTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sampled = frame.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    heaviest = sampled.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
+    sampled = (frame if distinct else frame.select(key)).dropna(subset=key).sample(fraction, seed=0)
+    counted = (sampled.distinct() if distinct else sampled).groupBy(key).count()
+    heaviest = counted.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
     return {
         value: min(max_salts, ceil(2 * count / fraction / hot_rows))
         for value, count in heaviest.take(MAX_HOT_KEYS)
@@ -65,9 +70,16 @@ def join_lookup(
     return salted_join(rows, lookup, key, how, hot)
 
 
-def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which either side may hold a hot key."""
-    hot_left, hot_right = hot_keys(left, key), hot_keys(right, key)
+def join_many(left: DataFrame, right: DataFrame, key: str, distinct_right: bool = False) -> DataFrame:
+    """An inner join in which either side may hold a hot key.
+
+    ``distinct_right`` drops the right side's repeated rows, which then need no shuffle to be sampled.
+    """
+    hot_left, hot_right = side_by_side(
+        left.sparkSession, lambda: hot_keys(left, key), lambda: hot_keys(right, key, distinct_right)
+    )
+    if distinct_right:
+        right = right.distinct()
     salts = []
     if hot_left:
         left, right, salt = _salt(left, right, key, hot_left)

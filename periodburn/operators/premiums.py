@@ -18,6 +18,7 @@ from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import is_life
 from periodburn.operators.joins import join_lookup, join_many, restrict_to
 from periodburn.operators.proposals import with_current_period, within_lookback
+from periodburn.session import side_by_side
 from periodburn.sources.folders import materialize
 from periodburn.sources.inputs import Ledgers
 from periodburn.sources.schemas import LIFE_PAYMENTS
@@ -34,10 +35,7 @@ class LedgerDates(NamedTuple):
 
     @classmethod
     def of(cls, life_pairs: DataFrame, postings: DataFrame) -> "LedgerDates":
-        return cls(
-            life_pairs.groupBy("proposal_id").agg(F.struct(first_dates()).alias("life")),
-            postings.groupBy("contract_id").agg(F.struct(first_dates()).alias("nonlife")),
-        )
+        return cls(_life_dates(life_pairs), _nonlife_dates(postings))
 
 
 def first_dates() -> list[Column]:
@@ -63,8 +61,9 @@ def eligible_life_payments(allocations: DataFrame, payments: DataFrame) -> DataF
     allocated = allocations.where(is_premium_allocation())
     pairs = join_many(
         allocated.select("payment_id", "proposal_id", "booked_at"),
-        materialize(distinct_payments(payments.where(is_premium_payment()))),
+        blank_to_null(payments.where(is_premium_payment())),
         "payment_id",
+        distinct_right=True,
     )
     return pairs.select("payment_id", "proposal_id", *LIFE_PAYMENTS.names[1:], "booked_at")
 
@@ -87,13 +86,19 @@ def ledger_dates(ledgers: Ledgers) -> LedgerDates:
 
 def cohort_dates(ledgers: Ledgers, cohort: DataFrame) -> LedgerDates:
     """The first dates of a small cohort's proposals and contracts. Other rows go before any join."""
-    allocations = ledgers.allocations.where(is_premium_allocation())
-    own = restrict_to(allocations.select("payment_id", "proposal_id", "booked_at"), cohort, "proposal_id")
-    own = materialize(own)
-    payments = restrict_to(ledgers.payments.where(is_premium_payment()), own, "payment_id")
-    dates = LedgerDates.of(with_payment_dates(own, payments), ledgers.nonlife)
-    # Spark moves this below the aggregate only if it is a broadcast, so raw postings are never shuffled.
-    return dates._replace(nonlife=restrict_to(dates.nonlife, cohort, "contract_id"))
+
+    def life() -> DataFrame:
+        valid = ledgers.allocations.where(is_premium_allocation())
+        own = restrict_to(valid.select("payment_id", "proposal_id", "booked_at"), cohort, "proposal_id")
+        own = materialize(own)
+        payments = restrict_to(ledgers.payments.where(is_premium_payment()), own, "payment_id")
+        return _life_dates(with_payment_dates(own, payments))
+
+    def nonlife() -> DataFrame:
+        # Spark moves this below the aggregate only if it is a broadcast, so raw postings are never shuffled.
+        return restrict_to(_nonlife_dates(ledgers.nonlife), cohort, "contract_id")
+
+    return LedgerDates(*side_by_side(cohort.sparkSession, life, nonlife))
 
 
 def recent_proposals(
@@ -263,6 +268,14 @@ def agreed_dates(by_contract: DataFrame) -> DataFrame:
     )
 
 
+def _life_dates(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("proposal_id").agg(F.struct(first_dates()).alias("life"))
+
+
+def _nonlife_dates(postings: DataFrame) -> DataFrame:
+    return postings.groupBy("contract_id").agg(F.struct(first_dates()).alias("nonlife"))
+
+
 def _ledgers_disagree() -> Column:
     # Structs compare field by field with null equal to null; a missing struct gives null.
     return F.expr("life <> nonlife")

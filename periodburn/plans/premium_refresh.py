@@ -14,7 +14,7 @@ from periodburn.operators import premiums
 from periodburn.operators.proposals import fold_labels
 from periodburn.plans.ledger_state import LifeMatcher, minima_table
 from periodburn.sources.folders import scratch_space
-from periodburn.sources.inputs import Ledgers, Sources
+from periodburn.sources.inputs import PREMIUM_INPUTS, Ledgers, Sources
 from periodburn.sources.keyed import KeyedTable
 from periodburn.sources.schemas import FIRST_PREMIUMS, PREMIUM_DATES, TEXT, schema_of
 from periodburn.sources.tables import insert_rows, is_path, read_checked, reload_table, replace_table
@@ -35,6 +35,7 @@ MERGED_PREMIUMS = schema_of(
 
 def first_premium_rows(sources: Sources, run_day: date) -> DataFrame:
     """The rows of the first-premium table for one run day, not yet stored."""
+    sources.open(*PREMIUM_INPUTS)
     recent = premiums.recent_proposals(sources.proposals, sources.calendar, run_day)
     routes = premiums.linked_routes(recent, sources.links)
     return premiums.first_premiums(routes, premiums.ledger_dates(sources.ledgers), keys_from=sources.links)

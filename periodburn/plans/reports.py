@@ -9,13 +9,14 @@ from periodburn.functions.times import day_literal
 from periodburn.operators.backlog import daily_backlog
 from periodburn.operators.extracts import detail_scope, proposal_detail
 from periodburn.sources.folders import scratch_space
-from periodburn.sources.inputs import Sources
+from periodburn.sources.inputs import PREMIUM_INPUTS, Sources
 from periodburn.sources.partitioned import PartitionedTable
 from periodburn.sources.tables import replace_table
 
 
 def detail_rows(sources: Sources, run_day: date, start_day: date) -> DataFrame:
     """The rows of the detail report, not yet stored."""
+    sources.open(*PREMIUM_INPUTS)
     kept = detail_scope(sources.proposals, sources.calendar, run_day, start_day)
     return proposal_detail(kept, sources.links, sources.ledgers)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,7 +41,14 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one independent Spark action per item side by side, in the caller's job group."""
+    """Run one independent Spark action per item side by side, in the caller's job group and scratch space."""
     with ThreadPoolExecutor() as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
         return [future.result() for future in started]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of different steps that need not wait for each other."""
+    return run_together(spark, lambda step: step(), steps)

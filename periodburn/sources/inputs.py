@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from periodburn import rules
 from periodburn.functions.calendar import ClosingCalendar
+from periodburn.session import run_together
 from periodburn.sources.schemas import INPUT_TABLES
 from periodburn.sources.tables import blank_to_null, conform, is_path, read_checked
 
+LEDGER_INPUTS = ("nonlife_ledger", "payments", "allocations")
+PREMIUM_INPUTS = ("calendar", "proposals", "links", *LEDGER_INPUTS)
+
 
 class Ledgers(NamedTuple):
     """Where premiums are recorded: by contract for non-life, by payment for life insurance."""
@@ -49,6 +53,11 @@ class Sources:
                 self.spark.catalog.refreshTable(table)
         return Sources(self.spark, self.tables)
 
+    def open(self, *inputs: str) -> None:
+        """Open some inputs now, side by side, as each has to wait for its file listing and schema."""
+        closed = [name for name in inputs if name not in vars(self)]
+        run_together(self.spark, lambda name: getattr(self, name), closed)
+
     def stored(self, name: str) -> DataFrame:
         """A table's declared columns with their values exactly as stored."""
         table, schema = self.tables[name], INPUT_TABLES[name]
@@ -83,6 +92,7 @@ class Sources:
 
     @property
     def ledgers(self) -> Ledgers:
+        self.open(*LEDGER_INPUTS)
         return Ledgers(self.nonlife_ledger, self.payments, self.allocations)
 
     @cached_property

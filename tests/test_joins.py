@@ -70,6 +70,20 @@ def test_a_sample_finds_the_hot_key_and_sizes_its_salt(sixteen_tasks, configure,
     assert joins.hot_keys(skewed, "key") == {0: pytest.approx(2 * ROWS / 3 / 2000, abs=2)}
 
 
+def test_copies_that_are_dropped_before_the_join_make_no_key_hot(sixteen_tasks, configure, skewed):
+    configure({joins.HOT_KEY_SETTING: "2000"})
+    assert joins.hot_keys(skewed, "key", distinct=True) == {}
+    versions = skewed.withColumn("value", F.monotonically_increasing_id())
+    assert list(joins.hot_keys(versions, "key", distinct=True)) == [0]
+
+
+def test_the_distinct_rows_of_a_hot_key_on_the_right_are_spread(spark, sixteen_tasks, lookup):
+    versions = spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id) AS key", "id DIV 6 AS value")
+    joined = joins.join_many(lookup, versions, "key", distinct_right=True)
+    assert_same_rows(joined, lookup.join(versions.distinct(), "key"))
+    assert largest_share(joined) < 1 / 5
+
+
 def test_null_keys_are_spread_even_if_the_keys_came_from_another_table(spark, sixteen_tasks, skewed, lookup):
     origin = spark.range(3).toDF("key")
     joined = joins.join_lookup(skewed.where("value > 0"), lookup, "key", keys_from=origin)
