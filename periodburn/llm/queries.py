@@ -3,7 +3,7 @@
 Where DuckDB's SQL can state a result, a ``*_SQL`` constant beside the function does so, for the tests.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from periodburn.llm.decontamination import find_contamination
@@ -12,6 +12,7 @@ from periodburn.llm.line_dedup import drop_shared_lines
 from periodburn.llm.minhash import MinHash
 from periodburn.llm.mixing import Mix
 from periodburn.llm.near_duplicates import find_near_duplicates
+from periodburn.llm.ranges import with_place
 from periodburn.llm.secret_scan import IDENTIFIER_WORDS, KNOWN_FORMS, common_identifier_words, find_secrets
 from periodburn.llm.sharding import assign_shards, document_size
 from periodburn.llm.surrogates import replace_personal_data
@@ -68,8 +69,8 @@ BENCHMARK_CONTAMINATION_SQL = r"""
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in order, the null source last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
-    return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+    sources = with_place(docs.select("source").distinct(), "place", F.asc_nulls_last("source"))
+    return sources.select("source", (F.col("place") % 3 + 1).alias("weight"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodburn.llm.frames import let, spare_name
+from periodburn.sources.folders import materialize
 
 RANGES_PER_PARTITION = 8
 
@@ -40,6 +41,19 @@ def with_prefix_sum(
     return placed.withColumn(name, F.col(offset) + so_far - value).drop(part, offset)
 
 
+def with_place(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Add ``name``, each row's place from 0 in any ``order``. Ties get neighbouring places.
+
+    The sort chooses its ranges from a sample, so they are stored before they are counted.
+    """
+    part, offset = spare_name(rows, "range"), spare_name(rows, "offset")
+    ranged = materialize(rows.repartitionByRange(order).withColumn(part, F.spark_partition_id()))
+    earlier_ranges = F.sum(offset).over(Window.orderBy(part)) - F.col(offset)
+    offsets = ranged.groupBy(part).agg(F.count("*").alias(offset)).withColumn(offset, earlier_ranges)
+    in_range = F.row_number().over(Window.partitionBy(part).orderBy(order)) - 1
+    return ranged.join(offsets, part).withColumn(name, F.col(offset) + in_range).drop(part, offset)
+
+
 def count_up_to(bounds: Sequence[int], value: Column) -> Column:
     """How many of the ascending ``bounds`` are at most ``value``, by binary search in an array literal."""
     if not bounds:

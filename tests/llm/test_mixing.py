@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from periodburn.llm import queries
 from periodburn.llm.mixing import Mix
-from periodburn.llm.ranges import count_up_to, with_prefix_sum
+from periodburn.llm.ranges import count_up_to, with_place, with_prefix_sum
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, in_order, words
 
@@ -104,3 +104,20 @@ def test_prefix_sums_equal_a_running_total_and_split_a_hot_group(spark, as_if_la
 def test_counting_bounds_by_binary_search(spark, bounds):
     counted = spark.range(-1, 9).select("id", count_up_to(bounds, F.col("id")))
     assert_same_rows(counted, [(value, sum(bound <= value for bound in bounds)) for value in range(-1, 9)])
+
+
+def test_many_sources_are_ranked_by_code_point_in_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = ["", "Z", "é", "\uffff", "🙂", *(f"host{number}" for number in range(500))]
+    sources = [None, *names] * 2
+    weights = queries.rotating_weights(documents(spark, ["word"] * len(sources), sources=sources))
+    assert dict(weights.collect()) == {name: n % 3 + 1 for n, name in enumerate([*sorted(names), None])}
+    assert len(weights.inputFiles()) > 1
+
+
+@pytest.mark.parametrize("count", [0, 40])
+def test_places_are_gapless_despite_ties_and_clashing_columns(spark, count):
+    rows = spark.range(count).selectExpr("id % 7 AS range", "id AS offset")
+    placed = sorted(with_place(rows, "place", F.desc("range")).collect(), key=lambda row: row.place)
+    assert [row.place for row in placed] == sorted(row.offset for row in placed) == list(range(count))
+    assert [row.range for row in placed] == sorted((n % 7 for n in range(count)), reverse=True)
