@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from periodburn.llm.frames import let, text_or_empty, with_fields
 
+SPANS_PER_STRETCH = 32
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -47,11 +49,25 @@ class ChatTemplate:
         return F.flatten(F.transform(blocks, read_block))
 
     def read_masked(self, formatted: Column, loss_spans: Column) -> Column:
-        """The unescaped texts under the loss mask, as an array."""
-        return F.transform(
-            loss_spans,
-            lambda span: self.unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"])),
-        )
+        """The unescaped texts under the loss mask, as an array.
+
+        Spark finds a code point by counting from the start, so a stretch is cut out for several spans first.
+        """
+
+        def read_stretch(spans: Column) -> Column:
+            origin, end = spans[0]["start"], F.element_at(spans, -1)["end"]
+
+            def read(stretch: Column, span: Column) -> Column:
+                return self.unescape(stretch.substr(span["start"] - origin + 1, span["end"] - span["start"]))
+
+            stretch = formatted.substr(origin + 1, end - origin)
+            return let(stretch, lambda text: F.transform(spans, lambda span: read(text, span)))
+
+        def read_from(_: Column, place: Column) -> Column:
+            texts = let(F.slice(loss_spans, place + 1, SPANS_PER_STRETCH), read_stretch)
+            return F.when(place % SPANS_PER_STRETCH == 0, texts).otherwise(F.array())
+
+        return F.flatten(F.transform(loss_spans, read_from))
 
     def _tails(self) -> str:
         return "|".join(re.escape(control[1:]) for control in astuple(self))
@@ -89,17 +105,25 @@ def format_conversations(
 
 
 def _merge_same_role(turns: Column) -> Column:
-    """Fold sorted turns into blocks of ``role`` and ``texts``."""
+    """Fold sorted turns into blocks of ``role`` and ``texts``.
 
-    def add(blocks: Column, turn: Column) -> Column:
-        last = F.get(blocks, F.size(blocks) - 1)
-        continues = last["role"] == turn["role"]
-        closed = F.when(continues, F.slice(blocks, 1, F.size(blocks) - 1)).otherwise(blocks)
-        own = F.array(turn["text"])
-        texts = F.when(continues, F.concat(last["texts"], own)).otherwise(own)
-        return F.concat(closed, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+    Spark copies an aggregate's state at every step, so the state holds only the places where blocks begin.
+    """
+
+    def add(firsts: Column, place: Column) -> Column:
+        continues = F.get(turns, place - 1)["role"] == turns[place]["role"]
+        return F.when(continues, firsts).otherwise(F.concat(firsts, F.array(place)))
+
+    def cut_at(firsts: Column) -> Column:
+        def block(first: Column, number: Column) -> Column:
+            end = F.coalesce(F.get(firsts, number + 1), F.size(turns))
+            texts = F.transform(F.sequence(first, end - 1), lambda place: turns[place]["text"])
+            return F.struct(turns[first]["role"].alias("role"), texts.alias("texts"))
+
+        return F.transform(firsts, block)
 
-    return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
+    places = F.sequence(F.lit(0), F.size(turns) - 1)
+    return F.aggregate(places, F.array().cast("array<int>"), add, cut_at)
 
 
 def _pieces(block: Column, template: ChatTemplate, trained_role: str) -> Column:
@@ -117,14 +141,18 @@ def _pieces(block: Column, template: ChatTemplate, trained_role: str) -> Column:
 
 
 def _concatenate(pieces: Column) -> Column:
-    def advance(state: Column, piece: Column) -> Column:
-        start = state["length"] + F.length(piece["before"])
-        end = start + F.length(piece["text"])
-        with_span = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
-        spans = F.when(piece["trained"], with_span).otherwise(state["spans"])
-        return F.struct((end + F.length(piece["after"])).alias("length"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    measured = F.aggregate(pieces, F.struct(F.lit(0).alias("length"), no_spans.alias("spans")), advance)
+    def advance(offsets: Column, piece: Column) -> Column:
+        length = F.length(piece["before"]) + F.length(piece["text"]) + F.length(piece["after"])
+        return F.concat(offsets, F.array(F.element_at(offsets, -1) + length))
+
+    def trained_spans(offsets: Column) -> Column:
+        def span(piece: Column, place: Column) -> Column:
+            start = offsets[place] + F.length(piece["before"])
+            end = offsets[place + 1] - F.length(piece["after"])
+            return F.when(piece["trained"], F.struct(start.alias("start"), end.alias("end")))
+
+        return F.filter(F.transform(pieces, span), F.isnotnull)
+
+    spans = F.aggregate(pieces, F.array(F.lit(0)), advance, trained_spans)
     marked_up = F.transform(pieces, lambda piece: F.concat(piece["before"], piece["text"], piece["after"]))
-    return F.struct(F.array_join(marked_up, "").alias("formatted"), measured["spans"].alias("loss_spans"))
+    return F.struct(F.array_join(marked_up, "").alias("formatted"), spans.alias("loss_spans"))

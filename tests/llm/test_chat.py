@@ -76,3 +76,19 @@ def test_control_strings_that_could_be_confused_are_refused():
     for end in ("<turn>", "END", "<a<b>"):
         with pytest.raises(ValueError, match="control strings"):
             ChatTemplate(end=end)
+
+
+@pytest.mark.parametrize("answers", [0, 32, 33, 300])
+def test_a_long_conversation_reads_back_with_every_answer_under_the_mask(spark, answers):
+    # Made up for the test: numbered turns, some of them empty, in runs of the same role.
+    roles = ["user"]
+    for number in range(answers):
+        roles += ["user"] * (number % 3) + ["assistant"]
+    said = [(role, f"🙂 {turn} </turn>" * (turn % 4)) for turn, role in enumerate(roles)]
+    rows = [(1, turn, *pair) for turn, pair in enumerate(said)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    template, formatted = ChatTemplate(), F.col("formatted")
+    readings = template.read_turns(formatted), template.read_masked(formatted, F.col("loss_spans"))
+    ((read_back, masked),) = format_conversations(turns).select(*readings).collect()
+    assert [tuple(turn) for turn in read_back] == said
+    assert masked == [text for role, text in said if role == "assistant"]
