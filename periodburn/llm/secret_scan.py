@@ -45,7 +45,15 @@ IDENTIFIER_WORDS = tuple(
     """.split()
 )
 
-_SECRET = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
+_SECRET = pa.struct(
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "novelty": pa.float64(),
+        "match_start": pa.int64(),
+    }
+)
 _FINDING = pa.struct({"secrets": pa.list_(_SECRET), "redacted_text": pa.string()})
 
 
@@ -86,7 +94,8 @@ def find_secrets(
 
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are ordered by start,
     then by kind as in ``KNOWN_FORMS``, and different kinds may overlap. A string that no known form covers
-    and that passes the rule has the kind ``novel`` and its ``novelty``.
+    and that passes the rule has the kind ``novel`` and its ``novelty``. ``match_start`` is where the whole
+    match begins: at the keyword of an assignment, of which only the value is masked, and else at ``start``.
 
     Every row is judged by its whole text alone. A null or empty text has no secrets and stays as it is.
     """
@@ -102,7 +111,7 @@ def find_secrets(
             known = list(_known_secrets(text))
             secrets = sorted([*known, *meter.novel_secrets(text, known)], key=lambda secret: secret[1])
             if secrets:
-                findings[row] = secrets, splice(text, [(start, end, mask) for _, start, end, _ in secrets])
+                findings[row] = secrets, splice(text, [(start, end, mask) for _, start, end, *_ in secrets])
         return pa.array(findings, _FINDING)
 
     found = with_fields(docs, batch_udf(on_batch, _FINDING)(text_or_empty()))
@@ -113,7 +122,7 @@ def _known_secrets(text: str) -> Iterator[tuple]:
     for kind, (pattern, min_chars) in KNOWN_FORMS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= min_chars:
-                yield kind, *match.span(1), None
+                yield kind, *match.span(1), None, match.start()
 
 
 class _NoveltyMeter:
@@ -126,7 +135,7 @@ class _NoveltyMeter:
     def novel_secrets(self, text: str, known: list[tuple]) -> Iterator[tuple]:
         rule = self._rule
         covered = bytearray(len(text))
-        for _, start, end, _ in known:
+        for _, start, end, *_ in known:
             covered[start:end] = b"\1" * (end - start)
         for match in self._candidate.finditer(text):
             start, end = match.span()
@@ -137,7 +146,7 @@ class _NoveltyMeter:
             around = text[max(0, start - rule.surrounding_chars) : end + rule.surrounding_chars]
             added, novelty = self._measure(match[0].encode(), around.replace(match[0], "").encode())
             if added >= rule.min_added_bytes and novelty >= rule.min_novelty:
-                yield "novel", start, end, novelty
+                yield "novel", start, end, novelty, start
 
     def _measure(self, candidate: bytes, surroundings: bytes) -> tuple[int, float]:
         shuffled = bytes(random.Random(0).sample(candidate, len(candidate)))

@@ -20,7 +20,7 @@ def connect(settings):
 
 def known_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda span: span[1])
@@ -46,6 +46,21 @@ def test_the_report_lists_the_known_forms_as_plain_matching_does(spark, tmp_path
         assert [span for span in spans.split(",") if span and not span.startswith("novel")] == listed
 
 
+def test_the_report_places_an_assignment_at_its_keyword(spark, tmp_path):
+    expected = {
+        "🙂 Password: 'made-up'": "assign:2:20",
+        f'token = "{"ab12" * 6}"': "assign:0:33,hex:9:33",
+        f"AKIA{'TEST' * 4}TOKEN=made-up": "access:0:25,assign:20:33",
+        f"bearer {RANDOM_KEY} secret=made-up": "novel:7:31,assign:32:46",
+        "password = short": "",
+    }
+    documents(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = in_order(queries.secret_spans(spark, tmp_path), "spans", "base_sha256")
+    for spans, row in zip(expected.values(), report, strict=True):
+        known = ",".join(span for span in spans.split(",") if not span.startswith("novel"))
+        assert row == (spans, sha256(known.encode()).hexdigest())
+
+
 def test_random_keys_are_reported_and_names_are_not(spark):
     random = Random(2)
     alphabets = [ascii_letters + digits, ascii_letters + digits + "+/", "0123456789ABCDEF"]
