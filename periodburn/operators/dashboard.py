hourly_csv_loop: read each exported file once per run

Symptom: Every hourly run went over the whole history five to seven times to add one snapshot and publish.
Evidence: The folder was parsed for its stamps and again into a Parquet copy that was scanned three times, and the missing rows were computed twice; on 0.10 GB that made 19 full passes over 2.6 million history rows.
Fix: One pass rolls the files up by stamp and status, and the export, the panels and the choices share it; the missing rows are computed once, and a malformed field still stops the run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1170 -> 1028 s, shuffle 1.94 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 15.58 -> 10.22 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4442 -> 3886 s, shuffle 11.86 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 93.11 -> 61.08 GB, longest task 43 -> 46 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1346 -> 1034 s, shuffle 1.89 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 15.59 -> 10.22 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -54,7 +54,7 @@ def is_pending() -> Column:
 
 def slice_history(history: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
     """The selected rows. Those without status group, product or channel are never shown."""
-    shown = history.where("status_group <> '' AND product_group <> '' AND channel <> ''")
+    shown = history.where(_is_labelled())
     ticked = {
         "product_group": selection.products,
         "channel": selection.channels,
@@ -143,6 +143,28 @@ def completion_cube(history: DataFrame) -> DataFrame:
     return cube.withColumn("finished_pct", percentage("processed", "volume"))
 
 
+def roll_up(history: DataFrame, *more_figures: Column) -> DataFrame:
+    """In one pass, all that the dashboard needs of a history while everything is selected.
+
+    Some rows hold the volume per stamp and status, and no stamp is left out. The others have no stamp and
+    name the products and channels that occur. The roll-ups of a history's parts can be used as one.
+    """
+    by_status = ["snapshot_at", "status_group", "status", "is_labelled"]
+    by_choice = ["product_group", "channel"]
+    counts = F.when(_is_labelled() & (F.grouping("snapshot_at") == 0), F.col("proposal_count"))
+    return (
+        history.withColumn("is_labelled", _is_labelled())
+        .groupingSets([by_status, by_choice], *by_status, *by_choice)
+        .agg(F.sum(counts).alias("proposal_count"), *more_figures)
+    )
+
+
+def overall_history(rolled_up: DataFrame) -> DataFrame:
+    """A ``roll_up`` as a history of one product and channel, which has the ``panels`` of the full one."""
+    overall = F.when(F.col("is_labelled"), "all")
+    return rolled_up.withColumns({"product_group": overall, "channel": overall})
+
+
 def panels(history: DataFrame, selection: Selection = EVERYTHING) -> dict[str, DataFrame]:
     """The three headline figures and four chart tables, by name.
 
@@ -186,5 +208,9 @@ def stack_with_choices(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stacked.select("panel", "snapshot_at", "status_group", "status", "choice", "value")
 
 
+def _is_labelled() -> Column:
+    return F.expr("status_group <> '' AND product_group <> '' AND channel <> ''")
+
+
 def _volume_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("proposal_count").alias("proposal_count"))

@@ -1,13 +1,16 @@
 """The hourly run for a dashboard that is fed from comma-separated files."""
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from periodburn.operators.dashboard import overall_history, roll_up
 from periodburn.plans.dashboard_refresh import publish_panels
 from periodburn.plans.history_upkeep import export_missing_snapshots
 from periodburn.plans.snapshot_run import Rollover, record_snapshot
-from periodburn.sources.folders import materialize, scratch_space
+from periodburn.sources.folders import Folder, materialize, scratch_space
 from periodburn.sources.history_csv import is_export, read_exported_csv, write_history_csv
 from periodburn.sources.inputs import Sources
 from periodburn.sources.schemas import HISTORY
@@ -25,6 +28,8 @@ def run_csv_loop(
 ) -> dict[str, DataFrame]:
     """Store a snapshot, export the stamps that the folder lacks, and publish from the folder alone.
 
+    Every file is read once: the roll-up of the earlier ones also tells which stamps the folder has.
+
     A run that replaces the whole history starts the export anew as well. It does so first, so that after a
     stop in between the rerun still sees that it has to.
     """
@@ -35,6 +40,15 @@ def run_csv_loop(
             write_history_csv(empty_table(spark, HISTORY), csv_folder)
 
     history = record_snapshot(sources, run_time, history_path, premium_table, policy, start_export_anew)
-    export_missing_snapshots(history, csv_folder)
     with scratch_space(spark):
-        return publish_panels(materialize(read_exported_csv(spark, csv_folder)), output_folder)
+        earlier = _roll_up_files(spark, csv_folder) if Folder(spark, csv_folder).exists() else None
+        new_files = export_missing_snapshots(history, csv_folder, earlier)
+        added = _roll_up_files(spark, new_files) if new_files else None
+        rolled_up = reduce(DataFrame.unionByName, filter(None, [earlier, added]))
+        return publish_panels(overall_history(rolled_up), output_folder, choices_from=rolled_up)
+
+
+def _roll_up_files(spark: SparkSession, folder: str) -> DataFrame:
+    # Spark converts only the fields in use. Counting the periods and means keeps a malformed one an error.
+    complete = F.expr("count(arrival_period, closing_period, avg_turnaround_days) AS complete_rows")
+    return materialize(roll_up(read_exported_csv(spark, folder), complete))

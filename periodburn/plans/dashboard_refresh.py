@@ -11,12 +11,15 @@ from periodburn.sources.tables import read_checked, replace_table
 
 
 def publish_panels(
-    history: DataFrame, folder: str, selection: Selection = EVERYTHING
+    history: DataFrame, folder: str, selection: Selection = EVERYTHING, choices_from: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """Write each panel, and the ``choices`` on offer, to ``<folder>/<name>``, and return them by name."""
+    """Write each panel, and the ``choices`` on offer, to ``<folder>/<name>``, and return them by name.
+
+    For a history that is already summed over its products and channels, ``choices_from`` names them.
+    """
     spark = history.sparkSession
     with scratch_space(spark):
-        tables = {**panels(history, selection), "choices": dimension_values(history)}
+        tables = {**panels(history, selection), "choices": dimension_values(choices_from or history)}
         stored = run_together(
             spark, lambda name: replace_table(tables[name], f"{folder}/{name}"), tables
         )

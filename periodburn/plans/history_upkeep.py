@@ -49,16 +49,19 @@ def read_history_files(spark: SparkSession, folder: str, quarantine: str) -> Dat
     return accept_lines(history_csv.read_lines(spark, folder), quarantine)
 
 
-def export_missing_snapshots(history: DataFrame, folder: str) -> None:
-    """Append the snapshots whose stamps the exchange folder lacks. Exported stamps stay as they are."""
+def export_missing_snapshots(history: DataFrame, folder: str, stamps: DataFrame | None = None) -> str | None:
+    """Append the snapshots whose stamps the exchange folder lacks. Exported stamps stay as they are.
+
+    A caller that has just read the folder passes its ``stamps``, so that it is not read again.
+    Returns the subfolder with the new files, if there are any.
+    """
     spark = history.sparkSession
     if not Folder(spark, folder).exists():
-        history_csv.write_history_csv(history, folder, append=True)
-        return
+        return history_csv.write_history_csv(history, folder, append=True)
     with scratch_space(spark):
-        missing = _without_stamps_of(history_csv.read_exported_csv(spark, folder), history)
-        if not missing.isEmpty():
-            history_csv.write_history_csv(missing, folder, append=True)
+        exported = stamps or history_csv.read_exported_csv(spark, folder)
+        missing = materialize(_without_stamps_of(exported, history))
+        return None if missing.isEmpty() else history_csv.write_history_csv(missing, folder, append=True)
 
 
 def merge_snapshots(rows: DataFrame, history_path: str) -> DataFrame:

@@ -36,11 +36,11 @@ _GOOD_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(HISTORY) - 1}}}\z"
 _HEADER_LINE = r'\A("?)snapshot_at\1(,|\z)'
 
 
-def write_history_csv(history: DataFrame, folder: str, append: bool = False) -> None:
+def write_history_csv(history: DataFrame, folder: str, append: bool = False) -> str:
     """Start the exchange folder anew from these rows, or add them as further files.
 
     The files are written under a name that readers skip and then renamed together, so after a stop the
-    folder has either all the rows or none of them.
+    folder has either all the rows or none of them. Returns the subfolder that holds them.
     """
     rows = blank_to_null(history.selectExpr(*HISTORY.names))
     rows = rows.withColumn("snapshot_at", F.col("snapshot_at").cast("string"))
@@ -51,6 +51,7 @@ def write_history_csv(history: DataFrame, folder: str, append: bool = False) ->
     files.touch(_EXPORT_MARK)
     rows.write.options(**_EXCHANGE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(f"{folder}/_{name}")
     files.move(f"_{name}", name)
+    return f"{folder}/{name}"
 
 
 def is_export(spark: SparkSession, folder: str) -> bool:

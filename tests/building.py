@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from periodburn.operators import joins
@@ -92,5 +93,15 @@ def values(rows, column: str) -> list:
     return sorted(found, key=lambda value: (value is not None, value))
 
 
+def tallied(rows, tally):
+    """The same rows, each adding one to an accumulator whenever it is read."""
+
+    def note_row() -> bool:
+        tally.add(1)
+        return True
+
+    return rows.where(F.udf(note_row, "boolean", useArrow=False).asNondeterministic()())
+
+
 def data_files(folder) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*") if path.is_file()}
