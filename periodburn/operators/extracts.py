@@ -10,7 +10,7 @@ from periodburn.functions.calendar import ClosingCalendar
 from periodburn.functions.labels import booked_label, is_processed
 from periodburn.functions.numbers import total_where
 from periodburn.functions.times import wall_clock, whole_hour
-from periodburn.operators.joins import join_lookup, restrict_to
+from periodburn.operators.joins import hot_keys, join_lookup, restrict_to, salted_join
 from periodburn.operators.premiums import (
     LedgerDates,
     agreed_dates,
@@ -41,20 +41,34 @@ DETAIL_COLUMNS = [*_IDENTITY, *_TIMELINE, "contract_id", *PREMIUM_DATES.names, "
 
 
 def attach_first_premium(
-    proposals: DataFrame, premiums: DataFrame, keys_from: DataFrame | None = None
+    proposals: DataFrame, premiums: DataFrame, keys_from: DataFrame | None = None, hot_ids: dict | None = None
 ) -> DataFrame:
-    """Add the daily job's dates. A proposal with a row from each ledger appears twice."""
+    """Add the daily job's dates. A proposal with a row from each ledger appears twice.
+
+    With ``hot_ids`` from ``hot_proposal_ids`` in hand, the proposals are not scanned for a sample.
+    """
     dates = premiums.select("proposal_id", *PREMIUM_DATES.names)
+    if hot_ids is not None:
+        return salted_join(proposals, dates, "proposal_id", "left", hot_ids)
     return join_lookup(proposals, dates, "proposal_id", keys_from=keys_from)
 
 
+def hot_proposal_ids(proposals: DataFrame, calendar: ClosingCalendar, run_day: date) -> dict:
+    """The ``hot_keys`` of the current closing. They only place rows, so several extracts can share them."""
+    return hot_keys(current_closing(proposals, calendar, run_day), "proposal_id")
+
+
 def closing_rows(
-    proposals: DataFrame, premiums: DataFrame, calendar: ClosingCalendar, run_time: datetime
+    proposals: DataFrame,
+    premiums: DataFrame,
+    calendar: ClosingCalendar,
+    run_time: datetime,
+    hot_ids: dict | None = None,
 ) -> DataFrame:
     """The status extract before its labels are folded and its rows sorted, ready to be counted."""
     in_scope = with_channel(current_closing(proposals, calendar, run_time.date()))
     stamp = wall_clock(whole_hour(run_time))
-    return attach_first_premium(in_scope, premiums).withColumn("snapshot_at", stamp)
+    return attach_first_premium(in_scope, premiums, hot_ids=hot_ids).withColumn("snapshot_at", stamp)
 
 
 def polled_closing_rows(

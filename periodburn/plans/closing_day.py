@@ -7,10 +7,12 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 
 from periodburn.functions.times import is_office_time
+from periodburn.operators.dashboard import overall_history, roll_up
+from periodburn.operators.extracts import hot_proposal_ids
 from periodburn.plans.dashboard_refresh import publish_panels
 from periodburn.plans.premium_refresh import rebuild_first_premiums
 from periodburn.plans.snapshot_run import Rollover, record_snapshot, require_current_period
-from periodburn.sources.folders import Folder
+from periodburn.sources.folders import Folder, materialize, scratch_space
 from periodburn.sources.history_store import HistoryStore
 from periodburn.sources.inputs import Sources
 
@@ -42,6 +44,8 @@ def run_closing_day(
     """Work through a day and return the dashboard's tables, or none if told to stop early.
 
     Each trigger reads the sources anew, but none waits for its time: a live day passes just the present one.
+    The triggers of one call share the first one's sample of hot ids. Should an id grow hot in between,
+    adaptive execution can split its join, as the premiums come from a stored table.
 
     Every hourly run leaves a mark before it writes. A restart keeps the premium table and goes on
     with the last marked run, which may not have finished and is harmless to repeat.
@@ -56,7 +60,15 @@ def run_closing_day(
         require_current_period(sources.calendar, day)
     if last_started is None:
         rebuild_first_premiums(sources, day, outputs.premiums)
+    hot_ids = None
     for run_time in runs:
         progress.touch(f"{run_time:%H%M}")
-        record_snapshot(sources.reopened(), run_time, outputs.history, outputs.premiums, policy)
-    return {} if stop_after else publish_panels(history.read(), outputs.dashboard)
+        opened = sources.reopened()
+        if hot_ids is None:
+            hot_ids = hot_proposal_ids(opened.proposals, opened.calendar, day)
+        record_snapshot(opened, run_time, outputs.history, outputs.premiums, policy, None, hot_ids)
+    if stop_after:
+        return {}
+    with scratch_space(spark):
+        rolled_up = materialize(roll_up(history.read()))
+        return publish_panels(overall_history(rolled_up), outputs.dashboard, choices_from=rolled_up)

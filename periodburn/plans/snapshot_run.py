@@ -31,14 +31,14 @@ class Rollover(Enum):
 
 
 def closing_rows(
-    sources: Sources, run_time: datetime, premium_table: str | None = None
+    sources: Sources, run_time: datetime, premium_table: str | None = None, hot_ids: dict | None = None
 ) -> DataFrame:
     """The current closing with the daily job's dates; without its table they are derived anew."""
     if premium_table:
         premiums = read_first_premiums(sources.spark, premium_table)
     else:
         premiums = first_premium_rows(sources, run_time.date())
-    return extracts.closing_rows(sources.proposals, premiums, sources.calendar, run_time)
+    return extracts.closing_rows(sources.proposals, premiums, sources.calendar, run_time, hot_ids)
 
 
 def extract_status(
@@ -49,10 +49,10 @@ def extract_status(
 
 
 def take_snapshot(
-    sources: Sources, run_time: datetime, premium_table: str | None = None
+    sources: Sources, run_time: datetime, premium_table: str | None = None, hot_ids: dict | None = None
 ) -> DataFrame:
     """The history rows of one run, not yet stored."""
-    return extracts.aggregate_snapshots(closing_rows(sources, run_time, premium_table))
+    return extracts.aggregate_snapshots(closing_rows(sources, run_time, premium_table, hot_ids))
 
 
 def require_current_period(calendar: ClosingCalendar, run_day: date) -> None:
@@ -90,15 +90,17 @@ def record_snapshot(
     premium_table: str | None = None,
     policy: Rollover = Rollover.LITERAL,
     before_rollover: Callable[[], None] | None = None,
+    hot_ids: dict | None = None,
 ) -> DataFrame:
     """Run the hourly job once and return the stored history. Outside office hours it only reads.
 
     ``before_rollover`` is called if the run is about to replace the whole history.
+    ``hot_ids``, from ``extracts.hot_proposal_ids``, spare the run a sample of its own.
     """
     history = HistoryStore(sources.spark, history_path)
     if is_office_time(run_time):
         require_current_period(sources.calendar, run_time.date())
         with scratch_space(sources.spark):
-            snapshot = take_snapshot(sources, run_time, premium_table)
+            snapshot = take_snapshot(sources, run_time, premium_table, hot_ids)
             store_snapshot(history, snapshot, sources.calendar, run_time, policy, before_rollover)
     return history.read()

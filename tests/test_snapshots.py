@@ -5,7 +5,8 @@ from datetime import time
 import pytest
 from pyspark.errors import AnalysisException
 
-from periodburn.operators.dashboard import stack_panels
+from periodburn.operators import extracts, joins
+from periodburn.operators.dashboard import dimension_values, panels, stack_panels, stack_with_choices
 from periodburn.plans import closing_day, snapshot_run
 from periodburn.plans.snapshot_run import NoCurrentPeriod, Rollover, record_snapshot
 from periodburn.sources.history_store import HistoryStore
@@ -22,6 +23,7 @@ from tests.building import (
     make_sources,
     posting,
     proposal,
+    tallied,
     values,
     write_tables,
 )
@@ -185,3 +187,53 @@ def test_every_run_of_a_day_sees_the_proposals_as_they_are_then(spark, tmp_path,
     outputs = closing_day.DayOutputs.under(f"{tmp_path}/day")
     closing_day.run_closing_day(Sources.in_folder(spark, set_proposals(1)), TODAY, outputs, time(9, 30))
     assert values(HistoryStore(spark, outputs.history).read(), "proposal_count") == [1, 7, 8]
+
+
+def test_the_runs_of_one_call_share_a_sample_and_all_spread_its_hot_ids(
+    spark, as_if_large, tmp_path, monkeypatch
+):
+    rows = [proposal("A")] * 6 + [proposal(None), proposal(""), proposal("B"), proposal("B")]
+    sources = make_sources(spark, proposals=rows, contract_links=[("A", "K")], nonlife_ledger=[posting("K")])
+    hot_keys, samples, salted = joins.hot_keys, [], []
+
+    def note_sample(sampled, key):
+        samples.append(key)
+        return hot_keys(sampled, key)
+
+    def note_join(left, right, key, how, hot):
+        salted.append(list(hot))
+        return joins.salted_join(left, right, key, how, hot)
+
+    monkeypatch.setattr(joins, "hot_keys", note_sample)
+    monkeypatch.setattr(extracts, "hot_keys", note_sample, raising=False)
+    monkeypatch.setattr(extracts, "salted_join", note_join, raising=False)
+    outputs = closing_day.DayOutputs.under(str(tmp_path))
+    closing_day.run_closing_day(sources, TODAY, outputs, time(8, 30))
+    assert_same_rows(
+        HistoryStore(spark, outputs.history).read().select("premium_flag", "proposal_count"),
+        [("I", 6), ("N", 4)] * 2,
+    )
+    assert samples.count("proposal_id") == 1 and salted == [["A"], ["A"]]
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [history_row("06-14 09:00", 3), history_row("06-14 10:00", product="")],
+        [
+            *(history_row("06-14 09:00", 2, status=status) for status in ("", None, "Open", "Open")),
+            history_row("06-14 09:00", 5, group=None, product="ONLY HIDDEN"),
+            history_row("06-13 09:00", None),
+            history_row(None, 7),
+        ],
+    ],
+)
+def test_a_day_publishes_from_one_pass_over_the_history(spark, sources, tmp_path, monkeypatch, rows):
+    history, rows_read = frame(spark, HISTORY, rows), spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(HistoryStore, "read", lambda _: tallied(history, rows_read))
+    outputs = closing_day.DayOutputs.under(str(tmp_path))
+    published = closing_day.run_closing_day(sources, TODAY, outputs, triggers=[time(6, 30)])
+    expected = {**panels(history), "choices": dimension_values(history)}
+    assert_same_rows(stack_with_choices(published), stack_with_choices(expected))
+    assert rows_read.value == len(rows)
