first_premium_incremental: count a lookup's keys while finding their ranges

Symptom: A later load read the keys of each payment and allocation lookup four times.
Evidence: After the pass that finds their ranges, the keys were stored, counted and read back for the broadcast; on 0.10 GB those two rereads came to 1,530,020 rows.
Fix: The range pass also counts the keys, so up to a million are broadcast without a stored copy; more keep their copy and salted join, and only skip the count.
Effect: at 1 GB of input CPU 1482 -> 1042 s, shuffle 2.72 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4870 -> 3696 s, shuffle 17.19 -> 17.19 GB, spill 0.00 -> 0.00 GB, read 19.68 -> 19.68 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1367 -> 1208 s, shuffle 2.64 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.23 -> 3.22 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -96,21 +96,28 @@ def join_counted(
     key: str,
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Join to a lookup of narrow rows that is usually small, but need not be.
 
     The lookup is counted first. Few rows are broadcast, which spares ``rows`` the shuffle; many are
-    joined like any other lookup.
+    joined like any other lookup. A caller that has counted already passes ``lookup_rows``, and a small
+    lookup is then not stored either.
     """
+    if lookup_rows is not None and lookup_rows <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), key, how)
     stored = materialize(lookup)
-    if stored.count() <= max_broadcast_rows:
+    if lookup_rows is None and stored.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(stored), key, how)
     return join_lookup(rows, stored, key, how)
 
 
-def restrict_to(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is among ``keys``, for picking a few keys' rows out of a large table."""
-    return join_counted(rows, keys.select(key).distinct(), key, "left_semi")
+def restrict_to(rows: DataFrame, keys: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
+    """The rows whose key is among ``keys``, for picking a few keys' rows out of a large table.
+
+    ``key_count`` is the number of different keys, if it is known.
+    """
+    return join_counted(rows, keys.select(key).distinct(), key, "left_semi", lookup_rows=key_count)
 
 
 def _salt(rows: DataFrame, partners: DataFrame, key: str, hot: dict) -> tuple[DataFrame, DataFrame, str]:

@@ -82,10 +82,12 @@ class KeyedTable:
         key = F.col(self._key)
         tasks = max(LOOKUP_RANGES, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         ordered = keys.select(key).dropna().distinct().repartitionByRange(tasks, key)
-        ends = sorted(ordered.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect())
+        per_range = ordered.groupBy(F.spark_partition_id())
+        ends = sorted(per_range.agg(F.min(key), F.max(key), F.count(key).alias("key_count")).collect())
         ranges = (key.between(run[0][1], run[-1][2]) for run in batched(ends, ceil(tasks / LOOKUP_RANGES)))
         nearby = reduce(or_, ranges, F.lit(False))
-        return self.resolved(restrict_to(self.versions().where(nearby), keys, self._key))
+        key_count = sum(end.key_count for end in ends)
+        return self.resolved(restrict_to(self.versions().where(nearby), keys, self._key, key_count))
 
     def versions(self) -> DataFrame:
         """The stored rows before they are resolved, as they are now; later loads do not show in them."""

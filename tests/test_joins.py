@@ -102,3 +102,12 @@ def test_only_a_lookup_counted_as_small_is_broadcast(spark, as_if_large, skewed,
     restricted.explain()
     assert ("Broadcast" in capsys.readouterr().out) == broadcast
     assert_same_rows(restricted, skewed.where("key < 2"))
+
+
+@pytest.mark.parametrize(("limit", "broadcast"), [(2, True), (1, False)])
+def test_a_given_count_is_held_to_the_same_limit(spark, as_if_large, skewed, capsys, limit, broadcast):
+    keys = spark.range(2).toDF("key")
+    restricted = joins.join_counted(skewed, keys, "key", "left_semi", limit, lookup_rows=2)
+    restricted.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == broadcast
+    assert_same_rows(restricted, skewed.where("key < 2"))

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from periodburn.operators import joins
 from periodburn.plans import ingest, reports
 from periodburn.sources import folders, tables
 from periodburn.sources.history_store import HistoryStore
@@ -186,3 +187,18 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("keys", [[3, 3, None, 38, 99], [None], []])
+def test_a_small_lookup_does_not_store_its_keys_to_count_them(spark, tmp_path, monkeypatch, keys):
+    table, copies = KeyedTable(spark, str(tmp_path), PAIRS, "key"), []
+    table.add(frame(spark, PAIRS, [*OLD_ROWS, (None, "old")]))
+
+    def note_copy(rows):
+        copies.append(rows.columns)
+        return folders.materialize(rows)
+
+    monkeypatch.setattr(joins, "materialize", note_copy)
+    found = table.look_up(frame(spark, PAIRS, [(key, None) for key in keys]))
+    assert_same_rows(found, [row for row in OLD_ROWS if row[0] in keys])
+    assert copies == []
